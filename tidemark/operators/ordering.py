@@ -15,9 +15,9 @@ Two bucketings exist:
 
 * a single integral order column (``seq``) is cut arithmetically into equal-width ranges:
   one shuffle, no sampling;
-* any other order key (for example ``file_name, line_no``) is range-partitioned with sampled
-  bounds and the partition index becomes the bucket.  Rows with equal keys always share a
-  bucket.
+* any other order key (for example ``file_name, line_no``) is bucketed by its first column:
+  the distinct values of that column are range-partitioned once, and the resulting value ->
+  bucket map is checkpointed and joined back.  Rows with equal keys always share a bucket.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ BUCKET = "_order_bucket"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 16
+# Largest value -> bucket map (distinct values of a composite key's first column) that is
+# broadcast rather than joined by a shuffle.
+BROADCAST_MAP_LIMIT = 1_000_000
 
 _INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
@@ -68,10 +71,30 @@ def with_order_buckets(df: DataFrame, order_cols: str | Sequence[str],
         buckets = bucket_count(n, rows_per_bucket, min_buckets)
         width = max(1, -(-(hi - lo + 1) // buckets))
         return df.withColumn(BUCKET, F.expr(f"(`{col}` - {lo}L) div {width}L"))
-    n = df.count()
-    buckets = bucket_count(n, rows_per_bucket, min_buckets)
-    return (df.repartitionByRange(buckets, *[F.col(c).asc_nulls_first() for c in order])
-              .withColumn(BUCKET, F.spark_partition_id().cast("long")))
+    return _buckets_by_first_key(df, order[0], rows_per_bucket, min_buckets)
+
+
+def _buckets_by_first_key(df: DataFrame, first: str, rows_per_bucket: int,
+                          min_buckets: int) -> DataFrame:
+    """Buckets for a composite order key, from its first column alone.
+
+    The distinct values of the first column are range-partitioned and each value's partition
+    index becomes its bucket.  Range bounds are sampled with a seed that differs between
+    executions, so the small value -> bucket map is checkpointed (reliably, to the shared
+    checkpoint folder) before use: every later read, retry included, sees the same buckets.
+    All rows sharing a first-column value share a bucket.  The map is broadcast only when it
+    is known to be small; beyond that it is joined by a shuffle.
+    """
+    rows = df.count()
+    values = df.select(first).distinct()
+    distinct_values = values.count()
+    buckets = max(1, min(bucket_count(rows, rows_per_bucket, min_buckets), distinct_values))
+    mapping = (values.repartitionByRange(buckets, F.col(first).asc_nulls_first())
+                     .withColumn(BUCKET, F.spark_partition_id().cast("long"))
+                     .checkpoint(eager=True))
+    if distinct_values <= BROADCAST_MAP_LIMIT:
+        mapping = F.broadcast(mapping)
+    return df.join(mapping, df[first].eqNullSafe(mapping[first]), "inner").drop(mapping[first])
 
 
 def _ensure_buckets(df: DataFrame, order: list[str], **kw) -> DataFrame:
@@ -189,3 +212,18 @@ def keyed_previous(df: DataFrame, key_cols: str | Sequence[str], order_col: str,
     for c in carried:
         out = out.withColumn(prefix + c, F.col("_kp_pick")[c])
     return out.drop("_kp_local", "_kp_carry", "_kp_pick")
+
+
+def global_row_number(df: DataFrame, order_col: str, out: str, **bucket_kw) -> DataFrame:
+    """Add ``out``: the 1-based place of every row in the whole table along a unique order
+    column.  Rows before each bucket are counted in a per-bucket summary (at most
+    ``MAX_BUCKETS`` rows, broadcast); the rest is a window inside the bucket."""
+    b = _ensure_buckets(df, [order_col], **bucket_kw)
+    per_bucket = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_grn_n"))
+    earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(BUCKET, F.coalesce(F.sum("_grn_n").over(earlier),
+                                                   F.lit(0)).alias("_grn_before"))
+    local = F.row_number().over(Window.partitionBy(BUCKET).orderBy(F.col(order_col).asc()))
+    joined = b.withColumn("_grn_local", local).join(F.broadcast(offsets), BUCKET, "left")
+    return (joined.withColumn(out, (F.col("_grn_before") + F.col("_grn_local")).cast("long"))
+                  .drop("_grn_before", "_grn_local"))

@@ -18,7 +18,8 @@ from tidemark.operators.windows import (WATERMARK_BASE, counted_window_rows, sit
                                         url_window_counts, with_seen_max)
 
 
-def _watermarked(clicks: DataFrame, order_cols) -> DataFrame:
+def watermarked(clicks: DataFrame, order_cols="seq") -> DataFrame:
+    """The click columns and order key with the watermark each row met (``seen_max_ms``)."""
     if WATERMARK_BASE in clicks.columns:
         return clicks
     return with_seen_max(clicks.select("user_name", "url", "ts_ms",
@@ -29,7 +30,7 @@ def _watermarked(clicks: DataFrame, order_cols) -> DataFrame:
 def url_views(clicks: DataFrame, size_ms: int = 1000, slide_ms: int | None = None,
               delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``url, pv, start_ms, end_ms``: views per URL and window (tumbling unless ``slide_ms``)."""
-    return url_window_counts(_watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    return url_window_counts(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
 
 
 def top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int = 5_000,
@@ -42,14 +43,14 @@ def top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int
 def uv_pv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
           delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``start_ms, end_ms, uv, pv``: exact distinct users and views per window, all URLs."""
-    result = site_uv_pv(_watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    result = site_uv_pv(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
     return result.select("start_ms", "end_ms", "uv", "pv")
 
 
 def views_per_visitor(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int = 2_000,
                       delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``start_ms, end_ms, pv, uv, ratio``: views per unique visitor, ratio as float text."""
-    result = site_uv_pv(_watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    result = site_uv_pv(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
     return result.select("start_ms", "end_ms", "pv", "uv",
                          float_ratio_text("pv", "uv").alias("ratio"))
 
@@ -61,7 +62,7 @@ def mean_event_time(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_
     ``mean_ms`` is the floor of the mean, exact: the sum is a 38-digit decimal, so no group
     size can overflow it, and floor division is done on integers.
     """
-    counted = counted_window_rows(_watermarked(clicks, order_cols), size_ms, None, delay_ms)
+    counted = counted_window_rows(watermarked(clicks, order_cols), size_ms, None, delay_ms)
     sums = counted.groupBy("user_name", "start_ms", "end_ms").agg(
         F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_sum"),
         F.count(F.lit(1)).alias("_n"))
