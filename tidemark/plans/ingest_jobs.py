@@ -55,8 +55,8 @@ CDC_CHANGE_FEED_SQL = f"WITH {_FEED_SQL}\nSELECT * FROM feed\n"
 
 CDC_CURRENT_STATE_SQL = f"""WITH {_FEED_SQL},
 latest AS (
-  SELECT coalesce("after".id, "before".id) AS k, arg_max(op, pos) AS op,
-         arg_max("after", pos) AS a
+  SELECT coalesce("after".id, "before".id) AS k, arg_max_null(op, pos) AS op,
+         arg_max_null("after", pos) AS a
   FROM feed GROUP BY k)
 SELECT a.id AS id, a.name AS name FROM latest WHERE op <> 'd'
 """
