@@ -43,16 +43,19 @@ def make_timer_chain(period_ms: int):
 
 
 def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
-                     user_col: str = "user_name", ts_col: str = "ts_ms") -> DataFrame:
+                     user_col: str = "user_name", ts_col: str = "ts_ms",
+                     weight_col: str | None = None) -> DataFrame:
     """``user_name, fire_ms, pv``: one row per user and timer firing.
 
     Arrival order plays no part and no row is dropped as late.  The chain of firings is
     sequential within a user, so each user is one pandas group; the group holds only the user's
     *distinct* event times with their counts (pre-aggregated map-side), so its size is bounded
     by the number of distinct milliseconds the user was active, not by the number of views.
+    With ``weight_col`` each input row stands for that many views (already counted input).
     """
+    views = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
     per_time = (clicks.groupBy(F.col(user_col).alias("user_name"), F.col(ts_col).alias("ts_ms"))
-                      .agg(F.count(F.lit(1)).alias("n")))
+                      .agg(views.cast("long").alias("n")))
 
     chain = make_timer_chain(period_ms)
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only
 from tidemark.operators import lateness
@@ -93,3 +94,18 @@ def run_top_urls_report(lines: DataFrame, out_dir: str, n: int = 2) -> DataFrame
 def persisted(df: DataFrame) -> DataFrame:
     """Keep ``df`` in memory and on local disk while several outputs read it."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def write_labelled(outputs: dict[str, DataFrame], root: str, batch_id: int | str) -> DataFrame:
+    """Write each labelled result of one run to ``<root>/<label>/batch=<id>`` and return
+    ``label, rows``: the rows written under each label, read back from what was written.
+    Writing the same batch again replaces its folders, so a rerun never adds rows."""
+    spark = next(iter(outputs.values())).sparkSession
+    counts = None
+    for label, df in outputs.items():
+        path = f"{root}/{label}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+        written = written.select(F.lit(label).alias("label"), "rows")
+        counts = written if counts is None else counts.unionByName(written)
+    return counts

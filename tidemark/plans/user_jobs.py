@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import lateness, running, timers
 from tidemark.operators.joins import views_with_purchases
+from tidemark.plans.late_data import persisted, write_labelled
 from tidemark.plans.window_jobs import SEEN_MAX_CTE
+from tidemark.session import run_dir
 from tidemark.sources.tables import page_views, purchases
 
 USER_PV_RUNNING_SQL = """
@@ -135,3 +137,22 @@ def url_views_with_lateness_job(spark: SparkSession, tables_dir: str) -> DataFra
 def too_late_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The views that arrived too late to be counted, unchanged."""
     return lateness.too_late_rows(_statused(spark, tables_dir))
+
+
+LABELLED_OUTPUTS_WRITE_SQL = f"""
+SELECT 'input' AS label, count(*) AS "rows" FROM page_views
+UNION ALL SELECT 'result', count(*) FROM ({URL_VIEWS_WITH_LATENESS_SQL})
+UNION ALL SELECT 'late', count(*) FROM ({TOO_LATE_EVENTS_SQL})
+"""
+
+
+def labelled_outputs_write_job(spark: SparkSession, tables_dir: str, batch_id: int = 0) -> DataFrame:
+    """One late-data run writing its input, result and late rows to their own folders."""
+    views = page_views(spark, tables_dir)
+    statused = persisted(lateness.with_lateness(views, 10_000, 2_000, 60_000))
+    counts = write_labelled({"input": views,
+                             "result": lateness.url_views_with_lateness(statused, 10_000),
+                             "late": lateness.too_late_rows(statused)},
+                            run_dir(spark, "labelled_outputs_write"), batch_id)
+    statused.unpersist()
+    return counts
