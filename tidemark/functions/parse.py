@@ -21,37 +21,41 @@ from pyspark.sql import functions as F
 MISSING_FIELD = "missing_field"
 BAD_NUMBER = "bad_number"
 
-_CONTROL_OR_SPACE_AT_ENDS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# U+0000..U+0020: the characters stripped from both ends of a field.
+CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 _INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def strip_control(c: Column) -> Column:
-    """Remove characters U+0000..U+0020 from both ends (``trim`` removes only spaces)."""
-    return F.regexp_replace(c, _CONTROL_OR_SPACE_AT_ENDS, "")
-
-
-def click_fields(value: Column) -> tuple[Column, Column, Column, Column]:
-    """``(user_name, url, ts_ms, reject_reason)`` column expressions for a line column."""
-    # \z, not $: in Java patterns $ also matches before a final line terminator.
-    fields = F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
-    enough = F.size(fields) >= 3
-    user = strip_control(F.get(fields, 0))
-    url = strip_control(F.get(fields, 1))
-    number = strip_control(F.get(fields, 2))
-    # The pattern guarantees sign and digits only; try_cast turns overflow into null.
-    ts = F.when(number.rlike(_INTEGER), number.try_cast("bigint"))
-    reason = (F.when(value.isNull() | ~enough, F.lit(MISSING_FIELD))
-               .when(ts.isNull(), F.lit(BAD_NUMBER)))
-    ok = reason.isNull()
-    return (F.when(ok, user), F.when(ok, url), F.when(ok, ts), reason)
+    """Remove characters U+0000..U+0020 from both ends (plain ``trim`` removes only spaces)."""
+    return F.trim(c, F.lit(CONTROL_AND_SPACE))
 
 
 def parse_click_lines(lines: DataFrame, value_col: str = "value",
                       keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """One row per line: the ``keep`` columns, then ``user_name, url, ts_ms, reject_reason``."""
-    user, url, ts, reason = click_fields(F.col(value_col))
-    return lines.select(*keep, user.alias("user_name"), url.alias("url"), ts.alias("ts_ms"),
-                        reason.alias("reject_reason"))
+    """One row per line: the ``keep`` columns, then ``user_name, url, ts_ms, reject_reason``.
+
+    The work is staged in successive projections (fields, stripped fields, number, reason), so
+    that each split and pattern runs once per line; nested inside conditional expressions they
+    would be evaluated again for every output column.
+    """
+    value = F.col(value_col)
+    fields = F.split(F.rtrim(value, F.lit(",")), ",", -1)
+    staged = lines.select(*keep, value.isNull().alias("_null"), fields.alias("_f"))
+    staged = staged.select(*keep, "_null", (F.size("_f") >= 3).alias("_enough"),
+                           strip_control(F.get(F.col("_f"), 0)).alias("_user"),
+                           strip_control(F.get(F.col("_f"), 1)).alias("_url"),
+                           strip_control(F.get(F.col("_f"), 2)).alias("_number"))
+    # The pattern guarantees sign and digits only; try_cast turns overflow into null.
+    number = F.col("_number")
+    staged = staged.withColumn("_ts", F.when(number.rlike(_INTEGER), number.try_cast("bigint")))
+    reason = (F.when(F.col("_null") | ~F.col("_enough"), F.lit(MISSING_FIELD))
+               .when(F.col("_ts").isNull(), F.lit(BAD_NUMBER)))
+    staged = staged.withColumn("reject_reason", reason)
+    ok = F.col("reject_reason").isNull()
+    return staged.select(*keep, F.when(ok, F.col("_user")).alias("user_name"),
+                         F.when(ok, F.col("_url")).alias("url"),
+                         F.when(ok, F.col("_ts")).alias("ts_ms"), "reject_reason")
 
 
 def parsed_only(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def split_words(line: Column) -> Column:
     """The token array of a line column, by the rules above."""
-    trimmed = F.regexp_replace(line, r" +\z", "")
+    trimmed = F.rtrim(line)
     only_spaces = (F.length(line) > 0) & (F.length(trimmed) == 0)
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,18 +86,32 @@ def _buckets_by_first_key(df: DataFrame, first: str, rows_per_bucket: int,
     All rows sharing a first-column value share a bucket.  The map is broadcast only when it
     is known to be small; beyond that it is joined by a shuffle.
     """
-    rows = df.count()
-    values = df.select(first).distinct()
-    distinct_values = values.count()
+    # One pass over the input: every distinct first-column value with its row count.  The
+    # result is small (one row per value) and checkpointed, so later steps read it, not the
+    # input.
+    values = reliable(df.groupBy(first).agg(F.count(F.lit(1)).alias("_rows")))
+    totals = values.agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
+    rows, distinct_values = int(totals["rows"] or 0), int(totals["distinct"])
     buckets = max(1, min(bucket_count(rows, rows_per_bucket, min_buckets), distinct_values))
-    mapping = (values.repartitionByRange(buckets, F.col(first).asc_nulls_first())
-                     .withColumn(BUCKET, F.spark_partition_id().cast("long"))
-                     .checkpoint(eager=True))
+    mapping = reliable(values.select(first)
+                             .repartitionByRange(buckets, F.col(first).asc_nulls_first())
+                             .withColumn(BUCKET, F.spark_partition_id().cast("long")))
     if distinct_values <= BROADCAST_MAP_LIMIT:
         mapping = F.broadcast(mapping)
     return df.join(mapping, df[first].eqNullSafe(mapping[first]), "inner").drop(mapping[first])
 
 
+def reliable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder, cutting its lineage.
+
+    The rows are persisted while the checkpoint is written, so they are computed once (a
+    checkpoint of an unpersisted frame computes it twice)."""
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
+
+
 def _ensure_buckets(df: DataFrame, order: list[str], **kw) -> DataFrame:
     return df if BUCKET in df.columns else with_order_buckets(df, order, **kw)
 
