@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import (BUCKET, keyed_previous, keyed_running_count,
-                                         prefix_max, with_order_buckets)
+from tidemark.operators.ordering import (keyed_previous, keyed_running_count, prefix_max,
+                                         with_order_buckets)
 
 
 def user_pv_running(clicks: DataFrame, user_col: str = "user_name",
@@ -50,5 +50,3 @@ def previous_event(clicks: DataFrame, user_col: str = "user_name", order_col: st
     out = keyed_previous(base, user_col, order_col, ["url", "ts_ms"], prefix="prev_", **bucket_kw)
     return out.select(order_col, user_col, "url", "ts_ms", "prev_url", "prev_ts_ms")
 
-
-__all__ = ["user_pv_running", "most_active_user", "previous_event", "BUCKET"]
