@@ -23,7 +23,7 @@ FREE = -1  # chain state: no start in the bucket just before, the next view star
 CONSTANT = -2  # summary key meaning "whatever the entry state"
 CHUNK_SCHEMA = "user_name string, chunk bigint, g_in array<bigint>, g_out array<bigint>, rows bigint"
 ENTRY_SCHEMA = "user_name string, chunk bigint, entry bigint, before bigint"
-# Users with more distinct event times than this are followed chunk by chunk.
+# Users with more rows than this are followed chunk by chunk.
 HEAVY_TIMES = 200_000
 # Largest heavy-user list that is broadcast; a longer one is joined by a shuffle.
 HEAVY_BROADCAST_LIMIT = 100_000
@@ -163,8 +163,8 @@ def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
     """``user_name, fire_ms, pv``: one row per user and timer firing.
 
     Arrival order plays no part and no row is dropped as late.  Views are first counted per
-    (user, event time) on the map side.  A user with at most ``heavy_times`` distinct times is
-    replayed in one pandas group.  Heavier users (a crawler) are never gathered in one task:
+    (user, event time) on the map side.  A user with at most ``heavy_times`` rows is replayed in
+    one pandas group.  Heavier users (a crawler) are never gathered in one task:
 
     1. per (user, chunk of ``chunk_periods`` periods) the chunk is summarised as the map from
        the chain state entering it to the state leaving it (see :func:`make_chunk_summary`);
@@ -177,9 +177,13 @@ def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
     views = F.count(F.lit(1)) if weight_col is None else F.sum(weight_col)
     per_time = (clicks.groupBy(F.col(user_col).alias("user_name"), F.col(ts_col).alias("ts_ms"))
                       .agg(views.cast("long").alias("n")))
-    heavy = (per_time.groupBy("user_name").agg(F.count(F.lit(1)).alias("times"))
-                     .where(F.col("times") > heavy_times).select("user_name",
-                                                                 F.lit(True).alias("heavy")))
+    # Rows per user bound the distinct times from above and need only a tiny partial
+    # aggregation of one column; either path gives the same firings, so a user counted heavy
+    # by this bound is still exact.
+    heavy = (clicks.groupBy(F.col(user_col).alias("user_name"))
+                   .agg(F.count(F.lit(1)).alias("times"))
+                   .where(F.col("times") > heavy_times)
+                   .select("user_name", F.lit(True).alias("heavy")))
     heavy_users = heavy.count()
     if heavy_users <= HEAVY_BROADCAST_LIMIT:
         heavy = F.broadcast(heavy)
