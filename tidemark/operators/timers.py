@@ -51,7 +51,27 @@ def chain_tools(period_ms: int):
         j = int(np.searchsorted(offsets, state, side="right"))
         return int(offsets[j]) if j < len(offsets) else FREE
 
-    return buckets, step
+    def fires(own_times: np.ndarray, counted_times: np.ndarray, counted_views: np.ndarray,
+              state: int, before: int, previous) -> tuple[np.ndarray, np.ndarray]:
+        """Replay the chain over ``own_times`` from ``state`` (relative to bucket ``previous``,
+        None for "no bucket"), with views counted up to each firing among ``counted_times``
+        (sorted) plus ``before``."""
+        out = []
+        ids, offsets = buckets(own_times)
+        for bucket, offs in zip(ids, offsets):
+            if previous is None or bucket != previous + 1:
+                state = FREE
+            state = step(offs, state)
+            if state != FREE:
+                out.append(int(bucket) * period_ms + state + period_ms)
+            previous = bucket
+        fired = np.asarray(out, dtype="int64")
+        cumulative = np.cumsum(counted_views)
+        upto = np.searchsorted(counted_times, fired, side="right")
+        pvs = before + np.where(upto > 0, cumulative[np.maximum(upto - 1, 0)], 0)
+        return fired, pvs.astype("int64")
+
+    return buckets, step, fires
 
 
 def make_chunk_summary(period_ms: int, chunk_periods: int):
@@ -64,7 +84,7 @@ def make_chunk_summary(period_ms: int, chunk_periods: int):
     entry state (the offsets of the bucket just before the chunk, plus FREE) to the exit state
     at its last bucket.  Built as a closure so it ships to executors by value.
     """
-    buckets, step = chain_tools(period_ms)
+    buckets, step, _ = chain_tools(period_ms)
 
     def summary(pdf: pd.DataFrame) -> pd.DataFrame:
         user, chunk = pdf["user_name"].iloc[0], int(pdf["chunk"].iloc[0])
@@ -120,39 +140,43 @@ def make_chain_chunks():
     return chain_chunks
 
 
-def make_replay(period_ms: int, chunk_periods: int | None):
-    """Replay the chain over one group's own views from its entry state and emit the firings,
-    each with the user's views up to the firing time.  With ``chunk_periods`` the group is one
-    chunk of a heavy user (carrying ``entry`` and ``before`` columns, and the views of the next
-    chunk's first bucket, where timers started in the last bucket fire); without it the group
-    is a whole user."""
-    buckets, step = chain_tools(period_ms)
+def make_chunk_replay(period_ms: int, chunk_periods: int):
+    """Per (user, chunk) of a heavy user, with its entry state and the views before it: the
+    firings of timers started in the chunk.  The views of the next chunk's first bucket are in
+    the group too, since timers started in the chunk's last bucket fire there."""
+    _, _, fires = chain_tools(period_ms)
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        user = pdf["user_name"].iloc[0]
         side = pdf["side"].to_numpy()
-        times, counts = pdf["ts_ms"].to_numpy(), pdf["n"].to_numpy()
-        if chunk_periods is None:
-            state, before, previous = FREE, 0, None
-        else:
-            state, before = int(pdf["entry"].iloc[0]), int(pdf["before"].iloc[0])
-            previous = int(pdf["chunk"].iloc[0]) * chunk_periods - 1
-        order = np.argsort(times[side >= 0], kind="stable")
-        counted_times = times[side >= 0][order]
-        cumulative = np.cumsum(counts[side >= 0][order])
-        fires = []
-        ids, offsets = buckets(times[side == 0])
-        for bucket, offs in zip(ids, offsets):
-            if previous is None or bucket != previous + 1:
-                state = FREE
-            state = step(offs, state)
-            if state != FREE:
-                fires.append(int(bucket) * period_ms + state + period_ms)
-            previous = bucket
-        fires = np.asarray(fires, dtype="int64")
-        upto = np.searchsorted(counted_times, fires, side="right")
-        pvs = before + np.where(upto > 0, cumulative[np.maximum(upto - 1, 0)], 0)
-        return pd.DataFrame({"user_name": user, "fire_ms": fires, "pv": pvs.astype("int64")})
+        times, views = pdf["ts_ms"].to_numpy(), pdf["n"].to_numpy()
+        counted = side >= 0
+        order = np.argsort(times[counted], kind="stable")
+        fired, pvs = fires(times[side == 0], times[counted][order], views[counted][order],
+                           int(pdf["entry"].iloc[0]), int(pdf["before"].iloc[0]),
+                           int(pdf["chunk"].iloc[0]) * chunk_periods - 1)
+        return pd.DataFrame({"user_name": pdf["user_name"].iloc[0], "fire_ms": fired, "pv": pvs})
+    return replay
+
+
+def make_users_replay(period_ms: int):
+    """A group of whole users (hashed together to keep the number of groups small): each
+    user's chain replayed from its first view."""
+    _, _, fires = chain_tools(period_ms)
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["user_name", "ts_ms"], kind="stable")
+        users = pdf["user_name"].to_numpy()
+        times, views = pdf["ts_ms"].to_numpy(), pdf["n"].to_numpy()
+        cuts = np.flatnonzero(users[1:] != users[:-1]) + 1
+        names, all_fires, all_pvs = [], [], []
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(users)]):
+            fired, pvs = fires(times[lo:hi], times[lo:hi], views[lo:hi], FREE, 0, None)
+            names.extend([users[lo]] * len(fired))
+            all_fires.append(fired)
+            all_pvs.append(pvs)
+        return pd.DataFrame({"user_name": names,
+                             "fire_ms": np.concatenate(all_fires) if all_fires else [],
+                             "pv": np.concatenate(all_pvs) if all_pvs else []})
     return replay
 
 
@@ -189,8 +213,12 @@ def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
         heavy = F.broadcast(heavy)
     flagged = per_time.join(heavy, "user_name", "left").withColumn("side", F.lit(0))
     light = flagged.where(F.col("heavy").isNull()).drop("heavy")
-    result = light.groupBy("user_name").applyInPandas(make_replay(period_ms, None),
-                                                      PERIODIC_SCHEMA)
+    # Light users share groups: one pandas group per user would pay Arrow's per-group cost
+    # once per user.  Each group holds about (light rows / groups) rows.
+    groups = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    slot = F.pmod(F.xxhash64("user_name"), F.lit(groups))
+    result = light.groupBy(slot.alias("_slot")).applyInPandas(make_users_replay(period_ms),
+                                                              PERIODIC_SCHEMA)
     if heavy_users == 0:
         return result
     bucket = F.expr(f"(ts_ms - pmod(ts_ms, {period_ms}L)) div {period_ms}L")
@@ -210,7 +238,7 @@ def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
     entries = summaries.groupBy("user_name").applyInPandas(make_chain_chunks(), ENTRY_SCHEMA)
     with_entry = grouped.join(entries, ["user_name", "chunk"], "inner")
     chunked = with_entry.groupBy("user_name", "chunk").applyInPandas(
-        make_replay(period_ms, chunk_periods), PERIODIC_SCHEMA)
+        make_chunk_replay(period_ms, chunk_periods), PERIODIC_SCHEMA)
     return result.unionByName(chunked)
 
 
