@@ -16,7 +16,7 @@ from tidemark.operators.ranking import top_urls_per_window
 from tidemark.operators.windows import WATERMARK_BASE, url_window_counts
 from tidemark.sources import cdc, kafka
 from tidemark.sources.tables import topic_messages, user_changes, user_info
-from tidemark.session import run_dir
+from tidemark.session import path_exists, run_dir
 
 CLICK_TOPIC = "click-events"
 GREETINGS_TOPIC = "greetings"
@@ -100,12 +100,9 @@ def land_records(records: DataFrame, table_path: str) -> DataFrame:
     adds nothing twice."""
     spark = records.sparkSession
     incoming = kafka.unique_records(records)
-    try:
+    if path_exists(spark, table_path):
         existing = spark.read.parquet(table_path).select(*kafka.RECORD_ID)
         incoming = incoming.join(existing, kafka.RECORD_ID, "left_anti")
-    except Exception as missing:  # first run: nothing landed yet
-        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
-            raise
     incoming.write.mode("append").parquet(table_path)
     return spark.read.parquet(table_path)
 

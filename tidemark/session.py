@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every tidemark job expects: UTC wall clock for rendered times, adaptive execution
@@ -57,3 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job_name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything exists at ``path`` (any file system Spark can read)."""
+    try:
+        spark.read.format("binaryFile").load(path).limit(1).count()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True

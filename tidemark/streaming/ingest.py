@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only
 from tidemark.functions.tokens import words
 from tidemark.functions.utf8 import decode_utf8_lenient
+from tidemark.session import path_exists
 from tidemark.sources import cdc, kafka
 from tidemark.streaming import runner, tables
 
@@ -101,7 +102,7 @@ def start_change_feed(spark: SparkSession, snapshot: DataFrame, changes: DataFra
     """Snapshot events first, written once (a restart finds them and does not write them
     again), then every listed change as it arrives, through the exactly-once file sink."""
     snapshot_dir = f"{out_dir}/snapshot"
-    if not _exists(spark, f"{snapshot_dir}/_SUCCESS"):
+    if not path_exists(spark, f"{snapshot_dir}/_SUCCESS"):
         db, tbl = tables_listed[0].split(".", 1)
         cdc.snapshot_events(snapshot, db, tbl).write.mode("overwrite").parquet(snapshot_dir)
     listed = changes.where(cdc.listed(databases, tables_listed)).select(*cdc.EVENT_COLUMNS)
@@ -123,7 +124,7 @@ def start_upsert(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
     loaded once, before the first batch.  Each batch merges its latest event per key into the
     previous version and writes the next version.
     """
-    if not _exists(spark, f"{state_dir}/snapshot/_SUCCESS"):
+    if not path_exists(spark, f"{state_dir}/snapshot/_SUCCESS"):
         db, tbl = tables_listed[0].split(".", 1)
         first = cdc.latest_per_key(cdc.snapshot_events(snapshot, db, tbl))
         first.write.mode("overwrite").parquet(f"{state_dir}/snapshot")
@@ -151,13 +152,3 @@ def upserted_table(spark: SparkSession, state_dir: str,
     else:
         state = tables.read_version(spark, f"{state_dir}/versions", version, CDC_STATE_SCHEMA)
     return state.where(F.col("op") != "d").select(*[F.col(f"after.{c}").alias(c) for c in columns])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except Exception as missing:  # the path is not there yet
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return False
-        raise

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import path_exists
+
 FINAL_BATCH = "final"
 
 
@@ -44,10 +46,6 @@ def empty(spark: SparkSession, schema: str) -> DataFrame:
 def latest_version(spark: SparkSession, root: str, schema: str) -> int | None:
     """The newest version of a state table that holds at least one row in every version
     (the version folder is read back as column ``v``); None when nothing was written."""
-    try:
-        found = spark.read.schema(f"{schema}, v bigint").parquet(root).agg(F.max("v")).first()[0]
-    except Exception as missing:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(missing) or "does not exist" in str(missing):
-            return None
-        raise
-    return found
+    if not path_exists(spark, root):
+        return None
+    return spark.read.schema(f"{schema}, v bigint").parquet(root).agg(F.max("v")).first()[0]
