@@ -149,6 +149,7 @@ def test_join_is_inner_and_multiplies(spark):
                    ("b", 2, 11, None), ("b", 2, 12, -2.0)]
 
 
+# Log lines made up for the test, most of them deliberately malformed.
 @pytest.mark.parametrize("line,expected", [
     ("u, ./a, 1000", ("u", "./a", 1000, None)),
     ("u,a,5,extra", ("u", "a", 5, None)),
