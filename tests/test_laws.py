@@ -161,3 +161,23 @@ def test_click_top_urls_from_records(spark, sf001):
             want.add((start, start + 10000, url, -neg, rank))
     got = {tuple(r) for r in ingest_jobs.kafka_click_top_urls_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_landing_records_twice_adds_nothing(spark, sf001):
+    import tempfile
+    from tidemark.plans.ingest_jobs import land_records
+    from tidemark.sources.tables import topic_messages
+    path = tempfile.mkdtemp(prefix="landed-") + "/records"
+    first = land_records(topic_messages(spark, sf001), path).count()
+    again = land_records(topic_messages(spark, sf001), path).count()
+    distinct = duck('SELECT count(*) FROM (SELECT DISTINCT topic, "partition", "offset" '
+                    'FROM topic_messages)', sf001)[0][0]
+    assert first == again == distinct
+
+
+def test_jdbc_statement_keeps_column_order_and_predicate():
+    from tidemark.sources.jdbc import select_statement
+    assert select_statement("user_info", ["name", "id"]) == "SELECT name, id FROM user_info"
+    assert (select_statement("user_info", ["id", "name"], "id > 10 AND name IS NOT NULL")
+            == "SELECT id, name FROM user_info WHERE id > 10 AND name IS NOT NULL")
+    assert select_statement("t", ["id"], "   ") == "SELECT id FROM t"
