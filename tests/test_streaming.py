@@ -180,3 +180,29 @@ def test_upsert_stream_keeps_the_newest_position(spark):
     feed = cdc.change_feed(snapshot, spark.createDataFrame(events, USER_CHANGES_SCHEMA),
                            ["test"], ["test.user_info"])
     assert sorted(tuple(r) for r in cdc.current_state(feed).collect()) == got
+
+
+def test_native_watermark_counts_match_when_every_batch_is_in_order(spark):
+    # Made-up views in event-time order: Spark's per-batch watermark then drops nothing.
+    rows = [(i, "u", f"./p{i % 3}", 1000 + 400 * i) for i in range(60)]
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    box.add_chunks(rows, 3)
+    counts = windowed.native_url_counts(box.stream(), "1 second")
+    run(runner.start_files(counts, box.path("out"), box.path("ckpt"), True))
+    got = multiset(spark.read.parquet(box.path("out"))
+                   .select("url", "pv", "start_ms", "end_ms").collect())
+    want = multiset(wm.url_views(spark.createDataFrame(rows, PAGE_VIEWS_SCHEMA), 1000).collect())
+    # Everything emitted is final and right; every window ending by the watermark that the
+    # first two files set (their largest event time) has been emitted.
+    assert not got - want
+    settled = max(ts for _, _, _, ts in rows[:40])
+    assert {k for k in want if k[3] <= settled} <= set(got)
+
+
+def test_counted_relay_reports_its_records(spark, sf001):
+    from tidemark.sources import kafka
+    from tidemark.sources.tables import topic_messages
+    relayed = kafka.counted_relay(topic_messages(spark, sf001), "click-events", "relay")
+    relayed.write.format("noop").mode("overwrite").save()
+    assert relayed.count() == len({(r.partition, r.offset) for r in topic_messages(spark, sf001)
+                                   .where("topic = 'click-events' AND value IS NOT NULL").collect()})

@@ -94,3 +94,13 @@ def site_uv_pv(rows: DataFrame, size_ms: int, slide_ms: int | None = None, delay
     counted = counted_window_rows(rows, size_ms, slide_ms, delay_ms, seen_max)
     return (counted.groupBy("start_ms", "end_ms")
                    .agg(F.count_distinct(user_col).alias("uv"), F.count(F.lit(1)).alias("pv")))
+
+
+def with_event_time(df: DataFrame, ms_col: str = "ts_ms", out: str = "ts") -> DataFrame:
+    """Declare an epoch-millisecond column as event time: add it as a TIMESTAMP."""
+    return df.withColumn(out, F.timestamp_millis(F.col(ms_col)))
+
+
+def project_pairs(df: DataFrame, key: str) -> DataFrame:
+    """``key, one``: every row as its key and a unit count, ready to be summed per key."""
+    return df.select(F.col(key), F.lit(1).cast("long").alias("one"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.timefmt import date_text, timestamp_to_ms
 from tidemark.functions.utf8 import decode_utf8_lenient
@@ -96,3 +97,26 @@ def relay_records(records: DataFrame, source_topic: str, target_topic: str) -> D
     once = unique_records(records.where(F.col("value").isNotNull()), source_topic)
     return once.select(F.lit(target_topic).alias("topic"), F.col("value").alias("key"),
                        F.col("value").alias("value"))
+
+
+def start_topic_sink(records: DataFrame, servers: str, checkpoint: str, topic: str | None = None,
+                     available_now: bool = False,
+                     extra: dict[str, str] | None = None) -> StreamingQuery:
+    """Stream ``key, value`` (and ``topic``) records to Kafka with a checkpoint: delivery is at
+    least once, a restart may write a record again but never loses one."""
+    writer = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("checkpointLocation", checkpoint))
+    if topic:
+        writer = writer.option("topic", topic)
+    for key, value in (extra or {}).items():
+        writer = writer.option(key, value)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "5 seconds"}
+    return writer.trigger(**trigger).start()
+
+
+def counted_relay(records: DataFrame, source_topic: str, target_topic: str,
+                  name: str = "relayed") -> DataFrame:
+    """:func:`relay_records` with a ``count`` metric published under ``name`` on every batch
+    (``query.lastProgress["observedMetrics"]``), in place of logging each record."""
+    relayed = relay_records(records, source_topic, target_topic)
+    return relayed.observe(name, F.count(F.lit(1)).alias("records"))

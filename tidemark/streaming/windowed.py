@@ -210,3 +210,24 @@ def flush(spark: SparkSession, metric: WindowMetric, out_dir: str, state_dir: st
 def results(spark: SparkSession, metric: WindowMetric, out_dir: str) -> DataFrame:
     """Everything the stream emitted."""
     return tables.read_batches(spark, out_dir, metric.output_schema)
+
+
+def watermarked(stream: DataFrame, delay: str = "2 seconds", ms_col: str = "ts_ms",
+                ts_col: str = "ts") -> DataFrame:
+    """Spark's own event-time watermark on a millisecond column: the stream's largest event time
+    of earlier micro-batches minus ``delay``.  It advances once per micro-batch, so rows in one
+    batch are not judged against each other; use the carried-watermark streams above when the
+    per-row rule must hold exactly."""
+    return stream.withColumn(ts_col, F.timestamp_millis(F.col(ms_col))).withWatermark(ts_col, delay)
+
+
+def native_url_counts(stream: DataFrame, size: str = "1 second", slide: str | None = None,
+                      delay: str = "0 seconds") -> DataFrame:
+    """``url, pv, start_ms, end_ms`` with Spark's built-in windowed aggregation in append mode:
+    each window is emitted once after the per-batch watermark passes its end, and its state is
+    then dropped.  Rows behind the watermark of earlier batches are discarded by Spark."""
+    timed = watermarked(stream.where(F.col("url").isNotNull()), delay)
+    window = F.window("ts", size, slide) if slide else F.window("ts", size)
+    counts = timed.groupBy(window.alias("w"), "url").agg(F.count(F.lit(1)).alias("pv"))
+    return counts.select("url", "pv", F.unix_millis(F.col("w.start")).alias("start_ms"),
+                         F.unix_millis(F.col("w.end")).alias("end_ms"))
