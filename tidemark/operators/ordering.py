@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 BUCKET = "_order_bucket"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1 << 16
+MAX_BUCKETS = 1 << 20
 # Largest value -> bucket map (distinct values of a composite key's first column) that is
 # broadcast rather than joined by a shuffle.
 BROADCAST_MAP_LIMIT = 1_000_000
