@@ -178,14 +178,30 @@ def _lowest_literal(data_type: T.DataType) -> Column:
     raise TypeError(f"exclusive prefix maximum needs a numeric value, got {data_type}")
 
 
+def _with_carry_rows(b: DataFrame, keys: list[str], carry: DataFrame,
+                     carry_cols: list[str]) -> DataFrame:
+    """Rows plus one carry row per (key, bucket), partitioned by bucket only.
+
+    Buckets are bounded in size, so partitioning by the bucket is skew-safe however hot a key
+    is, and later windows over (key, bucket) or over the bucket alone reuse the partitioning
+    instead of shuffling again.  The carry rows travel with the data, so no join is needed.
+    """
+    rows = b.withColumn("_is_carry", F.lit(False))
+    for c in carry_cols:
+        rows = rows.withColumn(c, F.lit(None).cast(carry.schema[c].dataType))
+    marked = carry.withColumn("_is_carry", F.lit(True))
+    return rows.unionByName(marked, allowMissingColumns=True).repartition(F.col(BUCKET))
+
+
 def keyed_running_count(df: DataFrame, key_cols: str | Sequence[str],
                         order_cols: str | Sequence[str], out: str, **bucket_kw) -> DataFrame:
     """Add ``out``: the 1-based place of each row among rows with the same key, in order.
 
     Key columns must not be null.  Rows with equal keys and equal order values get distinct,
     consecutive places in an unspecified order among themselves.  Hot keys are spread over all
-    order buckets; the carry is a count per (key, bucket), whose size is bounded by
-    keys x buckets and which is joined, not broadcast.
+    order buckets.  The carry - a key's rows in earlier buckets - comes from counts per
+    (key, bucket), bounded by keys x buckets, and rides along as one extra row per
+    (key, bucket) in the bucket's partition.
     """
     keys = _as_list(key_cols)
     order = _as_list(order_cols)
@@ -194,11 +210,15 @@ def keyed_running_count(df: DataFrame, key_cols: str | Sequence[str],
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = per.select(*keys, BUCKET,
                        F.coalesce(F.sum("_krc_n").over(earlier), F.lit(0)).alias("_krc_before"))
-    local = F.row_number().over(Window.partitionBy(*keys, BUCKET).orderBy(*_order_exprs(order)))
-    ranked = b.withColumn("_krc_local", local)
-    joined = ranked.join(carry, [*keys, BUCKET], "inner")
-    return (joined.withColumn(out, (F.col("_krc_before") + F.col("_krc_local")).cast("long"))
-                  .drop("_krc_before", "_krc_local"))
+    both = _with_carry_rows(b, keys, carry, ["_krc_before"])
+    group = Window.partitionBy(*keys, BUCKET).orderBy(F.col("_is_carry").desc(),
+                                                        *_order_exprs(order))
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (both.withColumn("_krc_local", F.row_number().over(group) - 1)
+                  .withColumn("_krc_before", F.max("_krc_before").over(whole)))
+    return (ranked.where(~F.col("_is_carry"))
+                  .withColumn(out, (F.col("_krc_before") + F.col("_krc_local")).cast("long"))
+                  .drop("_krc_before", "_krc_local", "_is_carry"))
 
 
 def keyed_previous(df: DataFrame, key_cols: str | Sequence[str], order_col: str,
@@ -206,9 +226,10 @@ def keyed_previous(df: DataFrame, key_cols: str | Sequence[str], order_col: str,
     """Add ``<prefix><col>`` for each value column, taken from the previous row of the same key.
 
     "Previous" is the row with the largest smaller order value; the order column must be unique
-    and the key columns must not be null.
-    ``<prefix><order_col>`` is added as well and is null exactly when there is no previous row,
-    which tells a missing predecessor apart from a predecessor holding nulls.
+    and the key columns must not be null.  ``<prefix><order_col>`` is added as well and is null
+    exactly when there is no previous row, which tells a missing predecessor apart from a
+    predecessor holding nulls.  The last row of a key in earlier buckets rides along as a carry
+    row, as in :func:`keyed_running_count`.
     """
     keys = _as_list(key_cols)
     b = _ensure_buckets(df, [order_col], **bucket_kw)
@@ -218,15 +239,19 @@ def keyed_previous(df: DataFrame, key_cols: str | Sequence[str], order_col: str,
     earlier = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = last_in_bucket.select(*keys, BUCKET,
                                   F.lag("_kp_last").over(earlier).alias("_kp_carry"))
-    within = Window.partitionBy(*keys, BUCKET).orderBy(F.col(order_col).asc())
-    local = F.lag(F.struct(*[F.col(c) for c in carried])).over(within)
-    ranked = b.withColumn("_kp_local", local)
-    joined = ranked.join(carry, [*keys, BUCKET], "inner")
-    pick = F.coalesce(F.col("_kp_local"), F.col("_kp_carry"))
-    out = joined.withColumn("_kp_pick", pick)
+    both = _with_carry_rows(b, keys, carry, ["_kp_carry"])
+    group = Window.partitionBy(*keys, BUCKET).orderBy(F.col("_is_carry").desc(),
+                                                        F.col(order_col).asc())
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own = F.when(F.col("_is_carry"), F.lit(None)).otherwise(
+        F.struct(*[F.col(c) for c in carried]))
+    ranked = (both.withColumn("_kp_local", F.lag(own).over(group))
+                  .withColumn("_kp_carry", F.first("_kp_carry", ignorenulls=True).over(whole)))
+    out = (ranked.where(~F.col("_is_carry"))
+                 .withColumn("_kp_pick", F.coalesce(F.col("_kp_local"), F.col("_kp_carry"))))
     for c in carried:
         out = out.withColumn(prefix + c, F.col("_kp_pick")[c])
-    return out.drop("_kp_local", "_kp_carry", "_kp_pick")
+    return out.drop("_kp_local", "_kp_carry", "_kp_pick", "_is_carry")
 
 
 def global_row_number(df: DataFrame, order_col: str, out: str, **bucket_kw) -> DataFrame:
