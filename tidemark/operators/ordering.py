@@ -131,14 +131,17 @@ def prior_bucket_summary(bucketed: DataFrame, agg: Column, out: str) -> DataFram
 
 
 def prefix_max(df: DataFrame, order_cols: str | Sequence[str], value: str | Column, out: str,
-               inclusive: bool = False, unique_order: bool = False, **bucket_kw) -> DataFrame:
+               inclusive: bool = False, unique_order: bool = False,
+               bucket_values: DataFrame | None = None, **bucket_kw) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows earlier in order.
 
     With ``inclusive=False`` (the watermark case) only rows with a strictly smaller order key
     count, so rows sharing a key never see each other; ``value`` must then be numeric.  With
     ``inclusive=True`` the row itself and everything before it count; ``value`` may be any
     orderable type, structs included.  Pass ``unique_order=True`` when no two rows share an
-    order key to skip the tie handling.
+    order key to skip the tie handling.  ``bucket_values`` (``_order_bucket, _bucket_value``)
+    may supply each bucket's maximum when it is cheaper to derive from smaller tables than
+    from the rows.
     """
     order = _as_list(order_cols)
     value_col = F.col(value) if isinstance(value, str) else value
@@ -161,7 +164,11 @@ def prefix_max(df: DataFrame, order_cols: str | Sequence[str], value: str | Colu
         ties = Window.partitionBy(BUCKET, *order)
         fixed = F.min(F.coalesce(F.col("_pm_raw"), low)).over(ties)
         b = b.withColumn("_pm_local", F.when(fixed == low, sentinel).otherwise(fixed))
-    prior = prior_bucket_summary(b, F.max("_pm_value"), "_pm_prior")
+    if bucket_values is None:
+        prior = prior_bucket_summary(b, F.max("_pm_value"), "_pm_prior")
+    else:
+        earlier = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        prior = bucket_values.select(BUCKET, F.max("_bucket_value").over(earlier).alias("_pm_prior"))
     joined = b.join(F.broadcast(prior), BUCKET, "left")
     cleanup = ["_pm_value", "_pm_local", "_pm_prior", "_pm_raw"]
     result = joined.withColumn(out, F.greatest(F.col("_pm_prior"), F.col("_pm_local")))

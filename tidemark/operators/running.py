@@ -7,11 +7,11 @@ share of all rows is spread over every bucket instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordering import (keyed_previous, keyed_running_count, prefix_max,
-                                         with_order_buckets)
+from tidemark.operators.ordering import (BUCKET, keyed_previous, keyed_running_count,
+                                         prefix_max, with_order_buckets)
 
 
 def user_pv_running(clicks: DataFrame, user_col: str = "user_name",
@@ -37,7 +37,18 @@ def most_active_user(clicks: DataFrame, user_col: str = "user_name", order_col:
     counted = keyed_running_count(base, user_col, order_col, "_pv")
     pair = F.struct(F.col("_pv").alias("pv"), F.col(order_col).alias("at"),
                     F.col(user_col).alias("who"))
-    led = prefix_max(counted, order_col, pair, "_leader", inclusive=True)
+    # Each bucket's best pair comes from per-(user, bucket) totals: a user's best pair in a
+    # bucket is its last row there, with its count so far.
+    per = base.groupBy(user_col, BUCKET).agg(F.count(F.lit(1)).alias("n"),
+                                             F.max(order_col).alias("last"))
+    earlier = Window.partitionBy(user_col).orderBy(BUCKET).rowsBetween(
+        Window.unboundedPreceding, -1)
+    totals = per.withColumn("upto", F.coalesce(F.sum("n").over(earlier), F.lit(0)) + F.col("n"))
+    best = F.struct(F.col("upto").alias("pv"), F.col("last").alias("at"),
+                    F.col(user_col).alias("who"))
+    bucket_values = totals.groupBy(BUCKET).agg(F.max(best).alias("_bucket_value"))
+    led = prefix_max(counted, order_col, pair, "_leader", inclusive=True,
+                     bucket_values=bucket_values)
     return led.select(order_col, F.col("_leader.who").alias(user_col),
                       F.col("_leader.pv").alias("pv"))
 
