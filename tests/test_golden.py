@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_click_lines
 from tidemark.functions.ratio import float_ratio_text
