@@ -117,38 +117,35 @@ def change_feed_events(spark: SparkSession, out_dir: str, schema: str) -> DataFr
 def start_upsert(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
                  databases: Sequence[str], tables_listed: Sequence[str], state_dir: str,
                  checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep a copy of a table current by merging its change feed batch by batch.
+    """Keep a copy of a table current by merging its change feed as it streams in.
 
-    The state is, per key, the applied event with the largest position (deletes kept as
-    tombstones, so an older event arriving late cannot bring a row back).  The snapshot is
-    loaded once, before the first batch.  Each batch merges its latest event per key into the
-    previous version and writes the next version.
+    The snapshot is written once, as the base, before the stream starts (a restart finds it).
+    Spark's state store then keeps, per key, the event with the largest position seen so far
+    (deletes kept as tombstones, so an older event arriving late cannot bring a row back),
+    touching only the keys a batch changes; every batch writes just those keys' latest
+    events.  :func:`upserted_table` reads base and changes together.
     """
     if not path_exists(spark, f"{state_dir}/snapshot/_SUCCESS"):
         db, tbl = tables_listed[0].split(".", 1)
         first = cdc.latest_per_key(cdc.snapshot_events(snapshot, db, tbl))
         first.write.mode("overwrite").parquet(f"{state_dir}/snapshot")
+    latest = cdc.latest_per_key(changes.where(cdc.listed(databases, tables_listed)))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = tables.read_version(s, f"{state_dir}/versions", batch_id - 1, CDC_STATE_SCHEMA)
-        if prev is None:
-            prev = s.read.schema(CDC_STATE_SCHEMA).parquet(f"{state_dir}/snapshot")
-        fresh = cdc.latest_per_key(batch.where(cdc.listed(databases, tables_listed)))
-        merged = prev.unionByName(fresh)
-        latest = F.max_by(F.struct("pos", "op", "after"), F.col("pos"))
-        state = (merged.groupBy("_key").agg(latest.alias("_e"))
-                       .select("_key", "_e.pos", "_e.op", "_e.after"))
-        tables.write_version(state, f"{state_dir}/versions", batch_id)
-    return runner.start_foreach_batch(changes, handle, checkpoint, available_now)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        tables.write_batch(changed, f"{state_dir}/changes", batch_id)
+    return runner.start_foreach_batch(latest, handle, checkpoint, available_now,
+                                      output_mode="update")
 
 
 def upserted_table(spark: SparkSession, state_dir: str,
                    columns: Sequence[str] = ("id", "name")) -> DataFrame:
-    """The current table: the newest state version without its tombstones."""
-    version = tables.latest_version(spark, f"{state_dir}/versions", CDC_STATE_SCHEMA)
-    if version is None:
-        state = spark.read.schema(CDC_STATE_SCHEMA).parquet(f"{state_dir}/snapshot")
-    else:
-        state = tables.read_version(spark, f"{state_dir}/versions", version, CDC_STATE_SCHEMA)
+    """The current table: per key the base or emitted event with the largest position,
+    without tombstones."""
+    base = spark.read.schema(CDC_STATE_SCHEMA).parquet(f"{state_dir}/snapshot")
+    if path_exists(spark, f"{state_dir}/changes"):
+        base = base.unionByName(tables.read_batches(spark, f"{state_dir}/changes",
+                                                    CDC_STATE_SCHEMA))
+    latest = F.max_by(F.struct("pos", "op", "after"), F.col("pos"))
+    state = (base.groupBy("_key").agg(latest.alias("_e"))
+                 .select("_key", "_e.pos", "_e.op", "_e.after"))
     return state.where(F.col("op") != "d").select(*[F.col(f"after.{c}").alias(c) for c in columns])
