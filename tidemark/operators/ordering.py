@@ -13,8 +13,9 @@ per-bucket summary has a proven size bound and may be broadcast.
 
 Two bucketings exist:
 
-* a single integral order column (``seq``) is cut arithmetically into equal-width ranges:
-  one shuffle, no sampling;
+* a single integral order column (``seq``) is cut at approximate quantiles, so buckets hold
+  about equal numbers of rows whatever the gaps in the column; a row's bucket is a binary
+  search over the bounds, so no extra shuffle is needed;
 * any other order key (for example ``file_name, line_no``) is bucketed by its first column:
   the distinct values of that column are range-partitioned once, and the resulting value ->
   bucket map is checkpointed and joined back.  Rows with equal keys always share a bucket.
@@ -26,6 +27,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,8 @@ BUCKET = "_order_bucket"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 20
+# Quantiles of a numeric order column computed together with its row count.
+QUANTILE_GRID = 1024
 # Largest value -> bucket map (distinct values of a composite key's first column) that is
 # broadcast rather than joined by a shuffle.
 BROADCAST_MAP_LIMIT = 1_000_000
@@ -55,7 +59,8 @@ def with_order_buckets(df: DataFrame, order_cols: str | Sequence[str],
                        min_buckets: int | None = None) -> DataFrame:
     """Add column ``_order_bucket``: non-decreasing along the order key, equal for equal keys.
 
-    Runs one small job for the key's range and row count (three numbers reach the driver).
+    Runs small jobs over the order key first (its row count and bucket bounds reach the
+    driver, at most ``MAX_BUCKETS`` numbers).
     """
     order = _as_list(order_cols)
     spark = df.sparkSession
@@ -63,18 +68,40 @@ def with_order_buckets(df: DataFrame, order_cols: str | Sequence[str],
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     field = df.schema[order[0]] if len(order) == 1 else None
     if field is not None and isinstance(field.dataType, _INTEGRAL):
-        col = order[0]
-        stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"),
-                       F.count(F.lit(1)).alias("n")).first()
-        lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-        if lo is None:
-            return df.withColumn(BUCKET, F.lit(0).cast("long"))
-        buckets = bucket_count(n, rows_per_bucket, min_buckets)
-        width = max(1, -(-(hi - lo + 1) // buckets))
-        return df.withColumn(BUCKET, F.expr(f"(`{col}` - {lo}L) div {width}L"))
+        return _buckets_by_quantiles(df, order[0], rows_per_bucket, min_buckets)
     return _buckets_by_first_key(df, order[0], rows_per_bucket, min_buckets)
 
 
+def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
+                          min_buckets: int) -> DataFrame:
+    """Buckets for a single integral order column, holding about equal numbers of rows
+    whatever the gaps in the column: bounds are approximate quantiles (one pass over the
+    column; at most ``MAX_BUCKETS`` numbers reach the driver), and each row's bucket is found
+    by binary search over them (Spark ML's ``Bucketizer``, evaluated in the JVM).  The
+    bucket is a function of the value, so equal values share a bucket and reruns agree.
+    """
+    value = F.col(col).cast("double")
+    # One pass: the row count and a fine grid of quantiles; bounds for up to QUANTILE_GRID
+    # buckets are taken from the grid, more buckets need a second pass.
+    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    first = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(value, grid, 10 * QUANTILE_GRID).alias("q")).first()
+    n = first["n"]
+    buckets = bucket_count(n, rows_per_bucket, min_buckets)
+    if n == 0 or buckets == 1:
+        return df.withColumn(BUCKET, F.lit(0).cast("long"))
+    if buckets <= QUANTILE_GRID:
+        bounds = [first["q"][round(i * QUANTILE_GRID / buckets) - 1] for i in range(1, buckets)]
+    else:
+        probes = [i / buckets for i in range(1, buckets)]
+        bounds = df.agg(F.percentile_approx(value, probes, 10 * buckets).alias("q")).first()["q"]
+    splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value_in", outputCol=BUCKET,
+                            handleInvalid="keep")
+    placed = bucketizer.transform(df.withColumn("_bucket_value_in", value))
+    return placed.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_bucket_value_in")
+
+
 def _buckets_by_first_key(df: DataFrame, first: str, rows_per_bucket: int,
                           min_buckets: int) -> DataFrame:
     """Buckets for a composite order key, from its first column alone.
