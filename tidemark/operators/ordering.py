@@ -37,7 +37,7 @@ BUCKET = "_order_bucket"
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 20
 # Quantiles of a numeric order column computed together with its row count.
-QUANTILE_GRID = 1024
+QUANTILE_GRID = 256
 # Largest value -> bucket map (distinct values of a composite key's first column) that is
 # broadcast rather than joined by a shuffle.
 BROADCAST_MAP_LIMIT = 1_000_000
@@ -84,8 +84,10 @@ def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
     # One pass: the row count and a fine grid of quantiles; bounds for up to QUANTILE_GRID
     # buckets are taken from the grid, more buckets need a second pass.
     grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    # Bounds need only be roughly even: a rank error of 1/(4 x points) keeps every bucket
+    # within half of its target size.
     first = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(value, grid, 10 * QUANTILE_GRID).alias("q")).first()
+                   F.percentile_approx(value, grid, 4 * QUANTILE_GRID).alias("q")).first()
     n = first["n"]
     buckets = bucket_count(n, rows_per_bucket, min_buckets)
     if n == 0 or buckets == 1:
@@ -94,7 +96,7 @@ def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
         bounds = [first["q"][round(i * QUANTILE_GRID / buckets) - 1] for i in range(1, buckets)]
     else:
         probes = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(value, probes, 10 * buckets).alias("q")).first()["q"]
+        bounds = df.agg(F.percentile_approx(value, probes, 4 * buckets).alias("q")).first()["q"]
     splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value_in", outputCol=BUCKET,
                             handleInvalid="keep")
