@@ -89,3 +89,20 @@ def test_global_row_number_and_round_robin(spark, data):
         sizes[r.part_id] = sizes.get(r.part_id, 0) + 1
     assert sum(sizes.values()) == len(rows)
     assert max(sizes.values()) - min(sizes.get(i, 0) for i in range(4)) <= 1
+
+
+def test_order_buckets_stay_balanced_with_uneven_gaps(spark):
+    # Made-up arrival numbers: a dense run, then a few values spread over a huge range.
+    seqs = list(range(3000)) + [10 ** 12 + i * 10 ** 9 for i in range(1000)]
+    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+    sizes = {}
+    for r in ordering.with_order_buckets(df, "seq", rows_per_bucket=500, min_buckets=1).collect():
+        sizes[r._order_bucket] = sizes.get(r._order_bucket, 0) + 1
+    assert len(sizes) >= 6
+    assert max(sizes.values()) <= 2 * 500
+    by_bucket = sorted(sizes)
+    bounds = {}
+    for r in ordering.with_order_buckets(df, "seq", rows_per_bucket=500, min_buckets=1).collect():
+        lo, hi = bounds.get(r._order_bucket, (r.seq, r.seq))
+        bounds[r._order_bucket] = (min(lo, r.seq), max(hi, r.seq))
+    assert all(bounds[a][1] < bounds[b][0] for a, b in zip(by_bucket, by_bucket[1:]))
