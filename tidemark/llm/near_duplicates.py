@@ -10,8 +10,8 @@ looked up.
 
 Groups of many copies stay linear: under each shingle, documents are first compared with the
 smallest document only.  Once these links have formed groups, the remaining pairs are those of
-documents in different groups, and all of them are compared.  Every link that counts is
-checked on the whole sets.
+documents in different groups, and all of them are compared.  Bit sketches rule out pairs that
+cannot be similar; every other pair is checked on the whole sets.
 
 Defined cases: A-Z is folded first; a text of one to four words has one shingle, the whole; null
 and wordless texts have none and link with nothing; equal texts link; repeated rows repeat in
@@ -24,13 +24,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from tidemark.llm.components import components
 from tidemark.llm.tables import materialize
-from tidemark.llm.words import batch_words, window_digests
+from tidemark.llm.words import batch_words, mix, window_digests
 from tidemark.sources.tables import read_table
 
 SHINGLE = 5
@@ -87,16 +86,37 @@ def prefix(shingles: np.ndarray, costly: np.ndarray) -> np.ndarray:
 
 
 def prefix_index(documents: DataFrame, costly: np.ndarray) -> DataFrame:
-    """``shingle, doc_id, size``: each document under its prefix, with the size of its set."""
+    """``shingle, doc_id``: each document under its prefix."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            prefixes = [prefix(s, costly) if len(s) else s for s in shingle_sets(batch["text"])]
+            yield pd.DataFrame({"shingle": np.concatenate(prefixes), "doc_id": np.repeat(
+                batch["doc_id"].to_numpy(), [len(p) for p in prefixes])})
+    return documents.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long")
+
+
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Bit k tells whether an odd number of shingles falls on k; about one bit for each shingle.
+
+    Two sets differ in at least as many shingles as their bits do.  Halves of the bits, combined
+    by exclusive or, are the bits at half the length.
+    """
+    size = 1 << max(6, (len(shingles) - 1).bit_length())
+    odd = np.bincount(shingles & (size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def sketches(documents: DataFrame) -> DataFrame:
+    """``doc_id, size, digest, bits``: what rules most pairs out or in without their sets."""
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"])
-            prefixes = [prefix(s, costly) if len(s) else s for s in sets]
-            lengths = [len(p) for p in prefixes]
-            yield pd.DataFrame({"shingle": np.concatenate(prefixes),
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
-                                "size": np.repeat([len(s) for s in sets], lengths)})
-    return documents.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long, size int")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(s) for s in sets],
+                                "digest": [int(np.bitwise_xor.reduce(mix(s.view(np.uint64))).view(np.int64))
+                                           for s in sets],
+                                "bits": [parity_bits(s) for s in sets]})
+    return documents.select("doc_id", "text").mapInPandas(
+        sketch, "doc_id long, size int, digest long, bits array<long>")
 
 
 def full_sets(documents: DataFrame) -> DataFrame:
@@ -107,46 +127,65 @@ def full_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles array<long>")
 
 
-def _fitting(a: Column, b: Column) -> Column:
-    """Whether two set sizes allow the similarity at all."""
-    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
-
-
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar."""
+def _halved(bits: Column) -> Column:
+    half = (F.size(bits) / 2).cast("int")
+    return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def possible(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """``a, b, equal``: the pairs whose sketches allow the similarity, and whether the sets are equal."""
+    a, b = known.alias("ka"), known.alias("kb")
+    size_a, size_b, bits_a, bits_b = (F.col(name) for name in ("ka.size", "kb.size", "ka.bits", "kb.bits"))
+    same_length = F.zip_with(F.when(F.size(bits_a) > F.size(bits_b), _halved(bits_a)).otherwise(bits_a),
+                             F.when(F.size(bits_b) > F.size(bits_a), _halved(bits_b)).otherwise(bits_b),
+                             lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(same_length, F.lit(0), lambda total, n: total + n)
+    return (pairs.join(a, F.col("a") == F.col("ka.doc_id")).join(b, F.col("b") == F.col("kb.doc_id"))
+            .where(100 * F.least(size_a, size_b) >= SIMILAR * F.greatest(size_a, size_b))
+            .where((100 + SIMILAR) * differing <= (100 - SIMILAR) * (size_a + size_b))
+            .select("a", "b", ((size_a == size_b) & (F.col("ka.digest") == F.col("kb.digest"))).alias("equal")))
+
+
+def similar_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of documents whose whole sets are similar."""
+    near = materialize(possible(pairs, known), "possible-pairs")
+    unsure = near.where("not equal").select("a", "b")
+    if unsure.isEmpty():
+        return near.select("a", "b")
+    members = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = materialize(full_sets(documents.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])),
+                       "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
+    checked = (unsure.join(left, "a").join(right, "b")
+               .where(100 * shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
+    return materialize(near.where("equal").select("a", "b").union(checked), "similar-pairs")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``node, component``: each document (doc_id, text) that links, with the least of its group."""
-    index = prefix_index(documents, costly_shingles(documents))
+    documents = documents.select("doc_id", "text")
+    known = materialize(sketches(documents).dropDuplicates(["doc_id"]), "sketches")
     under = Window.partitionBy("shingle").orderBy("doc_id")
     shared = materialize(
-        index.withColumn("first", F.first("doc_id").over(under)).withColumn("next", F.lead("doc_id").over(under))
+        prefix_index(documents, costly_shingles(documents))
+        .withColumn("first", F.first("doc_id").over(under)).withColumn("next", F.lead("doc_id").over(under))
         .where("doc_id <> first or next is not null").drop("next"), "shared-shingles")
-    members = shared.select("doc_id").distinct()
-    sets = materialize(full_sets(documents.select("doc_id", "text").join(members, "doc_id", "left_semi")
-                                 .dropDuplicates(["doc_id"])), "shingle-sets")
-    firsts = (shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-              .distinct())
-    links = materialize(verified(firsts, sets), "similar-pairs")
+    firsts = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = similar_pairs(firsts, known, documents)
     groups = components(links)
 
     grouped = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
-               .select("shingle", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     main = (grouped.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
             .where("main <> last").select("shingle", "main"))
     mixed = materialize(grouped.join(main, "shingle"), "mixed-shingles")
     others = mixed.where("component <> main").select(
-        "shingle", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("of_b"))
-    open_pairs = (others.join(mixed, "shingle")
-                  .where((F.col("component") < F.col("of_b")) & _fitting(F.col("size"), F.col("size_b")))
-                  .select(F.col("doc_id").alias("a"), "b").distinct())
-    more = materialize(verified(open_pairs, sets), "similar-pairs")
+        "shingle", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+    open_pairs = (others.join(mixed, "shingle").where(F.col("component") < F.col("of_b"))
+                  .select(F.col("doc_id").alias("a"), "b").distinct().join(firsts, ["a", "b"], "left_anti"))
+    more = similar_pairs(open_pairs, known, documents)
     return groups if more.isEmpty() else components(links.union(more))
 
 
