@@ -8,9 +8,9 @@ by one and raises by one the number of prefix shingles that a partner must share
 the costly ones can be shared among them, a partner must share one that is not.  Only those are
 looked up.
 
-Groups of many copies stay linear: under each shingle, documents are first compared with the
-smallest document only.  Once these links have formed groups, the remaining pairs are those of
-documents in different groups, and all of them are compared.  Bit sketches rule out pairs that
+Groups of many copies stay linear: under each shingle, documents are first compared with a few
+leaders only.  Once these links have formed groups, the remaining pairs are those of
+a document and the members of another group under the same shingle, and all of them are compared.  Bit sketches rule out pairs that
 cannot be similar; every other pair is checked on the whole sets.
 
 Defined cases: A-Z is folded first; a text of one to four words has one shingle, the whole; null
@@ -38,6 +38,8 @@ SIMILAR = 80
 # Shingles in more than this share of all documents are costly.  With s shingles per document on
 # average there are at most s / COSTLY_SHARE of them, whatever the number of documents.
 COSTLY_SHARE = 1 / 1000
+# Documents that every other one under the same shingle is compared with first.
+LEADERS = 4
 
 
 def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
@@ -132,23 +134,32 @@ def _halved(bits: Column) -> Column:
     return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
 
 
-def possible(pairs: DataFrame, known: DataFrame) -> DataFrame:
-    """``a, b, equal``: the pairs whose sketches allow the similarity, and whether the sets are equal."""
-    a, b = known.alias("ka"), known.alias("kb")
-    size_a, size_b, bits_a, bits_b = (F.col(name) for name in ("ka.size", "kb.size", "ka.bits", "kb.bits"))
+def fitting(a: Column, b: Column) -> Column:
+    """Whether two set sizes allow the similarity at all."""
+    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
+
+
+def possible(pairs: DataFrame) -> DataFrame:
+    """``a, b, equal``: the pairs whose sketches allow the similarity, and whether the sets are equal.
+
+    ``pairs`` has the sketches of both documents as structs ``a`` and ``b``.
+    """
+    bits_a, bits_b = F.col("a.bits"), F.col("b.bits")
     same_length = F.zip_with(F.when(F.size(bits_a) > F.size(bits_b), _halved(bits_a)).otherwise(bits_a),
                              F.when(F.size(bits_b) > F.size(bits_a), _halved(bits_b)).otherwise(bits_b),
                              lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differing = F.aggregate(same_length, F.lit(0), lambda total, n: total + n)
-    return (pairs.join(a, F.col("a") == F.col("ka.doc_id")).join(b, F.col("b") == F.col("kb.doc_id"))
-            .where(100 * F.least(size_a, size_b) >= SIMILAR * F.greatest(size_a, size_b))
-            .where((100 + SIMILAR) * differing <= (100 - SIMILAR) * (size_a + size_b))
-            .select("a", "b", ((size_a == size_b) & (F.col("ka.digest") == F.col("kb.digest"))).alias("equal")))
+    sizes = F.col("a.size") + F.col("b.size")
+    equal = (F.col("a.size") == F.col("b.size")) & (F.col("a.digest") == F.col("b.digest"))
+    return (pairs.where(fitting(F.col("a.size"), F.col("b.size")))
+            .where((100 + SIMILAR) * differing <= (100 - SIMILAR) * sizes)
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"),
+                    equal.alias("equal")).distinct())
 
 
-def similar_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of documents whose whole sets are similar."""
-    near = materialize(possible(pairs, known), "possible-pairs")
+def similar_pairs(near: DataFrame, documents: DataFrame) -> DataFrame:
+    """Of the possible pairs (a, b, equal) of documents, those whose whole sets are similar."""
+    near = materialize(near, "possible-pairs")
     unsure = near.where("not equal").select("a", "b")
     if unsure.isEmpty():
         return near.select("a", "b")
@@ -163,6 +174,21 @@ def similar_pairs(pairs: DataFrame, known: DataFrame, documents: DataFrame) -> D
     return materialize(near.where("equal").select("a", "b").union(checked), "similar-pairs")
 
 
+def pairs_with_leaders(shared: DataFrame) -> DataFrame:
+    """``a_id, b_id``: each document with a few leaders of each of its shingles.
+
+    Leaders are the first documents in several fixed orders, so a document that is unlike one
+    leader of a large group has others to link with.
+    """
+    leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64(F.lit(order), "doc_id"), "doc_id"))["doc_id"] for order in range(LEADERS)
+    ])).alias("leaders"))
+    return (shared.join(leaders, "shingle").select("doc_id", F.explode("leaders").alias("leader"))
+            .where("doc_id <> leader")
+            .select(F.least("doc_id", "leader").alias("a_id"), F.greatest("doc_id", "leader").alias("b_id"))
+            .distinct())
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """``node, component``: each document (doc_id, text) that links, with the least of its group."""
     documents = documents.select("doc_id", "text")
@@ -170,22 +196,27 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     under = Window.partitionBy("shingle").orderBy("doc_id")
     shared = materialize(
         prefix_index(documents, costly_shingles(documents))
-        .withColumn("first", F.first("doc_id").over(under)).withColumn("next", F.lead("doc_id").over(under))
-        .where("doc_id <> first or next is not null").drop("next"), "shared-shingles")
-    firsts = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = similar_pairs(firsts, known, documents)
+        .withColumn("_before", F.lag("doc_id").over(under)).withColumn("_after", F.lead("doc_id").over(under))
+        .where("_before is not null or _after is not null").select("shingle", "doc_id"), "shared-shingles")
+    sketch = known.select("doc_id", F.struct(*known.columns).alias("sketch"))
+    first, second = sketch.toDF("a_id", "a"), sketch.toDF("b_id", "b")
+    leading = pairs_with_leaders(shared).join(first, "a_id").join(second, "b_id")
+    links = similar_pairs(possible(leading), documents)
     groups = components(links)
 
-    grouped = (shared.join(groups, F.col("doc_id") == F.col("node"), "left")
-               .select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    # documents and the other groups that they share a shingle with
+    label = F.coalesce("component", "doc_id").alias("component")
+    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", label)
     main = (grouped.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
             .where("main <> last").select("shingle", "main"))
     mixed = materialize(grouped.join(main, "shingle"), "mixed-shingles")
     others = mixed.where("component <> main").select(
-        "shingle", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    open_pairs = (others.join(mixed, "shingle").where(F.col("component") < F.col("of_b"))
-                  .select(F.col("doc_id").alias("a"), "b").distinct().join(firsts, ["a", "b"], "left_anti"))
-    more = similar_pairs(open_pairs, known, documents)
+        "shingle", F.col("doc_id").alias("b_id"), F.col("component").alias("own"))
+    touching = (others.join(mixed.select("shingle", "component").distinct(), "shingle")
+                .where("component < own").select("b_id", "component").distinct())
+    members = first.join(groups, F.col("a_id") == F.col("node"), "left").select(
+        "a", F.coalesce("component", "a_id").alias("component"))
+    more = similar_pairs(possible(touching.join(second, "b_id").join(members, "component")), documents)
     return groups if more.isEmpty() else components(links.union(more))
 
 
