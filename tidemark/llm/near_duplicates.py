@@ -1,11 +1,11 @@
 """Joining documents whose sets of 5-word shingles overlap, and grouping them.
 
 Two documents link when their sets have a Jaccard similarity of 0.8 or more.  Shingles are put in one
-global order, and each document is indexed under the first of its own: two similar sets must share a
-shingle there.  How many that takes is adapted to the document.  Every shingle that would bring
+global order, and each document is indexed under the first of its own: two similar sets must share
+``MATCHES`` shingles there.  How many that takes is adapted to the document.  Every shingle that would bring
 in many candidates, one found in more than ``COSTLY_SHARE`` of all documents, lengthens the prefix
 by one and raises by one the number of prefix shingles that a partner must share; as no more than
-the costly ones can be shared among them, a partner must share one that is not.  Only those are
+the costly ones can be shared among them, a partner still shares ``MATCHES`` others.  Only those are
 looked up.
 
 Groups of many copies stay linear: under each shingle, documents are first compared with a few
@@ -38,6 +38,8 @@ SIMILAR = 80
 # Shingles in more than this share of all documents are costly.  With s shingles per document on
 # average there are at most s / COSTLY_SHARE of them, whatever the number of documents.
 COSTLY_SHARE = 1 / 1000
+# Prefix shingles that a partner must share, besides costly ones.
+MATCHES = 3
 # Documents that every other one under the same shingle is compared with first.
 LEADERS = 4
 
@@ -76,10 +78,10 @@ def costly_shingles(documents: DataFrame) -> np.ndarray:
 def prefix(shingles: np.ndarray, costly: np.ndarray) -> np.ndarray:
     """The shingles a set is looked up under.
 
-    A similar set shares all but n - ceil(0.8 n) of n shingles, so one more than that is enough.
-    Costly ones are passed over while others are left.
+    A similar set shares all but n - ceil(0.8 n) of n shingles, so it shares ``MATCHES`` of that many
+    and ``MATCHES`` more.  Costly ones are passed over while others are left.
     """
-    count = len(shingles) - -(-SIMILAR * len(shingles) // 100) + 1
+    count = len(shingles) - -(-SIMILAR * len(shingles) // 100) + MATCHES
     if not len(costly):
         return shingles[:count]
     at = np.minimum(np.searchsorted(costly, shingles), len(costly) - 1)
@@ -88,22 +90,25 @@ def prefix(shingles: np.ndarray, costly: np.ndarray) -> np.ndarray:
 
 
 def prefix_index(documents: DataFrame, costly: np.ndarray) -> DataFrame:
-    """``shingle, doc_id``: each document under its prefix."""
+    """``shingle, doc_id, needed``: each document under its prefix, and how many of it a partner shares."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prefixes = [prefix(s, costly) if len(s) else s for s in shingle_sets(batch["text"])]
-            yield pd.DataFrame({"shingle": np.concatenate(prefixes), "doc_id": np.repeat(
-                batch["doc_id"].to_numpy(), [len(p) for p in prefixes])})
-    return documents.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long")
+            sets = shingle_sets(batch["text"])
+            prefixes = [prefix(s, costly) if len(s) else s for s in sets]
+            lengths = [len(p) for p in prefixes]
+            yield pd.DataFrame({"shingle": np.concatenate(prefixes),
+                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
+                                "needed": np.repeat([min(MATCHES, len(s)) for s in sets], lengths)})
+    return documents.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long, needed int")
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """Bit k tells whether an odd number of shingles falls on k; about one bit for each shingle.
+    """Bit k tells whether an odd number of shingles falls on k; two to four bits for each shingle.
 
     Two sets differ in at least as many shingles as their bits do.  Halves of the bits, combined
     by exclusive or, are the bits at half the length.
     """
-    size = 1 << max(6, (len(shingles) - 1).bit_length())
+    size = 1 << max(6, (2 * len(shingles)).bit_length())
     odd = np.bincount(shingles & (size - 1), minlength=size) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -163,7 +168,7 @@ def similar_pairs(near: DataFrame, documents: DataFrame) -> DataFrame:
     unsure = near.where("not equal").select("a", "b")
     if unsure.isEmpty():
         return near.select("a", "b")
-    members = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    members = unsure.select(F.col("a").alias("doc_id")).union(unsure.select("b")).distinct()
     sets = materialize(full_sets(documents.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])),
                        "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
@@ -175,7 +180,7 @@ def similar_pairs(near: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def pairs_with_leaders(shared: DataFrame) -> DataFrame:
-    """``a_id, b_id``: each document with a few leaders of each of its shingles.
+    """``a_id, b_id``: each document with the leaders of enough of its shingles.
 
     Leaders are the first documents in several fixed orders, so a document that is unlike one
     leader of a large group has others to link with.
@@ -183,10 +188,10 @@ def pairs_with_leaders(shared: DataFrame) -> DataFrame:
     leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*[
         F.min(F.struct(F.xxhash64(F.lit(order), "doc_id"), "doc_id"))["doc_id"] for order in range(LEADERS)
     ])).alias("leaders"))
-    return (shared.join(leaders, "shingle").select("doc_id", F.explode("leaders").alias("leader"))
-            .where("doc_id <> leader")
-            .select(F.least("doc_id", "leader").alias("a_id"), F.greatest("doc_id", "leader").alias("b_id"))
-            .distinct())
+    return (shared.join(leaders, "shingle").select("doc_id", "needed", F.explode("leaders").alias("leader"))
+            .where("doc_id <> leader").groupBy(F.col("doc_id").alias("a_id"), F.col("leader").alias("b_id"))
+            .agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+            .where("shared >= needed").select("a_id", "b_id"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -197,23 +202,26 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     shared = materialize(
         prefix_index(documents, costly_shingles(documents))
         .withColumn("_before", F.lag("doc_id").over(under)).withColumn("_after", F.lead("doc_id").over(under))
-        .where("_before is not null or _after is not null").select("shingle", "doc_id"), "shared-shingles")
+        .where("_before is not null or _after is not null").select("shingle", "doc_id", "needed"), "shared-shingles")
     sketch = known.select("doc_id", F.struct(*known.columns).alias("sketch"))
     first, second = sketch.toDF("a_id", "a"), sketch.toDF("b_id", "b")
     leading = pairs_with_leaders(shared).join(first, "a_id").join(second, "b_id")
     links = similar_pairs(possible(leading), documents)
     groups = components(links)
 
-    # documents and the other groups that they share a shingle with
+    # documents and the other groups that they share enough shingles with
     label = F.coalesce("component", "doc_id").alias("component")
-    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select("shingle", "doc_id", label)
+    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        "shingle", "doc_id", "needed", label)
     main = (grouped.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
             .where("main <> last").select("shingle", "main"))
     mixed = materialize(grouped.join(main, "shingle"), "mixed-shingles")
     others = mixed.where("component <> main").select(
-        "shingle", F.col("doc_id").alias("b_id"), F.col("component").alias("own"))
+        "shingle", F.col("doc_id").alias("b_id"), "needed", F.col("component").alias("own"))
     touching = (others.join(mixed.select("shingle", "component").distinct(), "shingle")
-                .where("component < own").select("b_id", "component").distinct())
+                .where("component < own").groupBy("b_id", "component")
+                .agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+                .where("shared >= needed").select("b_id", "component"))
     members = first.join(groups, F.col("a_id") == F.col("node"), "left").select(
         "a", F.coalesce("component", "a_id").alias("component"))
     more = similar_pairs(possible(touching.join(second, "b_id").join(members, "component")), documents)
