@@ -1,21 +1,15 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import collections
-import datetime
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from tidemark.session import RECOMMENDED_CONF
 
-TABLES = ["page_views", "click_log", "word_lines", "topic_messages", "user_info",
-          "user_changes", "purchases"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -27,12 +21,9 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tidemark-ckpt-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     return session
 
 
@@ -44,36 +35,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(sql: str, tables_dir: str) -> list[tuple]:
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def norm(v):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, bytearray):
-        return bytes(v)
-    return v
-
-
-def multiset(rows) -> collections.Counter:
-    return collections.Counter(norm(tuple(r)) for r in rows)
-
-
-def assert_same_rows(df, sql: str, tables_dir: str) -> None:
-    got = multiset(df.collect())
-    want = multiset(duck(sql, tables_dir))
-    assert sum(got.values()) == sum(want.values())
-    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])

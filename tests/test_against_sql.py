@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.plans import ingest_jobs, text_jobs, user_jobs, window_jobs
+from tidemark.plans import ingest_jobs, text_jobs, user_jobs, visit_jobs, window_jobs
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 CASES = [
     (window_jobs.top_urls_sliding_job, window_jobs.TOP_URLS_SLIDING_SQL),
@@ -25,6 +25,8 @@ CASES = [
     (user_jobs.periodic_user_pv_job, user_jobs.PERIODIC_USER_PV_SQL),
     (user_jobs.user_follow_ups_job, user_jobs.USER_FOLLOW_UPS_SQL),
     (user_jobs.two_stream_join_job, user_jobs.TWO_STREAM_JOIN_SQL),
+    (visit_jobs.user_sessions_job, visit_jobs.USER_SESSIONS_SQL),
+    (visit_jobs.purchase_last_view_job, visit_jobs.PURCHASE_LAST_VIEW_SQL),
     (user_jobs.lateness_audit_job, user_jobs.LATENESS_AUDIT_SQL),
     (user_jobs.url_views_with_lateness_job, user_jobs.URL_VIEWS_WITH_LATENESS_SQL),
     (user_jobs.too_late_events_job, user_jobs.TOO_LATE_EVENTS_SQL),

@@ -11,7 +11,7 @@ import pytest
 
 from tidemark.plans import approx_jobs, ingest_jobs, partition_jobs, text_jobs, window_jobs
 
-from conftest import duck
+from comparing import duck
 
 
 def test_approx_uv_within_ten_percent_or_one(spark, sf001):

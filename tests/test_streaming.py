@@ -17,7 +17,7 @@ from tidemark.sources import cdc
 from tidemark.sources.tables import PAGE_VIEWS_SCHEMA, USER_CHANGES_SCHEMA, CLICK_LOG_SCHEMA
 from tidemark.streaming import ingest, late_data, per_user, runner, sources, tables, windowed
 
-from conftest import multiset
+from comparing import multiset
 
 
 def generated_clicks(n=400, seed=7):

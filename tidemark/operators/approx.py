@@ -21,6 +21,8 @@ UV_LG_ENTRIES = 12
 # Counters kept per window by the frequent-items sketch; the count error is below
 # (a few) / TRACKED of the window's rows.
 TRACKED = 16384
+# Hash slots per wanted rank from which a window with few outstanding URLs is filled.
+SLOTS_PER_RANK = 8
 
 
 def approx_uv_pv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
@@ -48,15 +50,25 @@ def approx_views_per_visitor(clicks: DataFrame, size_ms: int = 10_000, slide_ms:
 def approx_top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int = 5_000,
                     delay_ms: int = 0, order_cols="seq", tracked: int = TRACKED) -> DataFrame:
     """``start_ms, end_ms, url, pv_est, rnk``: most viewed URLs per window from a frequent-items
-    sketch per window (``approx_top_k``), ranked by estimate, then URL."""
+    sketch per window (``approx_top_k``), ranked by estimate, then URL.
+
+    The sketch names only URLs that stand out from its error.  Where these are fewer than ``n``, every
+    other URL was viewed less often than the error, so any of them may follow: the least URL of
+    some hash slots is taken, with an estimate of one view.
+    """
     counted = counted_window_rows(watermarked(clicks, order_cols).where(F.col("url").isNotNull()),
                                   size_ms, slide_ms, delay_ms)
     # A few spare candidates so that the URL tie-break is applied to every tied estimate.
     k = n + 8
+    slot = F.pmod(F.xxhash64("url"), F.lit(2 * n * SLOTS_PER_RANK))
     sketched = counted.groupBy("start_ms", "end_ms").agg(
-        F.expr(f"approx_top_k(url, {k}, {tracked})").alias("_top"))
-    items = sketched.select("start_ms", "end_ms", F.inline("_top"))
-    items = items.select("start_ms", "end_ms", F.col("item").alias("url"),
-                         F.col("count").cast("double").alias("pv_est"))
+        F.expr(f"approx_top_k(url, {k}, {tracked})").alias("_top"),
+        F.array(*[F.min(F.when(slot == i, F.col("url"))) for i in range(2 * n * SLOTS_PER_RANK)]).alias("_any"))
+    named = F.transform("_top", lambda t: F.struct(t["item"].alias("url"),
+                                                   t["count"].cast("double").alias("pv_est")))
+    spare = F.array_except(F.array_compact("_any"), F.transform("_top", lambda t: t["item"]))
+    filling = F.transform(spare, lambda url: F.struct(url.alias("url"), F.lit(1.0).alias("pv_est")))
+    items = sketched.select("start_ms", "end_ms", F.inline(
+        F.when(F.size("_top") < n, F.concat(named, filling)).otherwise(named)))
     ranked = top_n(items, ["start_ms", "end_ms"], [F.col("pv_est").desc(), F.col("url").asc()], n)
     return ranked.select("start_ms", "end_ms", "url", "pv_est", "rnk")

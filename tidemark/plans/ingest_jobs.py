@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import parse_click_lines, parsed_only
 from tidemark.operators.ranking import top_urls_per_window
 from tidemark.operators.windows import WATERMARK_BASE, url_window_counts
+from tidemark.plans.late_data import write_table
 from tidemark.sources import cdc, kafka
 from tidemark.sources.tables import topic_messages, user_changes, user_info
-from tidemark.session import path_exists, run_dir
+from tidemark.session import output_dir, path_exists
 
 CLICK_TOPIC = "click-events"
 GREETINGS_TOPIC = "greetings"
@@ -108,9 +109,9 @@ def land_records(records: DataFrame, table_path: str) -> DataFrame:
 
 
 def kafka_records_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every record of every topic landed exactly once."""
-    return land_records(topic_messages(spark, tables_dir),
-                        f"{run_dir(spark, 'kafka_records_dedup')}/records")
+    """Every record of every topic landed exactly once; a rerun replaces the table."""
+    return write_table(kafka.unique_records(topic_messages(spark, tables_dir)),
+                       f"{output_dir(spark, 'kafka_records_dedup', tables_dir)}/records")
 
 
 def kafka_click_top_urls_job(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:

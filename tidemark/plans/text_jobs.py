@@ -13,7 +13,7 @@ from tidemark.functions.tokens import tokenize_lines
 from tidemark.operators import wordcount
 from tidemark.plans import late_data
 from tidemark.plans.window_jobs import _MS_TEXT, _sliding_sql
-from tidemark.session import run_dir
+from tidemark.session import output_dir
 from tidemark.sources.tables import click_log, word_lines
 
 _PARSE_CTE = r"""
@@ -122,13 +122,13 @@ def parse_click_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The late-data job over the click log; side outputs go under the shared folder."""
-    out_dir = run_dir(spark, "late_data_job")
+    out_dir = output_dir(spark, "late_data_job", tables_dir)
     return late_data.run_late_data_job(click_log(spark, tables_dir), out_dir)
 
 
 def click_log_top_urls_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A readable top-URL line per sliding window, from raw click log lines."""
-    out_dir = run_dir(spark, "click_log_top_urls_report")
+    out_dir = output_dir(spark, "click_log_top_urls_report", tables_dir)
     return late_data.run_top_urls_report(click_log(spark, tables_dir), out_dir)
 
 

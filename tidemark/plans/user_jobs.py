@@ -11,7 +11,7 @@ from tidemark.operators import lateness, running, timers
 from tidemark.operators.joins import views_with_purchases
 from tidemark.plans.late_data import persisted, write_labelled
 from tidemark.plans.window_jobs import SEEN_MAX_CTE
-from tidemark.session import run_dir
+from tidemark.session import output_dir
 from tidemark.sources.tables import page_views, purchases
 
 USER_PV_RUNNING_SQL = """
@@ -153,6 +153,6 @@ def labelled_outputs_write_job(spark: SparkSession, tables_dir: str, batch_id: i
     counts = write_labelled({"input": views,
                              "result": lateness.url_views_with_lateness(statused, 10_000),
                              "late": lateness.too_late_rows(statused)},
-                            run_dir(spark, "labelled_outputs_write"), batch_id)
+                            output_dir(spark, "labelled_outputs_write", tables_dir), batch_id)
     statused.unpersist()
     return counts

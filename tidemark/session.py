@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -60,6 +61,13 @@ def run_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job_name}/{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, job_name: str, tables_dir: str) -> str:
+    """The folder of a job's outputs for one set of tables, the same in every run, so that a rerun
+    replaces what the run before it wrote."""
+    tables = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tidemark/{job_name}/{tables}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything exists at ``path`` (any file system Spark can read)."""
     try:
