@@ -37,7 +37,7 @@ SHINGLE = 5
 SIMILAR = 80
 # Shingles in more than this share of all documents are costly.  With s shingles per document on
 # average there are at most s / COSTLY_SHARE of them, whatever the number of documents.
-COSTLY_SHARE = 1 / 1000
+COSTLY_SHARE = 1 / 4000
 # Prefix shingles that a partner must share, besides costly ones.
 MATCHES = 3
 # Documents that every other one under the same shingle is compared with first.
@@ -180,18 +180,20 @@ def similar_pairs(near: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def pairs_with_leaders(shared: DataFrame) -> DataFrame:
-    """``a_id, b_id``: each document with the leaders of enough of its shingles.
+    """``a_id, b_id``: each document with the ``LEADERS`` leaders it shares most shingles with.
 
-    Leaders are the first documents in several fixed orders, so a document that is unlike one
-    leader of a large group has others to link with.
+    Leaders of a shingle are its first documents in several fixed orders, so a document that is
+    unlike one leader of a large group has others to link with.
     """
     leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*[
         F.min(F.struct(F.xxhash64(F.lit(order), "doc_id"), "doc_id"))["doc_id"] for order in range(LEADERS)
     ])).alias("leaders"))
+    by_shared = Window.partitionBy("a_id").orderBy(F.desc("shared"), "b_id")
     return (shared.join(leaders, "shingle").select("doc_id", "needed", F.explode("leaders").alias("leader"))
             .where("doc_id <> leader").groupBy(F.col("doc_id").alias("a_id"), F.col("leader").alias("b_id"))
-            .agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
-            .where("shared >= needed").select("a_id", "b_id"))
+            .agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
+            .withColumn("_place", F.row_number().over(by_shared)).where(F.col("_place") <= LEADERS)
+            .select("a_id", "b_id"))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -211,15 +213,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     # documents and the other groups that they share enough shingles with
     label = F.coalesce("component", "doc_id").alias("component")
-    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "shingle", "doc_id", "needed", label)
+    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").join(
+        known.select("doc_id", "size"), "doc_id").select("shingle", "doc_id", "needed", "size", label)
     main = (grouped.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
             .where("main <> last").select("shingle", "main"))
     mixed = materialize(grouped.join(main, "shingle"), "mixed-shingles")
     others = mixed.where("component <> main").select(
-        "shingle", F.col("doc_id").alias("b_id"), "needed", F.col("component").alias("own"))
-    touching = (others.join(mixed.select("shingle", "component").distinct(), "shingle")
-                .where("component < own").groupBy("b_id", "component")
+        "shingle", F.col("doc_id").alias("b_id"), "needed", F.col("component").alias("own"),
+        F.col("size").alias("own_size"))
+    ranges = mixed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    touching = (others.join(ranges, "shingle")
+                .where((F.col("component") < F.col("own")) & (100 * F.col("most") >= SIMILAR * F.col("own_size"))
+                       & (100 * F.col("own_size") >= SIMILAR * F.col("least"))).groupBy("b_id", "component")
                 .agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
                 .where("shared >= needed").select("b_id", "component"))
     members = first.join(groups, F.col("a_id") == F.col("node"), "left").select(
