@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import batch_words
+from tidemark.llm.words import batch_words, parts
 from tidemark.sources.tables import read_table
 
 # Share of an item's words that may be inserted, deleted or replaced.
@@ -170,7 +170,7 @@ def item_matches(items: Items) -> Callable[[Column], Column]:
     def find(texts: pd.Series) -> pd.Series:
         names = ("item_id", "start", "end", "edits")
         return pd.Series([[dict(zip(names, match, strict=True)) for match in matches]
-                          for matches in find_items(texts, items)], dtype=object)
+                          for part in parts(texts) for matches in find_items(texts.iloc[part], items)], dtype=object)
     return F.pandas_udf(find, MATCH)
 
 

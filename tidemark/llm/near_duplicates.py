@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
 from tidemark.llm.tables import materialize
-from tidemark.llm.words import batch_words, mix, window_digests
+from tidemark.llm.words import batch_words, mix, parts, window_digests
 from tidemark.sources.tables import read_table
 
 SHINGLE = 5
@@ -57,6 +57,11 @@ def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
     return [s.view(np.int64) for s in sets]
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Batches of documents cut into smaller ones."""
+    return (batch.iloc[part] for batch in batches for part in parts(batch["text"]))
+
+
 def costly_shingles(documents: DataFrame) -> np.ndarray:
     """Shingles found in more than ``COSTLY_SHARE`` of the documents, sorted.
 
@@ -64,7 +69,8 @@ def costly_shingles(documents: DataFrame) -> np.ndarray:
     """
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = shingle_sets(batch["text"])
+            texts = batch["text"]
+            sets = [np.concatenate(shingle_sets(texts.iloc[part])) for part in parts(texts)]
             values, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts > max(1, len(batch) * COSTLY_SHARE / 2)
             yield pd.DataFrame({"shingle": values[often], "found": counts[often]})
@@ -92,7 +98,7 @@ def prefix(shingles: np.ndarray, costly: np.ndarray) -> np.ndarray:
 def prefix_index(documents: DataFrame, costly: np.ndarray) -> DataFrame:
     """``shingle, doc_id, needed``: each document under its prefix, and how many of it a partner shares."""
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = shingle_sets(batch["text"])
             prefixes = [prefix(s, costly) if len(s) else s for s in sets]
             lengths = [len(p) for p in prefixes]
@@ -116,9 +122,9 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
 def sketches(documents: DataFrame) -> DataFrame:
     """``doc_id, size, digest, bits``: what rules most pairs out or in without their sets."""
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = shingle_sets(batch["text"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "size": [len(s) for s in sets],
                                 "digest": [int(np.bitwise_xor.reduce(mix(s.view(np.uint64))).view(np.int64))
                                            for s in sets],
                                 "bits": [parity_bits(s) for s in sets]})
@@ -129,8 +135,8 @@ def sketches(documents: DataFrame) -> DataFrame:
 def full_sets(documents: DataFrame) -> DataFrame:
     """``doc_id, shingles``: the whole set of each document."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": shingle_sets(batch["text"])})
+        for batch in in_parts(batches):
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shingles": shingle_sets(batch["text"])})
     return documents.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles array<long>")
 
 
@@ -243,7 +249,8 @@ def near_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document with the size of its shingle set and its group's smallest id."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     groups = similar_groups(documents)
-    size = F.pandas_udf(lambda texts: pd.Series([len(s) for s in shingle_sets(texts)]), "long")
+    size = F.pandas_udf(lambda texts: pd.Series(
+        [len(s) for part in parts(texts) for s in shingle_sets(texts.iloc[part])], dtype="int64"), "long")
     return (documents.select("doc_id", size("text").alias("n_shingles"))
             .join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -85,3 +85,15 @@ def window_digests(words: np.ndarray, size: int) -> np.ndarray:
             part = part[:-width] * np.uint64(pow(BASE, width, 2 ** 64)) + part[width:]
             width *= 2
     return mix(digest)
+
+
+def parts(texts: Sequence[str | None], most: int = 2_000_000) -> Iterator[slice]:
+    """Cut a batch of texts into slices of about ``most`` characters, to bound a task's memory."""
+    first = held = 0
+    for place, text in enumerate(texts):
+        held += len(text or "")
+        if held >= most:
+            yield slice(first, place + 1)
+            first, held = place + 1, 0
+    if first < len(texts):
+        yield slice(first, len(texts))
