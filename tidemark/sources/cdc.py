@@ -37,12 +37,21 @@ def listed(databases: Sequence[str], tables: Sequence[str]) -> Column:
     return F.col("db").isin(list(databases)) & qualified.isin(list(tables))
 
 
+def snapshot_table(tables: Sequence[str]) -> tuple[str, str]:
+    """Database and name of the one listed table; a list of several is refused, since a single
+    snapshot would leave the others without their first rows."""
+    if len(tables) != 1:
+        raise ValueError(f"a snapshot belongs to one table, but {len(tables)} are listed; "
+                         "read each as a feed of its own")
+    db, tbl = tables[0].split(".", 1)
+    return db, tbl
+
+
 def change_feed(snapshot: DataFrame, changes: DataFrame, databases: Sequence[str],
                 tables: Sequence[str]) -> DataFrame:
     """The snapshot of the (single) listed table as events, then every logged change of the
     listed databases and tables, unchanged, repeated deliveries included."""
-    db, tbl = tables[0].split(".", 1)
-    snap = snapshot_events(snapshot, db, tbl)
+    snap = snapshot_events(snapshot, *snapshot_table(tables))
     return snap.unionByName(changes.where(listed(databases, tables)).select(*EVENT_COLUMNS))
 
 

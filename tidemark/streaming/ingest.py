@@ -103,8 +103,8 @@ def start_change_feed(spark: SparkSession, snapshot: DataFrame, changes: DataFra
     again), then every listed change as it arrives, through the exactly-once file sink."""
     snapshot_dir = f"{out_dir}/snapshot"
     if not path_exists(spark, f"{snapshot_dir}/_SUCCESS"):
-        db, tbl = tables_listed[0].split(".", 1)
-        cdc.snapshot_events(snapshot, db, tbl).write.mode("overwrite").parquet(snapshot_dir)
+        first = cdc.snapshot_events(snapshot, *cdc.snapshot_table(tables_listed))
+        first.write.mode("overwrite").parquet(snapshot_dir)
     listed = changes.where(cdc.listed(databases, tables_listed)).select(*cdc.EVENT_COLUMNS)
     return runner.start_files(listed, f"{out_dir}/changes", checkpoint, available_now)
 
@@ -126,8 +126,7 @@ def start_upsert(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
     events.  :func:`upserted_table` reads base and changes together.
     """
     if not path_exists(spark, f"{state_dir}/snapshot/_SUCCESS"):
-        db, tbl = tables_listed[0].split(".", 1)
-        first = cdc.latest_per_key(cdc.snapshot_events(snapshot, db, tbl))
+        first = cdc.latest_per_key(cdc.snapshot_events(snapshot, *cdc.snapshot_table(tables_listed)))
         first.write.mode("overwrite").parquet(f"{state_dir}/snapshot")
     latest = cdc.latest_per_key(changes.where(cdc.listed(databases, tables_listed)))
 
