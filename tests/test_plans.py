@@ -39,7 +39,16 @@ def test_only_bucket_summaries_meet_in_a_single_partition(spark, sf001):
         lines = plan_text(job(spark, sf001)).splitlines()
         singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
         for i in singles:
-            assert "Aggregate(key" in lines[i + 1] and "_order_bucket" in lines[i + 1]
+            assert "Aggregate(key" in lines[i + 1]
+            assert "_order_bucket" in lines[i + 1] or "_span" in lines[i + 1]
+
+
+@pytest.mark.parametrize("job", [window_jobs.top_urls_sliding_job, window_jobs.uv_pv_tumbling_job,
+                                 window_jobs.user_mean_event_time_job, window_jobs.url_histogram_job])
+def test_window_jobs_do_not_sort_views_by_arrival(spark, sf001, job):
+    text = plan_text(job(spark, sf001))
+    assert "ShuffledHashJoin" in text and "_order_bucket" not in text
+    assert not [line for line in text.splitlines() if " Sort [" in line and "seq#" in line]
 
 
 def test_scans_read_only_needed_columns(spark, sf001):

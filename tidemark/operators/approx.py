@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import counted_window_rows
-from tidemark.operators.window_metrics import watermarked
 
 # log2 of the nominal entries of the theta sketches that estimate visitors: exact up to
 # 4096 distinct users per window, about 1.6% relative standard error beyond, at most
@@ -32,7 +31,7 @@ def approx_uv_pv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None
     A theta sketch keeps exact hashes until it is full, so small windows are counted exactly
     (HyperLogLog registers can collide even for a handful of users).
     """
-    counted = counted_window_rows(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    counted = counted_window_rows(clicks, size_ms, slide_ms, delay_ms, order_cols)
     return (counted.groupBy("start_ms", "end_ms")
                    .agg(F.theta_sketch_estimate(F.theta_sketch_agg("user_name", lg_entries))
                          .cast("double").alias("uv_est"),
@@ -56,8 +55,7 @@ def approx_top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_
     other URL was viewed less often than the error, so any of them may follow: the least URL of
     some hash slots is taken, with an estimate of one view.
     """
-    counted = counted_window_rows(watermarked(clicks, order_cols).where(F.col("url").isNotNull()),
-                                  size_ms, slide_ms, delay_ms)
+    counted = counted_window_rows(clicks, size_ms, slide_ms, delay_ms, order_cols).where(F.col("url").isNotNull())
     # A few spare candidates so that the URL tie-break is applied to every tied estimate.
     k = n + 8
     slot = F.pmod(F.xxhash64("url"), F.lit(2 * n * SLOTS_PER_RANK))

@@ -13,7 +13,7 @@ per-bucket summary has a proven size bound and may be broadcast.
 
 Two bucketings exist:
 
-* a single integral order column (``seq``) is cut at approximate quantiles, so buckets hold
+* a single integral order column (``seq``) is cut at quantiles of a sample, so buckets hold
   about equal numbers of rows whatever the gaps in the column; a row's bucket is a binary
   search over the bounds, so no extra shuffle is needed;
 * any other order key (for example ``file_name, line_no``) is bucketed by its first column:
@@ -36,8 +36,8 @@ BUCKET = "_order_bucket"
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 1 << 20
-# Quantiles of a numeric order column computed together with its row count.
-QUANTILE_GRID = 256
+# Values of a numeric order column that are sampled for each bucket to find the bounds.
+SAMPLED_PER_BUCKET = 64
 # Largest value -> bucket map (distinct values of a composite key's first column) that is
 # broadcast rather than joined by a shuffle.
 BROADCAST_MAP_LIMIT = 1_000_000
@@ -75,28 +75,23 @@ def with_order_buckets(df: DataFrame, order_cols: str | Sequence[str],
 def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
                           min_buckets: int) -> DataFrame:
     """Buckets for a single integral order column, holding about equal numbers of rows
-    whatever the gaps in the column: bounds are approximate quantiles (one pass over the
-    column; at most ``MAX_BUCKETS`` numbers reach the driver), and each row's bucket is found
-    by binary search over them (Spark ML's ``Bucketizer``, evaluated in the JVM).  The
-    bucket is a function of the value, so equal values share a bucket and reruns agree.
+    whatever the gaps in the column.
+
+    Bounds are quantiles of a sample of the column, ``SAMPLED_PER_BUCKET`` values for each
+    bucket, so what meets in one task follows the number of buckets and not the rows.  Each
+    row's bucket is found by binary search over the bounds (Spark ML's ``Bucketizer``,
+    evaluated in the JVM).  The sample is taken by hash and the bucket is a function of the
+    value, so equal values share a bucket and reruns agree.
     """
     value = F.col(col).cast("double")
-    # One pass: the row count and a fine grid of quantiles; bounds for up to QUANTILE_GRID
-    # buckets are taken from the grid, more buckets need a second pass.
-    grid = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    # Bounds need only be roughly even: a rank error of 1/(4 x points) keeps every bucket
-    # within half of its target size.
-    first = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(value, grid, 4 * QUANTILE_GRID).alias("q")).first()
-    n = first["n"]
+    n = df.select(col).count()
     buckets = bucket_count(n, rows_per_bucket, min_buckets)
     if n == 0 or buckets == 1:
         return df.withColumn(BUCKET, F.lit(0).cast("long"))
-    if buckets <= QUANTILE_GRID:
-        bounds = [first["q"][round(i * QUANTILE_GRID / buckets) - 1] for i in range(1, buckets)]
-    else:
-        probes = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(value, probes, 4 * buckets).alias("q")).first()["q"]
+    one_in = max(1, n // (SAMPLED_PER_BUCKET * buckets))
+    sample = df.where(F.pmod(F.xxhash64(col), F.lit(one_in)) == 0)
+    probes = [i / buckets for i in range(1, buckets)]
+    bounds = sample.agg(F.percentile_approx(value, probes, 4 * buckets).alias("q")).first()["q"] or []
     splits = [float("-inf"), *sorted(set(float(b) for b in bounds)), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_bucket_value_in", outputCol=BUCKET,
                             handleInvalid="keep")

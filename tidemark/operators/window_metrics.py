@@ -1,7 +1,7 @@
 """Window metrics over a click stream: URL views, unique visitors, top URLs, mean event time.
 
 Input is a click table ``user_name, url, ts_ms`` plus an arrival-order key (``seq`` by
-default).  Each metric first attaches to every row the watermark it met (see
+default).  Each metric leaves out the rows that arrived after their window had closed (see
 :mod:`tidemark.operators.windows`), so the results are the ones a streaming job that advances
 its watermark after every row would emit, computed in one parallel batch job.
 """
@@ -14,23 +14,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.ratio import float_ratio_text
 from tidemark.functions.timefmt import date_text, event_time_text
 from tidemark.operators.ranking import sorted_url_list, top_urls_per_window
-from tidemark.operators.windows import (WATERMARK_BASE, counted_window_rows, site_uv_pv,
-                                        url_window_counts, with_seen_max)
-
-
-def watermarked(clicks: DataFrame, order_cols="seq") -> DataFrame:
-    """The click columns and order key with the watermark each row met (``seen_max_ms``)."""
-    if WATERMARK_BASE in clicks.columns:
-        return clicks
-    return with_seen_max(clicks.select("user_name", "url", "ts_ms",
-                                       *([order_cols] if isinstance(order_cols, str) else order_cols)),
-                         order_cols)
+from tidemark.operators.windows import counted_window_rows, site_uv_pv, url_window_counts
 
 
 def url_views(clicks: DataFrame, size_ms: int = 1000, slide_ms: int | None = None,
               delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``url, pv, start_ms, end_ms``: views per URL and window (tumbling unless ``slide_ms``)."""
-    return url_window_counts(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    return url_window_counts(clicks, size_ms, slide_ms, delay_ms, order_cols)
 
 
 def top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int = 5_000,
@@ -43,14 +33,14 @@ def top_urls(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int
 def uv_pv(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int | None = None,
           delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``start_ms, end_ms, uv, pv``: exact distinct users and views per window, all URLs."""
-    result = site_uv_pv(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    result = site_uv_pv(clicks, size_ms, slide_ms, delay_ms, order_cols)
     return result.select("start_ms", "end_ms", "uv", "pv")
 
 
 def views_per_visitor(clicks: DataFrame, size_ms: int = 10_000, slide_ms: int = 2_000,
                       delay_ms: int = 0, order_cols="seq") -> DataFrame:
     """``start_ms, end_ms, pv, uv, ratio``: views per unique visitor, ratio as float text."""
-    result = site_uv_pv(watermarked(clicks, order_cols), size_ms, slide_ms, delay_ms)
+    result = site_uv_pv(clicks, size_ms, slide_ms, delay_ms, order_cols)
     return result.select("start_ms", "end_ms", "pv", "uv",
                          float_ratio_text("pv", "uv").alias("ratio"))
 
@@ -62,7 +52,7 @@ def mean_event_time(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_
     ``mean_ms`` is the floor of the mean, exact: the sum is a 38-digit decimal, so no group
     size can overflow it, and floor division is done on integers.
     """
-    counted = counted_window_rows(watermarked(clicks, order_cols), size_ms, None, delay_ms)
+    counted = counted_window_rows(clicks, size_ms, None, delay_ms, order_cols)
     sums = counted.groupBy("user_name", "start_ms", "end_ms").agg(
         F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("_sum"),
         F.count(F.lit(1)).alias("_n"))

@@ -13,13 +13,16 @@ arrived first (no ``M``) are never late.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import prefix_max
 
 WATERMARK_BASE = "seen_max_ms"
+# Slots of event time that are handled by one task when looking for the arrivals that close windows.
+SLOTS_PER_SPAN = 4096
 
 
 def with_seen_max(df: DataFrame, order_cols="seq", ts_col: str = "ts_ms",
@@ -64,36 +67,70 @@ def not_late(seen_max: str, delay_ms: int = 0, end_col: str = "end_ms") -> Colum
     return m.isNull() | (m < F.col(end_col) + F.lit(delay_ms))
 
 
+def slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step_ms: int,
+                 place: Column) -> DataFrame:
+    """``_slot, _windows``: the windows of each slot of event time, and where each one closes.
+
+    A window closes at the first arrival (``closed_at``, null while there is none) whose event
+    time reaches its end plus the delay.  ``step_ms`` divides sizes and delay, so the earliest
+    arrival of each slot of that length tells.  Minima over all later slots are taken span by
+    span, with one carried value per span.
+    """
+    slots = (df.where(F.col("ts_ms").isNotNull())
+             .groupBy(floor_to(F.col("ts_ms"), step_ms).alias("_slot")).agg(F.min(place).alias("_first")))
+    windows = assign_windows(slots.select("_slot"), size_ms, slide_ms, "_slot")
+    marks = (slots.select(F.col("_slot").alias("_at"), "_first")
+             .unionByName(windows.withColumn("_at", F.col("end_ms") + delay_ms), allowMissingColumns=True)
+             .withColumn("_span", floor_to(F.col("_at"), step_ms * SLOTS_PER_SPAN)))
+    later_spans = Window.orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
+    later = (marks.groupBy("_span").agg(F.min("_first").alias("_first"))
+             .select("_span", F.min("_first").over(later_spans).alias("_later")))
+    from_here_on = Window.partitionBy("_span").orderBy(F.desc("_at"))
+    return (marks.withColumn("_here", F.min("_first").over(from_here_on)).where("end_ms is not null")
+            .join(later, "_span").groupBy("_slot").agg(F.collect_list(F.struct(
+                "start_ms", "end_ms", F.least("_here", "_later").alias("closed_at"))).alias("_windows")))
+
+
 def counted_window_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None,
-                        delay_ms: int = 0, seen_max: str = WATERMARK_BASE,
-                        ts_col: str = "ts_ms") -> DataFrame:
-    """Rows expanded to their windows, keeping only (row, window) pairs that are not late."""
-    return assign_windows(df, size_ms, slide_ms, ts_col).where(not_late(seen_max, delay_ms))
+                        delay_ms: int = 0, order_cols: str | Sequence[str] = "seq") -> DataFrame:
+    """Rows expanded to their windows, keeping only (row, window) pairs that are not late.
+
+    Rows that carry the watermark they met are judged by it.  Otherwise a row is late for a
+    window when it arrived after the row that closed it; this takes one shuffle of the rows by
+    slot of event time and no sort.  Rows without an event time are in no window.
+    """
+    if WATERMARK_BASE in df.columns:
+        return assign_windows(df, size_ms, slide_ms).where(not_late(WATERMARK_BASE, delay_ms))
+    place = F.col(order_cols) if isinstance(order_cols, str) else F.struct(*order_cols)
+    slide = slide_ms or size_ms
+    step = math.gcd(size_ms, slide, delay_ms)
+    windows = slot_windows(df, size_ms, slide, delay_ms, step, place)
+    return (df.withColumn("_slot", floor_to(F.col("ts_ms"), step)).join(windows.hint("shuffle_hash"), "_slot")
+            .select(*df.columns, F.inline("_windows"))
+            .where(F.col("closed_at").isNull() | (F.col("closed_at") >= place)).drop("closed_at"))
 
 
 def url_window_counts(rows: DataFrame, size_ms: int, slide_ms: int | None = None,
-                      delay_ms: int = 0, seen_max: str = WATERMARK_BASE,
-                      url_col: str = "url") -> DataFrame:
-    """``url, pv, start_ms, end_ms`` per (url, window) with counted rows; null urls are skipped
-    (they must still be present upstream so that they raise the watermark)."""
-    counted = counted_window_rows(rows.where(F.col(url_col).isNotNull()), size_ms, slide_ms,
-                                  delay_ms, seen_max)
-    return (counted.groupBy(url_col, "start_ms", "end_ms")
+                      delay_ms: int = 0, order_cols: str | Sequence[str] = "seq") -> DataFrame:
+    """``url, pv, start_ms, end_ms`` per (url, window) with counted rows; null urls are skipped,
+    but still raise the watermark."""
+    counted = counted_window_rows(rows, size_ms, slide_ms, delay_ms, order_cols)
+    return (counted.where(F.col("url").isNotNull()).groupBy("url", "start_ms", "end_ms")
                    .agg(F.count(F.lit(1)).alias("pv"))
-                   .select(F.col(url_col).alias("url"), "pv", "start_ms", "end_ms"))
+                   .select("url", "pv", "start_ms", "end_ms"))
 
 
 def site_uv_pv(rows: DataFrame, size_ms: int, slide_ms: int | None = None, delay_ms: int = 0,
-               seen_max: str = WATERMARK_BASE, user_col: str = "user_name") -> DataFrame:
+               order_cols: str | Sequence[str] = "seq") -> DataFrame:
     """``start_ms, end_ms, uv, pv`` per window: exact distinct users and counted rows.
 
     ``count(DISTINCT)`` is planned as two aggregations (first by window and user, then by
     window), both with map-side partial aggregation, so one busy window does not gather its
     raw rows in one task.
     """
-    counted = counted_window_rows(rows, size_ms, slide_ms, delay_ms, seen_max)
+    counted = counted_window_rows(rows, size_ms, slide_ms, delay_ms, order_cols)
     return (counted.groupBy("start_ms", "end_ms")
-                   .agg(F.count_distinct(user_col).alias("uv"), F.count(F.lit(1)).alias("pv")))
+                   .agg(F.count_distinct("user_name").alias("uv"), F.count(F.lit(1)).alias("pv")))
 
 
 def with_event_time(df: DataFrame, ms_col: str = "ts_ms", out: str = "ts") -> DataFrame:
