@@ -199,6 +199,20 @@ def test_native_watermark_counts_match_when_every_batch_is_in_order(spark):
     assert {k for k in want if k[3] <= settled} <= set(got)
 
 
+def test_closing_view_lets_native_counts_emit_every_window(spark):
+    # Made-up views in event-time order, the last ones at the very end of a window.
+    rows = [(i, "u", f"./p{i % 3}", 999 + 500 * i) for i in range(61)]
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    box.add_chunks(rows, 3)
+    views = spark.createDataFrame(rows, PAGE_VIEWS_SCHEMA)
+    box.add([tuple(r) for r in windowed.closing_view(views, 1000, 2000).collect()])
+    counts = windowed.native_url_counts(box.stream(), "1 second", delay="2 seconds")
+    run(runner.start_files(counts, box.path("out"), box.path("ckpt"), True))
+    got = spark.read.parquet(box.path("out")).select("url", "pv", "start_ms", "end_ms").collect()
+    assert multiset(got) == multiset(wm.url_views(views, 1000).collect())
+    assert windowed.closing_view(views.limit(0), 1000, 2000).count() == 0
+
+
 def test_counted_relay_reports_its_records(spark, sf001):
     from tidemark.sources import kafka
     from tidemark.sources.tables import topic_messages

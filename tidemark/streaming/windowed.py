@@ -231,3 +231,13 @@ def native_url_counts(stream: DataFrame, size: str = "1 second", slide: str | No
     counts = timed.groupBy(window.alias("w"), "url").agg(F.count(F.lit(1)).alias("pv"))
     return counts.select("url", "pv", F.unix_millis(F.col("w.start")).alias("start_ms"),
                          F.unix_millis(F.col("w.end")).alias("end_ms"))
+
+
+def closing_view(views: DataFrame, size_ms: int, delay_ms: int) -> DataFrame:
+    """One view to send after all of ``views`` when no more will come, so late that Spark's
+    watermark passes every window holding one of them.  Its own windows stay open and are never
+    emitted.  Without any view there is nothing to close and no row."""
+    last = F.max("ts_ms")
+    return (views.agg((F.max("seq") + 1).alias("seq"), F.lit("").alias("user_name"), F.lit("").alias("url"),
+                      (last + size_ms + delay_ms).alias("ts_ms"))
+            .where(F.col("ts_ms").isNotNull()))
