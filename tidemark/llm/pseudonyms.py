@@ -13,6 +13,7 @@ treated alike; other columns are kept.
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import re
 from collections.abc import Callable
@@ -31,11 +32,15 @@ RESULT = "text string, n_card long, n_phone long, n_address long, n_mail long, n
 MAILS = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]{1,64})(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])")
 # Numbers lie in stretches of digits and separators, which are quick to find.
 STRETCHES = re.compile(r"[0-9+.-][0-9+ ().-]{7,}")
+# Cards in their usual groups come first, so that a number beside one is not taken for a part of it.
 NUMBERS = re.compile(
-    r"(?P<phone>(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d))"
+    r"(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
+    r"|(?P<phone>(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d))"
     r"|(?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))"
-    r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
-    r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))", re.ASCII)
+    r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))", re.ASCII)
+# Other runs of digits that may be cards.  Parts of a run are tried if they have few groups, as cards do.
+RUNS = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
+CARD_GROUPS = 5
 
 
 def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -128,22 +133,49 @@ def _mail(value: str, key: bytes, back: bool) -> str:
 FORMATS = {"card": _card, "phone": _phone, "address": _address, "mail": _mail, "date": _date}
 
 
+def _other_cards(text: str, card: Callable[[str], str | None]) -> str:
+    """``text`` with cards in unusual groups replaced: whole runs of digits first, then parts of them."""
+    out, done, place, tried = [], 0, 0, 0
+    while match := RUNS.search(text, place):
+        start, place = match.start(), match.start() + 1
+        groups = re.split(r"([ -])", match[0])
+        for count in range(len(groups), 0, -2):
+            value = "".join(groups[:count])
+            whole = count == len(groups) and start >= tried
+            if RUNS.fullmatch(value) and (whole or count < 2 * CARD_GROUPS) and (new := card(value)) is not None:
+                out += [text[done:start], new]
+                done = place = start + len(value)
+                break
+        tried = max(tried, match.end())
+    return "".join([*out, text[done:]])
+
+
 def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
     """``text`` with all valid values permuted, and how many of each kind."""
     counts = dict.fromkeys(FORMATS, 0)
 
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
-        pseudonym = FORMATS[kind](match[0], key, back)
-        counts[kind] += pseudonym is not None
-        return match[0] if pseudonym is None else pseudonym
+    def pseudonym(kind: str, value: str) -> str | None:
+        new = FORMATS[kind](value, key, back)
+        counts[kind] += new is not None
+        return new
 
     def mails(part: str) -> str:
-        return MAILS.sub(replace, part) if "@" in part else part
-
-    def numbers(part: str) -> str:
-        return STRETCHES.sub(lambda stretch: NUMBERS.sub(replace, stretch[0]), part)
-    return (mails(numbers(text)) if back else numbers(mails(text))), counts
+        return MAILS.sub(lambda match: pseudonym("mail", match[0]), part) if "@" in part else part
+
+    def numbers(stretch: re.Match) -> str:
+        part, out, done, place = stretch[0], [], 0, 0
+        while match := NUMBERS.search(part, place):
+            new = pseudonym(match.lastgroup, match[0])
+            if new is None:  # another value may start inside
+                place = match.start() + 1
+                continue
+            out += [_other_cards(part[done:match.start()], functools.partial(pseudonym, "card")), new]
+            done = place = match.end()
+        return "".join([*out, _other_cards(part[done:], functools.partial(pseudonym, "card"))])
+
+    if back:
+        return mails(STRETCHES.sub(numbers, text)), counts
+    return STRETCHES.sub(numbers, mails(text)), counts
 
 
 def pseudonymize(key: str, back: bool = False) -> Callable[[Column], Column]:
