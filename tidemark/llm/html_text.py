@@ -23,12 +23,15 @@ from pyspark.sql.types import StringType
 from tidemark.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-INVISIBLE = frozenset("head script style template noscript title datalist object iframe svg math "
-                      "audio video canvas select textarea".split())
+# Also what describes a drawing or a formula to programs.
+INVISIBLE = frozenset("head script style template noscript title datalist object iframe audio video canvas "
+                      "desc defs metadata annotation annotation-xml".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 LINES = frozenset("html body div article section nav aside header footer main address form fieldset li dt dd "
                   "tr caption thead tbody tfoot figcaption details summary center legend".split())
 BLOCKS = PARAGRAPHS | LINES
+# Choices, fields and labels in drawings stand apart, but do not end a paragraph.
+APART = frozenset("select option optgroup textarea svg text".split())
 # What an opening tag closes when still open, and the elements that stop the search for it.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -40,6 +43,7 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "li", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "tr", "html", "body",
                                                                            "thead", "tbody", "tfoot", "caption"}}
@@ -67,6 +71,8 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         closes, borders = IMPLIED_ENDS.get(tag, ((), ()))
         self._close(closes, borders)
+        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         given = dict(attrs)
         hidden = tag in INVISIBLE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
         start = given.get("start") or ""
@@ -171,7 +177,7 @@ def _render(element: Element, layout: Layout, marker: str = "") -> None:
     if tag == "br":
         layout.gap, layout.space = min(layout.gap + 1, 2), False
         return
-    around = 2 if tag in PARAGRAPHS else 1 if tag in LINES else 0
+    around = 2 if tag in PARAGRAPHS else 1 if tag in LINES or tag in APART else 0
     if tag in ("ul", "ol") and layout.indent:
         around = 1
     indent = layout.indent
@@ -182,7 +188,10 @@ def _render(element: Element, layout: Layout, marker: str = "") -> None:
         layout.space, layout.indent = True, indent + " " * (len(marker) + 1)
     if tag == "table":
         _table(element, layout)
-    elif tag == "pre":
+    elif tag == "mfrac":
+        layout.flow("/".join(_text(Element("", children=[part])) for part in element.children
+                             if isinstance(part, Element)))
+    elif tag in ("pre", "textarea"):
         text = _plain(element).strip("\n")
         if text:
             layout.write(text.replace("\n", "\n" + layout.indent))
