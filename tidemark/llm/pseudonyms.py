@@ -31,12 +31,28 @@ DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 RESULT = "text string, n_card long, n_phone long, n_address long, n_mail long, n_date long"
 MAILS = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]{1,64})(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])")
 # Numbers lie in stretches of digits and separators, which are quick to find.
-STRETCHES = re.compile(r"[0-9+.-][0-9+ ().-]{7,}")
+STRETCHES = re.compile(r"[0-9+(.-][0-9+ ()./-]{7,}")
+# Phone numbers with their country's code, then as dialled within a country.
+PHONES = (
+    r"\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}",
+    r"(?:\+|00)(?:[17]|44(?:[ .-]?\(0\))?)(?:[ ()./-]{0,2}\d){10}",
+    r"(?:\+|00)3[34](?:[ .-]?\(0\))?(?:[ ()./-]{0,2}\d){9}",
+    r"(?:\+|00)[2-9]\d{1,2}(?:[ .-]?\(0\))?(?:[ ()./-]{0,2}\d){5,12}",
+    r"(?:1[ .-])?(?:\([1-9]\d\d\) ?|[1-9]\d\d[ .-])\d{3}[ .-]\d{4}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"0[1-9]\d{8,9}",
+    r"\(?0[1-9]\d{1,3}\)?[ -]\d{3,4}[ -]\d{3,4}",
+    r"\(?0[1-9]\d{1,4}\)?[ /-]{1,3}\d{5,8}",
+    r"\(?0[1-9]\d{1,4}\)?[ /-]{1,3}\d{2,4}(?:[ -]\d{2,4}){1,3}",
+    r"(?<!\d[ .-])[6-9](?:\d\d(?:[ -]\d{3}){2}|\d\d(?:[ -]\d\d){3}|\d[ -]\d{3}(?:[ -]\d\d){2})(?![ -]\d{3})",
+)
+COUNTRY_CODES = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 # Cards in their usual groups come first, so that a number beside one is not taken for a part of it.
 NUMBERS = re.compile(
-    r"(?P<card>(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
-    r"|(?P<phone>(?<![\d+])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d))"
-    r"|(?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-]))"
+    r"(?P<card>(?<!\d)(?:(?!00)\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
+    r"|(?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
+    r"|(?<!\d)(?<!\d[/.-])(?:\d{4}([/.])\d\d?\5\d\d?|\d\d?([/.-])\d\d?\6\d{4}|\d\d([/.])\d\d\7\d\d)(?![/.-]?\d))"
+    r"|(?P<phone>(?<![\d+])(?:" + "|".join(PHONES) + r")(?!\d))"
     r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))", re.ASCII)
 # Other runs of digits that may be cards.  Parts of a run are tried if they have few groups, as cards do.
 RUNS = re.compile(r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", re.ASCII)
@@ -94,8 +110,23 @@ def _card(value: str, key: bytes, back: bool) -> str | None:
 
 
 def _phone(value: str, key: bytes, back: bool) -> str:
+    """Permute the digits after the country's code or the leading zero, so that a number gets the same
+    digits in all spellings.  The kind of first digit stays, as it tells spellings apart."""
     digits = re.sub(r"[^0-9]", "", value)
-    return _fill(value, digits[:-10] + _digits(digits[-10:], key, back))
+    kept = 0
+    if value.startswith(("+", "00")):
+        kept = 0 if value[0] == "+" else 2
+        kept = COUNTRY_CODES.match(digits, kept).end() + ("(0)" in value)
+    elif digits[0] == "0" or len(digits) == 11:
+        kept = 1
+    own = new = digits[kept:]
+    while new is own or _first(new) != _first(own):
+        new = _digits(new, key, back)
+    return _fill(value, digits[:kept] + new)
+
+
+def _first(digits: str) -> int:
+    return (digits[0] > "0") + (digits[0] > "5")
 
 
 def _address(value: str, key: bytes, back: bool) -> str | None:
@@ -105,14 +136,47 @@ def _address(value: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 2 ** 32, key, back).to_bytes(4, "big")))
 
 
-def _date(value: str, key: bytes, back: bool) -> str | None:
+def _day(year: str, month: str, day: str) -> int | None:
+    """Days since ``FIRST_DAY``; years of two digits are those from 1950 to 2049."""
+    century = 0 if len(year) == 4 else 2000 if year < "50" else 1900
     try:
-        day = datetime.date.fromisoformat(value).toordinal() - FIRST_DAY
+        count = datetime.date(century + int(year), int(month), int(day)).toordinal() - FIRST_DAY
     except ValueError:
         return None
-    if not 0 <= day < DAYS:
+    return count if 0 <= count < DAYS else None
+
+
+def _date(value: str, key: bytes, back: bool) -> str | None:
+    """Another date in the same order and widths.  Where day and month could be either way round, they
+    still can be in the pseudonym."""
+    mark = re.search(r"[^0-9]", value)[0]
+
+    def form(parts: list[str]) -> tuple:
+        if len(parts[0]) == 4:
+            readings, rest = (_day(*parts), None), parts[1:]
+        else:
+            readings, rest = (_day(parts[2], parts[1], parts[0]), _day(parts[2], parts[0], parts[1])), parts[:2]
+        widths = [len(part) for part in rest]
+        zeros = [part[0] == "0" for part in rest] if min(widths) == 1 else []
+        return [reading is not None for reading in readings], widths, zeros, readings
+
+    parts = value.split(mark)
+    *shape, readings = form(parts)
+    day = next((reading for reading in readings if reading is not None), None)
+    if day is None:
         return None
-    return datetime.date.fromordinal(FIRST_DAY + permute(day, DAYS, key, back)).isoformat()
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0) if readings[0] is not None else (1, 2, 0)
+    while True:
+        day = permute(day, DAYS, key, back)
+        date = datetime.date.fromordinal(FIRST_DAY + day)
+        fields = (date.year, date.month, date.day)
+        new = [str(fields[n]).zfill(len(part)) for n, part in zip(order, parts, strict=True)]
+        if len(parts[2]) == 2 and len(parts[0]) == 2:
+            if not 1950 <= date.year < 2050:
+                continue
+            new[2] = new[2][-2:]
+        if list(form(new)[:3]) == shape:
+            return mark.join(new)
 
 
 def _mail(value: str, key: bytes, back: bool) -> str:
@@ -165,7 +229,10 @@ def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, dict
     def numbers(stretch: re.Match) -> str:
         part, out, done, place = stretch[0], [], 0, 0
         while match := NUMBERS.search(part, place):
-            new = pseudonym(match.lastgroup, match[0])
+            # Digits right beside letters are part of a name or a digest, not a phone number.
+            around = stretch.string[max(0, stretch.start() + match.start() - 1):stretch.start() + match.end() + 1]
+            named = match.lastgroup == "phone" and match[0].isdigit() and re.search(r"[^\W\d]", around)
+            new = None if named else pseudonym(match.lastgroup, match[0])
             if new is None:  # another value may start inside
                 place = match.start() + 1
                 continue
