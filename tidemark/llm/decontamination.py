@@ -6,13 +6,14 @@ again, so their walks differ in few places.  Bit sampling then hashes a few plac
 item and a window of a document that share such a hash are compared by exact edit distance.
 
 One walk starts at every word of every document.  Its places are sampled within the size of the
-items, in classes of 8 and 16 words; longer items are hashed from several starts, and each class
-has several samples, so that a few edits cannot spoil all of them.  ``expected_recall`` gives the
-chance to find an item with a number of edits.
+items, in classes of 8 and 16 words, and longer items are hashed from several starts.  Sampling is
+repeated until an item with the largest allowed number of edits is found with a chance of
+``TARGET_RECALL``, which takes more samples for some sizes than for others.  Items of fewer than
+``SHORT`` words are cut into one piece more than edits are allowed, and found by the piece left
+whole; those of fewer than 8 words are looked up in one piece, without edits.
 
 Documents are not shuffled.  Items are sent to the tasks in blocks of bounded size.  Defined cases:
-null text holds no items; items of fewer than 8 words are too short to tell and are not searched;
-equal items are all reported; other columns are kept.
+null text holds no items; items without words are not searched; equal items are all reported; other columns are kept.
 """
 
 from __future__ import annotations
@@ -26,13 +27,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import batch_words, parts
+from tidemark.llm.words import batch_words, parts, window_digests
 from tidemark.sources.tables import read_table
 
 # Share of an item's words that may be inserted, deleted or replaced.
 MAX_EDIT_SHARE = 0.2
 CLASSES = (8, 16)
-SAMPLES, SAMPLED = 4, 6
+SAMPLED = 6
+TARGET_RECALL = 0.95
+# Items of fewer words are found without sampling.
+SHORT = 12
+# Samples to choose from; items of every other size reach the target with fewer.
+MOST_SAMPLES = 32
 ITEM_STARTS = 12
 # Items sent to the tasks at a time, and words walked at a time.
 ITEM_BLOCK = 5000
@@ -51,30 +57,52 @@ def steps(size: int) -> int:
 def sampled_steps(size: int) -> tuple[tuple[int, ...], ...]:
     random = np.random.Generator(np.random.PCG64(size))
     return tuple(tuple(sorted(random.choice(steps(size), SAMPLED, replace=False).tolist()))
-                 for _ in range(SAMPLES))
+                 for _ in range(MOST_SAMPLES))
 
 
-def expected_recall(size: int, edits: int, trials: int = 2000) -> float:
-    """Share of random ``size``-word items found after ``edits`` random replacements."""
+@functools.cache
+def recalls(size: int, edits: int, trials: int = 1000) -> np.ndarray:
+    """Share of random ``size``-word items found after ``edits`` random replacements, by number of samples.
+
+    Other words follow the edited items, as they do in documents.
+    """
     random = np.random.Generator(np.random.PCG64(1))
-    found = 0
-    for _ in range(trials):
-        item = random.integers(0, 2 ** 63, size, np.uint64)
-        edited = item.copy()
-        edited[random.choice(size, edits, replace=False)] = random.integers(0, 2 ** 63, edits, np.uint64)
-        kind = item_class(size)
-        starts = item_starts(size)
-        found += any((signatures(item, starts)[kind, n] == signatures(edited, starts)[kind, n]).any()
-                     for n in range(SAMPLES))
-    return found / trials
-
-
-def signatures(words: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """Walk from each start, and hash the sampled places: (class, sample) -> one hash per start."""
-    padded = np.concatenate([words, np.zeros(steps(CLASSES[-1]) + 1, np.uint64)])
+    kind, starts = item_class(size), item_starts(size)
+    length = size + steps(kind)
+    items = random.integers(0, 2 ** 63, (trials, length), np.uint64)
+    items[:, size:] = 0
+    edited = items.copy()
+    edited[:, size:] = random.integers(0, 2 ** 63, (trials, length - size), np.uint64)
+    places = random.permuted(np.tile(np.arange(size), (trials, 1)), axis=1)[:, :edits]
+    np.put_along_axis(edited, places, random.integers(0, 2 ** 63, places.shape, np.uint64), axis=1)
+    every = (np.arange(trials)[:, None] * length + starts).ravel()
+    samples = {kind: MOST_SAMPLES}
+    one, other = signatures(items.ravel(), every, samples), signatures(edited.ravel(), every, samples)
+    found = [(one[key] == other[key]).reshape(trials, -1).any(axis=1) for key in one]
+    return np.logical_or.accumulate(found).mean(axis=1)
+
+
+def expected_recall(size: int, edits: int, trials: int = 1000) -> float:
+    """The chance to find an item of ``SHORT`` words or more after ``edits`` random replacements."""
+    return float(recalls(size, edits, trials)[samples_needed(size) - 1])
+
+
+def samples_needed(size: int) -> int:
+    """Samples that find an item with as many edits as allowed with a chance of ``TARGET_RECALL``."""
+    reached = recalls(size, math.floor(MAX_EDIT_SHARE * size)) >= TARGET_RECALL
+    return int(reached.argmax()) + 1 if reached.any() else MOST_SAMPLES
+
+
+def signatures(words: np.ndarray, starts: np.ndarray, samples: dict[int, int]) -> dict[tuple[int, int], np.ndarray]:
+    """Walk from each start, and hash the sampled places: (class, sample) -> one hash per start.
+
+    ``samples`` has the number of samples of each class.
+    """
+    last = steps(max(samples, default=0))
+    padded = np.concatenate([words, np.zeros(last + 1, np.uint64)])
     place = starts.astype(np.int64)
-    hashes = {(size, n): np.zeros(len(starts), np.uint64) for size in CLASSES for n in range(SAMPLES)}
-    for step in range(steps(CLASSES[-1])):
+    hashes = {(size, n): np.zeros(len(starts), np.uint64) for size, count in samples.items() for n in range(count)}
+    for step in range(last):
         word = padded[place]
         for (size, n), value in hashes.items():
             if step in sampled_steps(size)[n]:
@@ -94,24 +122,37 @@ def item_starts(words: int) -> np.ndarray:
     return np.unique(np.linspace(0, words - item_class(words), ITEM_STARTS).astype(int))
 
 
+def pieces(size: int) -> list[tuple[int, int]]:
+    """(start, words) of the pieces of a short item, one of which no allowed edit touches."""
+    count = math.floor(MAX_EDIT_SHARE * size) + 1 if size >= CLASSES[0] else 1
+    cuts = [size * n // count for n in range(count + 1)]
+    return [(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
 @functools.lru_cache(maxsize=2)
-def _index(items: Items) -> tuple[dict, dict, dict]:
-    """Per (class, sample): a bitmap of hash prefixes, and hash -> (item, start in the item)."""
+def _index(items: Items) -> tuple[dict, dict, dict, dict]:
+    """The items' words, the samples of each class, and for each kind of hash, (class, sample) or the
+    length of a piece: a bitmap of hash prefixes, and hash -> (item, start in the item)."""
     words, bounds = batch_words(text for _, text in items)
     digests = {item: words[bounds[item]:bounds[item + 1]] for item in range(len(items))}
-    found: dict = {(size, n): {} for size in CLASSES for n in range(SAMPLES)}
+    found: dict = {}
+    samples: dict[int, int] = {}
     for item, words in digests.items():
-        if len(words) >= CLASSES[0]:
-            starts, size = item_starts(len(words)), item_class(len(words))
-            for (kind, n), values in signatures(words, starts).items():
-                if kind == size:
-                    for start, value in zip(starts.tolist(), values.tolist(), strict=True):
-                        found[kind, n].setdefault(value, []).append((item, start))
+        if len(words) >= SHORT:
+            starts, size, count = item_starts(len(words)), item_class(len(words)), samples_needed(len(words))
+            samples[size] = max(count, samples.get(size, 0))
+            hashes = [(key, start, value) for key, values in signatures(words, starts, {size: count}).items()
+                      for start, value in zip(starts.tolist(), values.tolist(), strict=True)]
+        else:
+            hashes = [(length, start, int(window_digests(words[start:start + length], length)[0]))
+                      for start, length in pieces(len(words)) if length]
+        for key, start, value in hashes:
+            found.setdefault(key, {}).setdefault(value, []).append((item, start))
     maps = {}
     for key, values in found.items():
         maps[key] = np.zeros(1 << 20, bool)
         maps[key][np.array(list(values), np.uint64) >> np.uint64(44)] = True
-    return digests, found, maps
+    return digests, samples, found, maps
 
 
 def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
@@ -135,13 +176,15 @@ def best_match(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
 
 def find_items(texts: Iterable[str | None], items: Items) -> list[list[tuple[int, int, int, int]]]:
     """For each text, (item id, first word, end, edits) of every item in it, in order of place."""
-    digests, index, maps = _index(items)
+    digests, samples, index, maps = _index(items)
     words, bounds = batch_words(texts)
     near: dict[tuple[int, int], int] = {}
     for first in range(0, len(words), WALKED):
         part = words[first:first + WALKED + steps(CLASSES[-1])]
         starts = np.arange(min(WALKED, len(part)))
-        for key, values in signatures(part, starts).items():
+        hashes = signatures(part, starts, samples)
+        hashes |= {key: window_digests(part, key)[:WALKED] for key in index if isinstance(key, int)}
+        for key, values in hashes.items():
             for place in np.flatnonzero(maps[key][values >> np.uint64(44)]).tolist():
                 for item, start in index[key].get(int(values[place]), ()):
                     near.setdefault((item, first + place - start), first + place)
