@@ -1,25 +1,29 @@
 """Joining documents whose sets of 5-word shingles overlap, and grouping them.
 
-Two documents link when their sets have a Jaccard similarity of 0.8 or more.  Shingles are put in one
-global order, and each document is indexed under the first of its own: two similar sets must share
-``MATCHES`` shingles there.  How many that takes is adapted to the document.  Every shingle that would bring
-in many candidates, one found in more than ``COSTLY_SHARE`` of all documents, lengthens the prefix
-by one and raises by one the number of prefix shingles that a partner must share; as no more than
-the costly ones can be shared among them, a partner still shares ``MATCHES`` others.  Only those are
-looked up.
-
-Groups of many copies stay linear: under each shingle, documents are first compared with a few
-leaders only.  Once these links have formed groups, the remaining pairs are those of
-a document and the members of another group under the same shingle, and all of them are compared.  Bit sketches rule out pairs that
-cannot be similar; every other pair is checked on the whole sets.
+Two documents link when their sets have a Jaccard similarity of 0.8 or more.  Equal sets are one entry
+of the join.  A table of hashed counters, of fixed size, estimates how common each shingle is; it gives
+all sets one global order, from rare to common.
+
+Each set is looked up under the first of its shingles, its prefix.  Its estimated cost, the crowd that
+it would meet there, sets the number of matches it asks for: one more whenever the crowd doubles.  The
+prefix is longer by as many shingles, so two similar sets share at least the smaller of their two
+numbers of matches, and only pairs that do are looked at.  The smaller set of a pair needs a shorter
+prefix still, since it must share more of itself.
+
+Groups of near copies stay linear: under each shingle, sets are first compared with a few leaders.
+Once these links have formed groups, the remaining pairs are those of a set and the members of another
+group that it shares enough shingles with, and all of them are compared.  Bit sketches rule out pairs
+that cannot be similar; every other pair is checked on the whole sets.
 
 Defined cases: A-Z is folded first; a text of one to four words has one shingle, the whole; null
 and wordless texts have none and link with nothing; equal texts link; repeated rows repeat in
-the result.
+the result; a row without an id takes the group of its text, if it has any.  Sets are told apart by
+64-bit digests.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,17 +39,19 @@ from tidemark.sources.tables import read_table
 SHINGLE = 5
 # Similarity in percent.
 SIMILAR = 80
-# Shingles in more than this share of all documents are costly.  With s shingles per document on
-# average there are at most s / COSTLY_SHARE of them, whatever the number of documents.
-COSTLY_SHARE = 1 / 4000
-# Prefix shingles that a partner must share, besides costly ones.
+# Counters that shingles are hashed to, and how many of them one row holds.
+COUNTERS = 1 << 22
+BLOCK = 1 << 12
+# Prefix shingles that a partner must share where nothing crowds.
 MATCHES = 3
-# Documents that every other one under the same shingle is compared with first.
+# Shingles whose counter holds 2^CROWDED times the average or more are common.
+CROWDED = 3
+# Sets that every other one under the same shingle is compared with first.
 LEADERS = 4
 
 
 def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
-    """The distinct shingles of each text, in the global order of their digests."""
+    """The distinct shingles of each text, in the order of their digests."""
     words, bounds = batch_words(texts, lower=True)
     shingles = window_digests(words, SHINGLE)
     sets = []
@@ -57,55 +63,8 @@ def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
     return [s.view(np.int64) for s in sets]
 
 
-def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches of documents cut into smaller ones."""
-    return (batch.iloc[part] for batch in batches for part in parts(batch["text"]))
-
-
-def costly_shingles(documents: DataFrame) -> np.ndarray:
-    """Shingles found in more than ``COSTLY_SHARE`` of the documents, sorted.
-
-    Each batch of documents reports those frequent within it; the reports are added up.
-    """
-    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"]
-            sets = [np.concatenate(shingle_sets(texts.iloc[part])) for part in parts(texts)]
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            often = counts > max(1, len(batch) * COSTLY_SHARE / 2)
-            yield pd.DataFrame({"shingle": values[often], "found": counts[often]})
-    least = max(2, documents.count() * COSTLY_SHARE)
-    rows = (documents.select("text").mapInPandas(frequent, "shingle long, found long")
-            .groupBy("shingle").agg(F.sum("found").alias("found")).where(F.col("found") > least)
-            .select("shingle").toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64))
-
-
-def prefix(shingles: np.ndarray, costly: np.ndarray) -> np.ndarray:
-    """The shingles a set is looked up under.
-
-    A similar set shares all but n - ceil(0.8 n) of n shingles, so it shares ``MATCHES`` of that many
-    and ``MATCHES`` more.  Costly ones are passed over while others are left.
-    """
-    count = len(shingles) - -(-SIMILAR * len(shingles) // 100) + MATCHES
-    if not len(costly):
-        return shingles[:count]
-    at = np.minimum(np.searchsorted(costly, shingles), len(costly) - 1)
-    dear = costly[at] == shingles
-    return np.concatenate([shingles[~dear], shingles[dear]])[:count]
-
-
-def prefix_index(documents: DataFrame, costly: np.ndarray) -> DataFrame:
-    """``shingle, doc_id, needed``: each document under its prefix, and how many of it a partner shares."""
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_parts(batches):
-            sets = shingle_sets(batch["text"])
-            prefixes = [prefix(s, costly) if len(s) else s for s in sets]
-            lengths = [len(p) for p in prefixes]
-            yield pd.DataFrame({"shingle": np.concatenate(prefixes),
-                                "doc_id": np.repeat(batch["doc_id"].to_numpy(), lengths),
-                                "needed": np.repeat([min(MATCHES, len(s)) for s in sets], lengths)})
-    return documents.select("doc_id", "text").mapInPandas(index, "shingle long, doc_id long, needed int")
+def set_digest(shingles: np.ndarray) -> int:
+    return int(np.bitwise_xor.reduce(mix(shingles.view(np.uint64))).view(np.int64))
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -119,25 +78,104 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id, size, digest, bits``: what rules most pairs out or in without their sets."""
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_parts(batches):
-            sets = shingle_sets(batch["text"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "size": [len(s) for s in sets],
-                                "digest": [int(np.bitwise_xor.reduce(mix(s.view(np.uint64))).view(np.int64))
-                                           for s in sets],
-                                "bits": [parity_bits(s) for s in sets]})
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray], np.ndarray]]:
+    """Batches of documents cut into smaller ones, with their sets and the sets' digests."""
+    for batch in batches:
+        for part in parts(batch["text"]):
+            sets = shingle_sets(batch["text"].iloc[part])
+            yield batch.iloc[part], sets, np.array([set_digest(s) for s in sets], np.int64)
+
+
+def first_ones(digests: np.ndarray) -> list[int]:
+    """Where each distinct digest occurs first."""
+    return np.unique(digests, return_index=True)[1].tolist()
+
+
+def profiles(documents: DataFrame) -> DataFrame:
+    """``doc_id, node, size, bits`` of every document, and the counters (``block, counts``) of every task.
+
+    ``node`` is the digest of the document's set; copies within a batch are counted once.
+    """
+    def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = np.zeros(COUNTERS, np.uint32)
+        for rows, sets, nodes in in_parts(batches):
+            np.add.at(counters, np.concatenate([sets[n] for n in first_ones(nodes)]) & (COUNTERS - 1), 1)
+            yield pd.DataFrame({"doc_id": rows["doc_id"].array, "node": nodes, "size": [len(s) for s in sets],
+                                "bits": [parity_bits(s) for s in sets], "block": None, "counts": None})
+        used = [(n, zlib.compress(block.tobytes(), 1)) for n, block in enumerate(counters.reshape(-1, BLOCK))
+                if block.any()]
+        if used:
+            empty = dict.fromkeys(["doc_id", "node", "size", "bits"], pd.Series([None] * len(used), dtype=object))
+            yield pd.DataFrame(empty | {"block": [n for n, _ in used], "counts": [counts for _, counts in used]})
     return documents.select("doc_id", "text").mapInPandas(
-        sketch, "doc_id long, size int, digest long, bits array<long>")
+        profile, "doc_id long, node long, size int, bits array<long>, block int, counts binary")
 
 
-def full_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id, shingles``: the whole set of each document."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in in_parts(batches):
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "shingles": shingle_sets(batch["text"])})
-    return documents.select("doc_id", "text").mapInPandas(sets, "doc_id long, shingles array<long>")
+def crowding(profiled: DataFrame) -> np.ndarray:
+    """How many times the average each counter holds, as a power of two; 0 up to the average."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(BLOCK, np.uint64)
+        for batch in batches:
+            for block, counts in zip(batch["block"], batch["counts"], strict=True):
+                total += np.frombuffer(zlib.decompress(counts), np.uint32)
+                place = block
+        yield pd.DataFrame({"block": [place], "counts": [total.tobytes()]})
+    counters = np.zeros((COUNTERS // BLOCK, BLOCK))
+    summed = profiled.where("block is not null").select("block", "counts").groupBy("block")
+    for row in summed.applyInPandas(add_up, "block int, counts binary").toLocalIterator():
+        counters[row["block"]] = np.frombuffer(row["counts"], np.uint64)
+    times = counters.ravel() / max(1, counters.mean())
+    return np.rint(np.log2(np.maximum(times, 1))).astype(np.uint8)
+
+
+def prefix(shingles: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """A set's prefix, how crowded each of its shingles is, how much of it is needed when the set is the
+    smaller one of a pair, and the number of matches it asks for.
+
+    Of n shingles, a similar set that is no larger lacks at most n - 0.8 n.  One that is no smaller lacks at most
+    n - 2 * 0.8 / 1.8 n, as the sets share 0.8 / 1.8 of their summed sizes.
+    """
+    count = len(shingles)
+    crowd = crowds[shingles & (COUNTERS - 1)]
+    order = np.argsort(crowd, kind="stable")
+    crowd = crowd[order]
+    common = -(-SIMILAR * count // 100)
+    met = int(((1 << crowd[:count - common + MATCHES].astype(np.int64)) - 1).sum())
+    needed = min(MATCHES + met.bit_length(), common)
+    length = count - common + needed
+    return (shingles[order[:length]], crowd[:length],
+            count - -(-2 * SIMILAR * count // (100 + SIMILAR)) + needed, needed)
+
+
+def prefix_index(documents: DataFrame, crowds: np.ndarray) -> DataFrame:
+    """``shingle, node, size, needed, as_smaller, common``: each set under its prefix.
+
+    ``as_smaller`` marks the part in which no smaller sets are looked up.
+    """
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, sets, nodes in in_parts(batches):
+            chosen = [n for n in first_ones(nodes) if len(sets[n])]
+            if chosen:
+                shingles, crowd, short, needed = zip(*[prefix(sets[n], crowds) for n in chosen], strict=True)
+                lengths = [len(s) for s in shingles]
+                yield pd.DataFrame({
+                    "shingle": np.concatenate(shingles), "node": np.repeat(nodes[chosen], lengths),
+                    "size": np.repeat([len(sets[n]) for n in chosen], lengths), "needed": np.repeat(needed, lengths),
+                    "as_smaller": np.concatenate([np.arange(a) < b for a, b in zip(lengths, short, strict=True)]),
+                    "common": np.concatenate(crowd) >= CROWDED})
+    return documents.select("text").mapInPandas(
+        index, "shingle long, node long, size int, needed int, as_smaller boolean, common boolean")
+
+
+def shared_shingles(index: DataFrame) -> DataFrame:
+    """The index without copies and without shingles that only one set has.
+
+    Common shingles are taken for shared, each row by itself, so no task gathers the rows of one.
+    """
+    under = Window.partitionBy("shingle", F.when(F.col("common"), F.col("node")))
+    return (index.withColumn("_before", F.lag("node").over(under.orderBy("node")))
+            .withColumn("_shared", F.col("common") | (F.min("node").over(under) < F.max("node").over(under)))
+            .where("_shared and (_before is null or _before <> node)").drop("_before", "_shared", "common"))
 
 
 def _halved(bits: Column) -> Column:
@@ -145,112 +183,105 @@ def _halved(bits: Column) -> Column:
     return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
 
 
-def fitting(a: Column, b: Column) -> Column:
-    """Whether two set sizes allow the similarity at all."""
-    return 100 * F.least(a, b) >= SIMILAR * F.greatest(a, b)
-
+def similar_pairs(candidates: DataFrame, sketches: DataFrame, documents: DataFrame) -> DataFrame:
+    """``a, b``: of the candidate pairs of sets (x, y), those that are similar, by their documents.
 
-def possible(pairs: DataFrame) -> DataFrame:
-    """``a, b, equal``: the pairs whose sketches allow the similarity, and whether the sets are equal.
-
-    ``pairs`` has the sketches of both documents as structs ``a`` and ``b``.
+    Sketches rule out most pairs; whole sets decide on the rest.
     """
+    sketch = F.struct("document", "size", "bits")
+    pairs = (candidates.join(sketches.select(F.col("node").alias("x"), sketch.alias("a")), "x")
+             .join(sketches.select(F.col("node").alias("y"), sketch.alias("b")), "y")
+             .where(100 * F.least("a.size", "b.size") >= SIMILAR * F.greatest("a.size", "b.size")))
     bits_a, bits_b = F.col("a.bits"), F.col("b.bits")
     same_length = F.zip_with(F.when(F.size(bits_a) > F.size(bits_b), _halved(bits_a)).otherwise(bits_a),
                              F.when(F.size(bits_b) > F.size(bits_a), _halved(bits_b)).otherwise(bits_b),
                              lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differing = F.aggregate(same_length, F.lit(0), lambda total, n: total + n)
-    sizes = F.col("a.size") + F.col("b.size")
-    equal = (F.col("a.size") == F.col("b.size")) & (F.col("a.digest") == F.col("b.digest"))
-    return (pairs.where(fitting(F.col("a.size"), F.col("b.size")))
-            .where((100 + SIMILAR) * differing <= (100 - SIMILAR) * sizes)
-            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"),
-                    equal.alias("equal")).distinct())
-
-
-def similar_pairs(near: DataFrame, documents: DataFrame) -> DataFrame:
-    """Of the possible pairs (a, b, equal) of documents, those whose whole sets are similar."""
-    near = materialize(near, "possible-pairs")
-    unsure = near.where("not equal").select("a", "b")
-    if unsure.isEmpty():
-        return near.select("a", "b")
-    members = unsure.select(F.col("a").alias("doc_id")).union(unsure.select("b")).distinct()
-    sets = materialize(full_sets(documents.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])),
-                       "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb"))
-    checked = (unsure.join(left, "a").join(right, "b")
-               .where(100 * shared >= SIMILAR * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
-    return materialize(near.where("equal").select("a", "b").union(checked), "similar-pairs")
+    near = materialize(
+        pairs.where((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("a.size") + F.col("b.size")))
+        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"),
+                F.col("a.document").alias("a"), F.col("b.document").alias("b")), "possible-pairs")
+
+    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, sets, nodes in in_parts(batches):
+            yield pd.DataFrame({"node": nodes, "shingles": sets})
+    members = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+    sets = materialize(documents.join(members, "doc_id", "left_semi").select("text")
+                       .mapInPandas(whole, "node long, shingles array<long>"), "shingle-sets")
+    shared = F.size(F.array_intersect("sx", "sy"))
+    return materialize(
+        near.dropDuplicates(["x", "y"]).join(sets.toDF("x", "sx"), "x").join(sets.toDF("y", "sy"), "y")
+        .where(100 * shared >= SIMILAR * (F.size("sx") + F.size("sy") - shared)).select("a", "b"), "similar-pairs")
 
 
 def pairs_with_leaders(shared: DataFrame) -> DataFrame:
-    """``a_id, b_id``: each document with the ``LEADERS`` leaders it shares most shingles with.
+    """``x, y``: each set with the ``LEADERS`` leaders it shares most shingles with.
 
-    Leaders of a shingle are its first documents in several fixed orders, so a document that is
-    unlike one leader of a large group has others to link with.
+    Leaders of a shingle are its first sets in several fixed orders, so a set that is unlike one leader of
+    a large group has others to link with.
     """
     leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64(F.lit(order), "doc_id"), "doc_id"))["doc_id"] for order in range(LEADERS)
+        F.min(F.struct(F.xxhash64(F.lit(order), "node"), "node"))["node"] for order in range(LEADERS)
     ])).alias("leaders"))
-    by_shared = Window.partitionBy("a_id").orderBy(F.desc("shared"), "b_id")
-    return (shared.join(leaders, "shingle").select("doc_id", "needed", F.explode("leaders").alias("leader"))
-            .where("doc_id <> leader").groupBy(F.col("doc_id").alias("a_id"), F.col("leader").alias("b_id"))
-            .agg(F.count("*").alias("shared"), F.min("needed").alias("needed")).where("shared >= needed")
-            .withColumn("_place", F.row_number().over(by_shared)).where(F.col("_place") <= LEADERS)
-            .select("a_id", "b_id"))
+    by_shared = Window.partitionBy("x").orderBy(F.desc("shared"), "y")
+    return (shared.join(leaders, "shingle").select(F.col("node").alias("x"), "needed", F.explode("leaders").alias("y"))
+            .where("x <> y").groupBy("x", "y").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
+            .where(F.col("shared") >= F.least("needed", F.lit(MATCHES)))
+            .withColumn("_place", F.row_number().over(by_shared)).where(F.col("_place") <= LEADERS).select("x", "y"))
+
+
+def pairs_across_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``x, y``: the sets of different groups that share as many shingles as they must.
+
+    Under each shingle, sets meet the groups that have more members than their own, which are one row each.
+    """
+    members = labels.groupBy("component").agg(F.count("*").alias("members"))
+    labels = labels.join(members, "component").select("node", F.struct("members", "component").alias("group"))
+    grouped = materialize(shared.join(labels, "node"), "grouped-shingles")
+    smaller = F.when(F.col("as_smaller"), F.col("size"))
+    groups = grouped.groupBy("shingle", "group").agg(
+        F.min("needed").alias("least_needed"), F.min("size").alias("least"), F.max("size").alias("most"),
+        F.min(smaller).alias("least_smaller"), F.max(smaller).alias("most_smaller"))
+    largest = groups.groupBy("shingle").agg(F.max("group").alias("largest"))
+    others = grouped.join(largest, "shingle").where("group < largest").withColumnRenamed("group", "own")
+    as_larger = (100 * F.col("most_smaller") >= SIMILAR * F.col("size")) & (F.col("least_smaller") <= F.col("size"))
+    as_smaller = (F.col("as_smaller") & (F.col("most") >= F.col("size"))
+                  & (SIMILAR * F.col("least") <= 100 * F.col("size")))
+    touching = (others.join(groups, "shingle").where((F.col("group") > F.col("own")) & (as_larger | as_smaller))
+                .groupBy(F.col("node").alias("x"), "group")
+                .agg(F.count("*").alias("shared"), F.min(F.least("needed", "least_needed")).alias("needed"))
+                .where("shared >= needed").select("x", "group"))
+    return touching.join(labels.withColumnRenamed("node", "y"), "group").select("x", "y")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
-    """``node, component``: each document (doc_id, text) that links, with the least of its group."""
+    """``doc_id, n_shingles, component``: every document (doc_id, text) with the least id of its group."""
     documents = documents.select("doc_id", "text")
-    known = materialize(sketches(documents).dropDuplicates(["doc_id"]), "sketches")
-    under = Window.partitionBy("shingle").orderBy("doc_id")
-    shared = materialize(
-        prefix_index(documents, costly_shingles(documents))
-        .withColumn("_before", F.lag("doc_id").over(under)).withColumn("_after", F.lead("doc_id").over(under))
-        .where("_before is not null or _after is not null").select("shingle", "doc_id", "needed"), "shared-shingles")
-    sketch = known.select("doc_id", F.struct(*known.columns).alias("sketch"))
-    first, second = sketch.toDF("a_id", "a"), sketch.toDF("b_id", "b")
-    leading = pairs_with_leaders(shared).join(first, "a_id").join(second, "b_id")
-    links = similar_pairs(possible(leading), documents)
-    groups = components(links)
-
-    # documents and the other groups that they share enough shingles with
-    label = F.coalesce("component", "doc_id").alias("component")
-    grouped = shared.join(groups, F.col("doc_id") == F.col("node"), "left").join(
-        known.select("doc_id", "size"), "doc_id").select("shingle", "doc_id", "needed", "size", label)
-    main = (grouped.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-            .where("main <> last").select("shingle", "main"))
-    mixed = materialize(grouped.join(main, "shingle"), "mixed-shingles")
-    others = mixed.where("component <> main").select(
-        "shingle", F.col("doc_id").alias("b_id"), "needed", F.col("component").alias("own"),
-        F.col("size").alias("own_size"))
-    ranges = mixed.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    touching = (others.join(ranges, "shingle")
-                .where((F.col("component") < F.col("own")) & (100 * F.col("most") >= SIMILAR * F.col("own_size"))
-                       & (100 * F.col("own_size") >= SIMILAR * F.col("least"))).groupBy("b_id", "component")
-                .agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
-                .where("shared >= needed").select("b_id", "component"))
-    members = first.join(groups, F.col("a_id") == F.col("node"), "left").select(
-        "a", F.coalesce("component", "a_id").alias("component"))
-    more = similar_pairs(possible(touching.join(second, "b_id").join(members, "component")), documents)
-    return groups if more.isEmpty() else components(links.union(more))
+    profiled = materialize(profiles(documents), "profiles")
+    known = profiled.where("block is null").select("doc_id", "node", "size", "bits")
+    sketches = materialize(
+        known.where("size > 0 and doc_id is not null").groupBy("node")
+        .agg(F.min("doc_id").alias("document"), F.first("size").alias("size"), F.first("bits").alias("bits")), "sketches")
+    shared = materialize(shared_shingles(prefix_index(documents, crowding(profiled))), "shared-shingles")
+
+    def labels(groups: DataFrame) -> DataFrame:
+        return (sketches.select("node", "document").join(groups.withColumnRenamed("node", "document"), "document", "left")
+                .select("node", F.coalesce("component", "document").alias("component")))
+    links = similar_pairs(pairs_with_leaders(shared), sketches, documents)
+    first = materialize(labels(components(links)), "first-groups")
+    more = similar_pairs(pairs_across_groups(shared, first), sketches, documents)
+    final = first if more.isEmpty() else labels(components(links.union(more)))
+    return known.join(final, "node", "left").select(
+        "doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component"))
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of a document of smaller id, columns unchanged."""
-    extra = similar_groups(documents).where("node <> component").select(F.col("node").alias("doc_id"))
+    extra = similar_groups(documents).where("doc_id <> component").select("doc_id")
     return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and its group's smallest id."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    groups = similar_groups(documents)
-    size = F.pandas_udf(lambda texts: pd.Series(
-        [len(s) for part in parts(texts) for s in shingle_sets(texts.iloc[part])], dtype="int64"), "long")
-    return (documents.select("doc_id", size("text").alias("n_shingles"))
-            .join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    groups = similar_groups(read_table(spark, tables_dir, "documents"))
+    return groups.withColumnRenamed("component", "component_id")
