@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["page_views", "click_log", "word_lines", "topic_messages", "user_info",
-          "user_changes", "purchases"]
+          "user_changes", "purchases", "table_snapshots"]
 
 
 def duck(sql: str, tables_dir: str) -> list[tuple]:

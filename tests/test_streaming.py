@@ -3,20 +3,17 @@ micro-batches, including a stop and a restart from the checkpoint with more inpu
 
 from __future__ import annotations
 
-import os
 import random
-import tempfile
-import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_click_lines, parsed_only
 from tidemark.operators import lateness, running, timers, window_metrics as wm
-from tidemark.sources import cdc
-from tidemark.sources.tables import PAGE_VIEWS_SCHEMA, USER_CHANGES_SCHEMA, CLICK_LOG_SCHEMA
-from tidemark.streaming import ingest, late_data, per_user, runner, sources, tables, windowed
+from tidemark.sources.tables import PAGE_VIEWS_SCHEMA, CLICK_LOG_SCHEMA
+from tidemark.streaming import ingest, late_data, per_user, runner, tables, windowed
 
+from arrivals import Arrivals
 from comparing import multiset
 
 
@@ -33,38 +30,6 @@ def generated_clicks(n=400, seed=7):
     return rows
 
 
-class Arrivals:
-    """A folder that receives Parquet files one at a time, oldest first."""
-
-    def __init__(self, spark, schema):
-        self.spark, self.schema = spark, schema
-        self.root = tempfile.mkdtemp(prefix="arrivals-")
-        self.inbox = os.path.join(self.root, "in")
-        self.count = 0
-
-    def add(self, rows):
-        staging = os.path.join(self.root, f"staging-{self.count}")
-        self.spark.createDataFrame(rows, self.schema).coalesce(1).write.parquet(staging)
-        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
-        os.makedirs(self.inbox, exist_ok=True)
-        target = os.path.join(self.inbox, f"arrival-{self.count:04d}.parquet")
-        os.link(os.path.join(staging, part), target)
-        stamp = time.time() - 1000 + self.count
-        os.utime(target, (stamp, stamp))
-        self.count += 1
-
-    def add_chunks(self, rows, chunks):
-        size = -(-len(rows) // chunks)
-        for i in range(0, len(rows), size):
-            self.add(rows[i:i + size])
-
-    def stream(self):
-        return sources.parquet_stream(self.spark, self.inbox, self.schema)
-
-    def path(self, name):
-        return os.path.join(self.root, name)
-
-
 @pytest.fixture()
 def clicks():
     return generated_clicks()
@@ -156,32 +121,6 @@ def test_click_ingest_restart_loses_and_repeats_nothing(spark):
         "bad_number", "missing_field", "missing_field"]
 
 
-def test_upsert_stream_keeps_the_newest_position(spark):
-    snapshot = spark.createDataFrame([(1, "ann"), (2, "ben"), (5, "eve")], "id bigint, name string")
-    events = [("test", "user_info", "u", 10, 1, (1, "ann"), (1, "anna")),
-              ("test", "user_info", "d", 20, 2, (2, "ben"), None),
-              ("test", "user_orders", "d", 21, 2, (5, "eve"), None),
-              ("test", "user_info", "c", 30, 3, None, (3, "cy")),
-              ("test", "user_info", "u", 40, 4, (3, "cy"), (3, "cyd")),
-              # delivered late: an older position than what was already applied
-              ("test", "user_info", "u", 35, 5, (3, "cy"), (3, "stale")),
-              ("test", "user_info", "c", 30, 3, None, (3, "cy"))]
-    box = Arrivals(spark, USER_CHANGES_SCHEMA)
-    box.add(events[:3])
-    args = (spark, snapshot)
-    run(ingest.start_upsert(*args, box.stream(), ["test"], ["test.user_info"], box.path("state"),
-                            box.path("ckpt"), True))
-    box.add(events[3:5])
-    box.add(events[5:])
-    run(ingest.start_upsert(*args, box.stream(), ["test"], ["test.user_info"], box.path("state"),
-                            box.path("ckpt"), True))
-    got = sorted(tuple(r) for r in ingest.upserted_table(spark, box.path("state")).collect())
-    assert got == [(1, "anna"), (3, "cyd"), (5, "eve")]
-    feed = cdc.change_feed(snapshot, spark.createDataFrame(events, USER_CHANGES_SCHEMA),
-                           ["test"], ["test.user_info"])
-    assert sorted(tuple(r) for r in cdc.current_state(feed).collect()) == got
-
-
 def test_native_watermark_counts_match_when_every_batch_is_in_order(spark):
     # Made-up views in event-time order: Spark's per-batch watermark then drops nothing.
     rows = [(i, "u", f"./p{i % 3}", 1000 + 400 * i) for i in range(60)]

@@ -16,7 +16,7 @@ from tidemark.operators.ranking import top_urls_per_window
 from tidemark.operators.windows import WATERMARK_BASE, url_window_counts
 from tidemark.plans.late_data import write_table
 from tidemark.sources import cdc, kafka
-from tidemark.sources.tables import topic_messages, user_changes, user_info
+from tidemark.sources.tables import table_snapshots, topic_messages, user_changes, user_info
 from tidemark.session import output_dir, path_exists
 
 CLICK_TOPIC = "click-events"
@@ -24,6 +24,7 @@ GREETINGS_TOPIC = "greetings"
 TEXT_TOPIC = "text-lines"
 USER_DATABASES = ["test"]
 USER_TABLES = ["test.user_info"]
+SYNCED_TABLES = ["test.user_info", "test.user_orders", "test.user_audit"]
 
 KAFKA_RECORDS_DEDUP_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", timestamp_type, key, value
@@ -55,13 +56,35 @@ feed AS (
 CDC_CHANGE_FEED_SQL = f"WITH {_FEED_SQL}\nSELECT * FROM feed\n"
 
 CDC_CURRENT_STATE_SQL = f"""WITH {_FEED_SQL},
+keyed AS (
+  SELECT CASE WHEN "after" IS NULL THEN "before".id ELSE "after".id END AS k, op, "after", pos FROM feed),
 latest AS (
-  SELECT coalesce("after".id, "before".id) AS k, arg_max_null(op, pos) AS op,
-         arg_max_null("after", pos) AS a
-  FROM feed GROUP BY k)
+  SELECT k, arg_max_null(op, pos) AS op, arg_max_null("after", pos) AS a
+  FROM keyed WHERE k IS NOT NULL AND (op = 'd' OR "after" IS NOT NULL) GROUP BY k)
 SELECT a.id AS id, a.name AS name FROM latest WHERE op <> 'd'
 """
 
+TABLE_COPIES_SQL = """
+WITH feed AS (
+  SELECT 'test' AS db, 'user_info' AS tbl, id AS k, 'r' AS op, name, CAST(0 AS BIGINT) AS pos FROM user_info
+  UNION ALL
+  SELECT db, tbl, id, 'r', name, 0 FROM table_snapshots
+  WHERE db = 'test' AND tbl IN ('user_orders', 'user_audit')
+  UNION ALL
+  SELECT db, tbl, CASE WHEN "after" IS NULL THEN "before".id ELSE "after".id END, op, "after".name, pos
+  FROM user_changes
+  WHERE db = 'test' AND tbl IN ('user_info', 'user_orders', 'user_audit') AND (op = 'd' OR "after" IS NOT NULL))
+SELECT db, tbl, k AS id, arg_max_null(name, pos) AS name
+FROM feed WHERE k IS NOT NULL GROUP BY db, tbl, k HAVING arg_max(op, pos) <> 'd'
+"""
+
+
+def listed_snapshots(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The rows that each synced table had before its changes."""
+    others = table_snapshots(spark, tables_dir)
+    return {name: user_info(spark, tables_dir) if name == USER_TABLES[0]
+            else others.where(F.concat_ws(".", "db", "tbl") == name).select("id", "name") for name in SYNCED_TABLES}
+
 
 def kafka_values_read_job(spark: SparkSession, tables_dir: str,
                           topic: str = CLICK_TOPIC) -> DataFrame:

@@ -77,3 +77,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has written, on any file system Spark can write to."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -56,25 +56,36 @@ def change_feed(snapshot: DataFrame, changes: DataFrame, databases: Sequence[str
 
 
 def event_key(key: str = "id") -> Column:
-    """An event's row key: from the after image, or the before image for deletes."""
-    return F.coalesce(F.col(f"after.{key}"), F.col(f"before.{key}"))
+    """An event's row key: from the after image, or from the before image where there is none."""
+    return F.when(F.col("after").isNotNull(), F.col(f"after.{key}")).otherwise(F.col(f"before.{key}"))
 
 
-def latest_per_key(events: DataFrame, key: str = "id") -> DataFrame:
-    """``_key, pos, op, after``: the event with the largest position per key.
+def latest(events: DataFrame, *keys: str) -> DataFrame:
+    """``keys, pos, op, after``: the event with the largest position per key.
 
     ``max_by`` is aggregated partially on the map side, so a row with many updates never
     gathers its history in one task.  Repeated deliveries have equal positions and equal
     content, so either copy may win.
     """
-    latest = F.max_by(F.struct("pos", "op", "after"), F.col("pos"))
-    return (events.groupBy(event_key(key).alias("_key")).agg(latest.alias("_e"))
-                  .select("_key", "_e.pos", "_e.op", "_e.after"))
+    event = F.max_by(F.struct("pos", "op", "after"), F.col("pos"))
+    return events.groupBy(*keys).agg(event.alias("_e")).select(*keys, "_e.pos", "_e.op", "_e.after")
+
+
+def latest_per_key(events: DataFrame, key: str = "id", within: Sequence[str] = ()) -> DataFrame:
+    """``within, _key, pos, op, after``: the event that decides on each row, of each table if ``within``
+    names the table's columns.
+
+    Events without a key, and those other than deletes without an after image, say nothing about a
+    row and are passed over.
+    """
+    telling = events.withColumn("_key", event_key(key)).where(
+        F.col("_key").isNotNull() & ((F.col("op") == "d") | F.col("after").isNotNull()))
+    return latest(telling, *within, "_key")
 
 
 def current_state(events: DataFrame, key: str = "id",
                   columns: Sequence[str] = ("id", "name")) -> DataFrame:
     """The table the events describe: per key the latest event decides; a delete leaves no
     row, otherwise its after image is the row (nulls kept)."""
-    latest = latest_per_key(events, key)
-    return latest.where(F.col("op") != "d").select(*[F.col(f"after.{c}").alias(c) for c in columns])
+    decided = latest_per_key(events, key)
+    return decided.where(F.col("op") != "d").select(*[F.col(f"after.{c}").alias(c) for c in columns])

@@ -1,7 +1,7 @@
 """Reading the clickstream tables from a folder of Parquet files.
 
 Each table is one Parquet dataset ``<folder>/<name>.parquet``.  Schemas are declared rather
-than inferred so that a missing or retyped column fails at once.
+than inferred, so a retyped column fails at once; a missing one reads as nulls.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ USER_INFO_SCHEMA = "id bigint, name string"
 USER_CHANGES_SCHEMA = ("db string, tbl string, op string, pos bigint, ts_ms bigint, "
                        "before struct<id:bigint,name:string>, after struct<id:bigint,name:string>")
 PURCHASES_SCHEMA = "purchase_id bigint, user_name string, ts_ms bigint, amount double, currency string"
+TABLE_SNAPSHOTS_SCHEMA = "db string, tbl string, id bigint, name string"
 
 SCHEMAS = {
     "page_views": PAGE_VIEWS_SCHEMA,
@@ -26,6 +27,7 @@ SCHEMAS = {
     "user_info": USER_INFO_SCHEMA,
     "user_changes": USER_CHANGES_SCHEMA,
     "purchases": PURCHASES_SCHEMA,
+    "table_snapshots": TABLE_SNAPSHOTS_SCHEMA,
 }
 
 
@@ -67,3 +69,7 @@ def user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "purchases")
+
+
+def table_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "table_snapshots")

@@ -1,5 +1,5 @@
-"""Ingest streams: click lines into typed tables, word counts, message-queue records, and the
-user table's change feed.
+"""Ingest streams: click lines into typed tables, word counts, message-queue records, and
+copies of database tables kept current from a change feed.
 
 Every stream is checkpointed.  Outputs written from ``foreachBatch`` go to per-batch folders
 (see :mod:`tidemark.streaming.tables`), so a batch replayed after a failure replaces its own
@@ -8,7 +8,8 @@ output: a stopped job restarted from its checkpoint loses and repeats nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,13 @@ from tidemark.functions.tokens import words
 from tidemark.functions.utf8 import decode_utf8_lenient
 from tidemark.session import path_exists
 from tidemark.sources import cdc, kafka
-from tidemark.streaming import runner, tables
+from tidemark.streaming import keyed_copy, runner, tables
 
 CLICK_TABLE_SCHEMA = "file_name string, line_no bigint, user_name string, url string, ts_ms bigint"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reject_reason string"
 RECORD_CLICK_SCHEMA = "partition int, offset bigint, user_name string, url string, ts_ms bigint"
 RECORD_QUARANTINE_SCHEMA = "partition int, offset bigint, reject_reason string"
 WORD_COUNT_SCHEMA = "word string, n bigint"
-CDC_STATE_SCHEMA = "_key bigint, pos bigint, op string, after struct<id:bigint,name:string>"
 
 
 def _write_parsed(parsed: DataFrame, keys: Sequence[str], table_dir: str, quarantine_dir: str,
@@ -114,37 +114,34 @@ def change_feed_events(spark: SparkSession, out_dir: str, schema: str) -> DataFr
     return snap.unionByName(spark.read.schema(schema).parquet(f"{out_dir}/changes"))
 
 
-def start_upsert(spark: SparkSession, snapshot: DataFrame, changes: DataFrame,
-                 databases: Sequence[str], tables_listed: Sequence[str], state_dir: str,
-                 checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep a copy of a table current by merging its change feed as it streams in.
+def start_table_copies(spark: SparkSession, snapshots: Mapping[str, DataFrame], changes: DataFrame, root: str,
+                       checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep a copy of every listed table current from one change feed.
 
-    The snapshot is written once, as the base, before the stream starts (a restart finds it).
-    Spark's state store then keeps, per key, the event with the largest position seen so far
-    (deletes kept as tombstones, so an older event arriving late cannot bring a row back),
-    touching only the keys a batch changes; every batch writes just those keys' latest
-    events.  :func:`upserted_table` reads base and changes together.
+    ``snapshots`` maps ``db.table`` names to the rows (id, name) they had before the changes; events of
+    other tables are left out.  A restart finds the snapshots loaded and goes on from the checkpoint.
     """
-    if not path_exists(spark, f"{state_dir}/snapshot/_SUCCESS"):
-        first = cdc.latest_per_key(cdc.snapshot_events(snapshot, *cdc.snapshot_table(tables_listed)))
-        first.write.mode("overwrite").parquet(f"{state_dir}/snapshot")
-    latest = cdc.latest_per_key(changes.where(cdc.listed(databases, tables_listed)))
+    for name, snapshot in snapshots.items():
+        keyed_copy.load_once(cdc.latest_per_key(cdc.snapshot_events(snapshot, *name.split(".", 1))), f"{root}/{name}")
+    listed = cdc.listed(sorted({name.split(".", 1)[0] for name in snapshots}), list(snapshots))
+    mergers = {name: keyed_copy.Merger(f"{root}/{name}") for name in snapshots}
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        tables.write_batch(changed, f"{state_dir}/changes", batch_id)
-    return runner.start_foreach_batch(latest, handle, checkpoint, available_now,
-                                      output_mode="update")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = cdc.latest_per_key(batch.where(listed), within=["db", "tbl"]).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, merger in mergers.items():
+            merger.merge(latest.where(F.concat_ws(".", "db", "tbl") == name), batch_id)
+        latest.unpersist()
+    return runner.start_foreach_batch(changes, handle, checkpoint, available_now)
+
+
+def copied_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``id, name`` of the rows that the copy of table ``name`` holds now."""
+    return keyed_copy.read_current(spark, f"{root}/{name}", "after.id", "after.name")
 
 
-def upserted_table(spark: SparkSession, state_dir: str,
-                   columns: Sequence[str] = ("id", "name")) -> DataFrame:
-    """The current table: per key the base or emitted event with the largest position,
-    without tombstones."""
-    base = spark.read.schema(CDC_STATE_SCHEMA).parquet(f"{state_dir}/snapshot")
-    if path_exists(spark, f"{state_dir}/changes"):
-        base = base.unionByName(tables.read_batches(spark, f"{state_dir}/changes",
-                                                    CDC_STATE_SCHEMA))
-    latest = F.max_by(F.struct("pos", "op", "after"), F.col("pos"))
-    state = (base.groupBy("_key").agg(latest.alias("_e"))
-                 .select("_key", "_e.pos", "_e.op", "_e.after"))
-    return state.where(F.col("op") != "d").select(*[F.col(f"after.{c}").alias(c) for c in columns])
+def copied_tables(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """``db, tbl, id, name`` of the rows that the copies of the named tables hold now."""
+    return functools.reduce(DataFrame.unionByName, [
+        copied_table(spark, root, name).select(*[F.lit(part).alias(column) for part, column in
+                                                 zip(name.split(".", 1), ["db", "tbl"], strict=True)], "id", "name")
+        for name in names])
