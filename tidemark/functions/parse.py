@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 MISSING_FIELD = "missing_field"
 BAD_NUMBER = "bad_number"
+TIME_OUT_OF_RANGE = "time_out_of_range"
+# Event times further from the epoch, in milliseconds, leave no room for the ends of windows.
+FURTHEST_TIME = 1 << 62
 
 # U+0000..U+0020: the characters stripped from both ends of a field.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
@@ -58,6 +61,17 @@ def parse_click_lines(lines: DataFrame, value_col: str = "value",
                          F.when(ok, F.col("_ts")).alias("ts_ms"), "reject_reason")
 
 
+def within_time_range(parsed: DataFrame) -> DataFrame:
+    """Parsed lines, of which those whose time no window can hold are rejected too.
+
+    One broken clock would otherwise stop a windowed job, or make all later clicks late.
+    """
+    far = F.col("reject_reason").isNull() & ~F.col("ts_ms").between(-FURTHEST_TIME, FURTHEST_TIME)
+    return parsed.withColumns({
+        "reject_reason": F.when(far, F.lit(TIME_OUT_OF_RANGE)).otherwise(F.col("reject_reason")),
+        **{name: F.when(~far, F.col(name)) for name in ("user_name", "url", "ts_ms")}})
+
+
 def parsed_only(parsed: DataFrame) -> DataFrame:
     """The lines that parsed."""
     return parsed.where(F.col("reject_reason").isNull())

@@ -15,8 +15,9 @@ from tidemark.plans import late_data
 from tidemark.plans.window_jobs import _MS_TEXT, _sliding_sql
 from tidemark.session import output_dir
 from tidemark.sources.tables import click_log, word_lines
+from tidemark.sources.text import read_lines
 
-_PARSE_CTE = r"""
+PARSE_CTE = r"""
 WITH f AS (
   SELECT file_name, line_no, string_split(regexp_replace(value, ',+$', ''), ',') AS parts
   FROM click_log),
@@ -45,11 +46,11 @@ SELECT file_name, line_no,
 FROM parsed
 """
 
-PARSE_CLICK_LINES_SQL = _PARSE_CTE + _PARSED_SELECT
+PARSE_CLICK_LINES_SQL = PARSE_CTE + _PARSED_SELECT
 
 # Parsed click lines with the largest event time of the lines that arrived before them
 # (file name, then line number; copies of a line share a place).
-_LINES_SEEN = _PARSE_CTE.rstrip() + """,
+_LINES_SEEN = PARSE_CTE.rstrip() + """,
 p AS (
   SELECT file_name, line_no, u AS user_name, l AS url, ts AS ts_ms FROM parsed
   WHERE reject_reason IS NULL),
@@ -142,6 +143,11 @@ def batch_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordcount.word_count(word_lines(spark, tables_dir))
 
 
+def count_file_words(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every word in the text files under ``path``."""
+    return wordcount.word_count(read_lines(spark, path))
+
+
 def bounded_word_count_running_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The running count trace (w, 1) .. (w, N) of every word."""
     return wordcount.word_count_running(word_lines(spark, tables_dir))

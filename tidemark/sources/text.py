@@ -1,8 +1,9 @@
-"""Reading text files as numbered lines.
+"""Reading text files: as lines, or as numbered lines.
 
-Spark's line reader does not number lines, so each file is read whole (log files here are
-short: one per edge node and ten seconds) and split into lines with their 1-based number.
-A final line break does not start another line; a carriage return before it stays in the line.
+Files of any size are read as lines in parallel.  Spark's line reader does not number lines, so for
+numbered lines each file is read whole (log files here are short: one per edge node and ten seconds)
+and split, with 1-based numbers.  There a carriage return before a line break stays in the line.
+A final line break does not start another line.
 """
 
 from __future__ import annotations
@@ -21,5 +22,10 @@ def read_numbered_lines(spark: SparkSession, path: str, name_col: str = "file_na
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``value``: one row per line of the text files under ``path`` (order not kept)."""
-    return spark.read.text(path)
+    """``value``: one row per line of the UTF-8 text files under ``path`` and its subfolders (order not kept).
+
+    Lines end at line feeds only, and one carriage return right before is dropped.  A byte-order mark that
+    opens a file is not part of its text.  Large files are split between tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))

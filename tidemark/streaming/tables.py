@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import path_exists
+from tidemark.session import path_exists, remove
 
 FINAL_BATCH = "final"
+# State versions that this process has written; no others are ever removed.
+_written: set[str] = set()
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int | str) -> None:
@@ -28,8 +30,17 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write state as of the end of batch ``version``."""
+    """Write state as of the end of batch ``version``.
+
+    Replaying that batch takes the version before it.  The one before that is needed no more and is
+    removed, if this process wrote it.
+    """
     df.write.mode("overwrite").parquet(f"{root}/v={version}")
+    _written.add(f"{root}/v={version}")
+    outdated = f"{root}/v={version - 2}"
+    if outdated in _written:
+        remove(df.sparkSession, outdated)
+        _written.discard(outdated)
 
 
 def read_version(spark: SparkSession, root: str, version: int, schema: str) -> DataFrame | None:
