@@ -10,10 +10,14 @@ prefix is longer by as many shingles, so two similar sets share at least the sma
 numbers of matches, and only pairs that do are looked at.  The smaller set of a pair needs a shorter
 prefix still, since it must share more of itself.
 
-Groups of near copies stay linear: under each shingle, sets are first compared with a few leaders.
-Once these links have formed groups, the remaining pairs are those of a set and the members of another
-group that it shares enough shingles with, and all of them are compared.  Bit sketches rule out pairs
-that cannot be similar; every other pair is checked on the whole sets.
+The shingles of its prefix that no other set has limit the size of a set's partners, since they are missing
+from all of them.  That holds against partners whose prefix reaches as far in the order; of the two
+sets of a pair, one always reaches as far as the other.
+
+Groups of near copies stay linear: under each shingle, sets are first compared with a few leaders, of
+which one lacks as little as possible.  Once these links have formed groups, the remaining pairs are those
+of a set and the members of another group that it shares enough shingles with, and all of them are
+compared.  Bit sketches rule out pairs that cannot be similar; every other pair is checked on the whole sets.
 
 Defined cases: A-Z is folded first; a text of one to four words has one shingle, the whole; null
 and wordless texts have none and link with nothing; equal texts link; repeated rows repeat in
@@ -60,7 +64,7 @@ def shingle_sets(texts: pd.Series) -> list[np.ndarray]:
             sets.append(np.unique(shingles[first:end - SHINGLE + 1]))
         else:
             sets.append(window_digests(words[first:end], end - first) if end > first else words[:0])
-    return [s.view(np.int64) for s in sets]
+    return [np.sort(s.view(np.int64)) for s in sets]
 
 
 def set_digest(shingles: np.ndarray) -> int:
@@ -128,9 +132,14 @@ def crowding(profiled: DataFrame) -> np.ndarray:
     return np.rint(np.log2(np.maximum(times, 1))).astype(np.uint8)
 
 
-def prefix(shingles: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int]:
+def reach(crowd: int, shingle: int) -> int:
+    """A shingle's place in the global order, rounded down to 16 bits."""
+    return min(crowd, 31) * 2048 + (shingle >> 53) + 1024 - 32768
+
+
+def prefix(shingles: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int, int]:
     """A set's prefix, how crowded each of its shingles is, how much of it is needed when the set is the
-    smaller one of a pair, and the number of matches it asks for.
+    smaller one of a pair, the number of matches it asks for, and how far the prefix reaches.
 
     Of n shingles, a similar set that is no larger lacks at most n - 0.8 n.  One that is no smaller lacks at most
     n - 2 * 0.8 / 1.8 n, as the sets share 0.8 / 1.8 of their summed sizes.
@@ -143,12 +152,12 @@ def prefix(shingles: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.nda
     met = int(((1 << crowd[:count - common + MATCHES].astype(np.int64)) - 1).sum())
     needed = min(MATCHES + met.bit_length(), common)
     length = count - common + needed
-    return (shingles[order[:length]], crowd[:length],
-            count - -(-2 * SIMILAR * count // (100 + SIMILAR)) + needed, needed)
+    return (shingles[order[:length]], crowd[:length], count - -(-2 * SIMILAR * count // (100 + SIMILAR)) + needed,
+            needed, reach(int(crowd[length - 1]), int(shingles[order[length - 1]])))
 
 
 def prefix_index(documents: DataFrame, crowds: np.ndarray) -> DataFrame:
-    """``shingle, node, size, needed, as_smaller, common``: each set under its prefix.
+    """``shingle, node, size, needed, reach, as_smaller, common``: each set under its prefix.
 
     ``as_smaller`` marks the part in which no smaller sets are looked up.
     """
@@ -156,26 +165,35 @@ def prefix_index(documents: DataFrame, crowds: np.ndarray) -> DataFrame:
         for _, sets, nodes in in_parts(batches):
             chosen = [n for n in first_ones(nodes) if len(sets[n])]
             if chosen:
-                shingles, crowd, short, needed = zip(*[prefix(sets[n], crowds) for n in chosen], strict=True)
+                shingles, crowd, short, needed, ends = zip(*[prefix(sets[n], crowds) for n in chosen], strict=True)
                 lengths = [len(s) for s in shingles]
                 yield pd.DataFrame({
                     "shingle": np.concatenate(shingles), "node": np.repeat(nodes[chosen], lengths),
                     "size": np.repeat([len(sets[n]) for n in chosen], lengths), "needed": np.repeat(needed, lengths),
+                    "reach": np.repeat(ends, lengths),
                     "as_smaller": np.concatenate([np.arange(a) < b for a, b in zip(lengths, short, strict=True)]),
                     "common": np.concatenate(crowd) >= CROWDED})
     return documents.select("text").mapInPandas(
-        index, "shingle long, node long, size int, needed int, as_smaller boolean, common boolean")
+        index, "shingle long, node long, size int, needed int, reach short, as_smaller boolean, "
+               "common boolean")
 
 
 def shared_shingles(index: DataFrame) -> DataFrame:
-    """The index without copies and without shingles that only one set has.
+    """The index without copies and without shingles that only one set has, with the ``lacking`` ones counted,
+    and the size of the largest ``partner`` these allow.  Sets that share too few shingles are left out.
 
     Common shingles are taken for shared, each row by itself, so no task gathers the rows of one.
     """
-    under = Window.partitionBy("shingle", F.when(F.col("common"), F.col("node")))
-    return (index.withColumn("_before", F.lag("node").over(under.orderBy("node")))
+    under = Window.partitionBy("shingle", "_apart")
+    return (index.withColumn("_apart", F.when(F.col("common"), F.col("node")))
+            .withColumn("_before", F.lag("node").over(under.orderBy("node")))
             .withColumn("_shared", F.col("common") | (F.min("node").over(under) < F.max("node").over(under)))
-            .where("_shared and (_before is null or _before <> node)").drop("_before", "_shared", "common"))
+            .where("_shared and (_before is null or _before <> node)")
+            .withColumn("_kept", F.count("*").over(Window.partitionBy("node")))
+            .where(F.col("_kept") >= F.least("needed", F.lit(MATCHES)))
+            .withColumn("lacking", F.floor((100 - SIMILAR) * F.col("size") / 100) + F.col("needed") - F.col("_kept"))
+            .withColumn("partner", F.floor((100 + SIMILAR) * (F.col("size") - F.col("lacking")) / SIMILAR) - F.col("size"))
+            .drop("_apart", "_before", "_shared", "_kept", "common"))
 
 
 def _halved(bits: Column) -> Column:
@@ -217,12 +235,12 @@ def similar_pairs(candidates: DataFrame, sketches: DataFrame, documents: DataFra
 def pairs_with_leaders(shared: DataFrame) -> DataFrame:
     """``x, y``: each set with the ``LEADERS`` leaders it shares most shingles with.
 
-    Leaders of a shingle are its first sets in several fixed orders, so a set that is unlike one leader of
-    a large group has others to link with.
+    Leaders of a shingle are the set that lacks the smallest share of its shingles, and the first ones in
+    several fixed orders, so a set that is unlike one leader of a large group has others to link with.
     """
+    orders = [F.col("lacking") / F.col("size"), *[F.xxhash64(F.lit(order), "node") for order in range(1, LEADERS)]]
     leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64(F.lit(order), "node"), "node"))["node"] for order in range(LEADERS)
-    ])).alias("leaders"))
+        F.min(F.struct(order.alias("order"), "node"))["node"] for order in orders])).alias("leaders"))
     by_shared = Window.partitionBy("x").orderBy(F.desc("shared"), "y")
     return (shared.join(leaders, "shingle").select(F.col("node").alias("x"), "needed", F.explode("leaders").alias("y"))
             .where("x <> y").groupBy("x", "y").agg(F.count("*").alias("shared"), F.min("needed").alias("needed"))
@@ -241,17 +259,26 @@ def pairs_across_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
     smaller = F.when(F.col("as_smaller"), F.col("size"))
     groups = grouped.groupBy("shingle", "group").agg(
         F.min("needed").alias("least_needed"), F.min("size").alias("least"), F.max("size").alias("most"),
-        F.min(smaller).alias("least_smaller"), F.max(smaller).alias("most_smaller"))
+        F.min(smaller).alias("least_smaller"), F.max(smaller).alias("most_smaller"),
+        F.max("partner").alias("most_partner"), F.min("reach").alias("least_reach"), F.max("reach").alias("most_reach"))
     largest = groups.groupBy("shingle").agg(F.max("group").alias("largest"))
     others = grouped.join(largest, "shingle").where("group < largest").withColumnRenamed("group", "own")
     as_larger = (100 * F.col("most_smaller") >= SIMILAR * F.col("size")) & (F.col("least_smaller") <= F.col("size"))
     as_smaller = (F.col("as_smaller") & (F.col("most") >= F.col("size"))
                   & (SIMILAR * F.col("least") <= 100 * F.col("size")))
-    touching = (others.join(groups, "shingle").where((F.col("group") > F.col("own")) & (as_larger | as_smaller))
-                .groupBy(F.col("node").alias("x"), "group")
+    allowed = (((F.col("reach") <= F.col("most_reach")) & (F.col("least") <= F.col("partner")))
+               | ((F.col("reach") >= F.col("least_reach")) & (F.col("size") <= F.col("most_partner"))))
+    traits = ["size", "reach", "partner"]
+    touching = (others.join(groups, "shingle").where((F.col("group") > F.col("own")) & (as_larger | as_smaller) & allowed)
+                .groupBy(F.col("node").alias("x"), "group", *traits)
                 .agg(F.count("*").alias("shared"), F.min(F.least("needed", "least_needed")).alias("needed"))
-                .where("shared >= needed").select("x", "group"))
-    return touching.join(labels.withColumnRenamed("node", "y"), "group").select("x", "y")
+                .where("shared >= needed"))
+    x, y = touching.alias("x"), grouped.select("node", "group", *traits).distinct().alias("y")
+    return (x.join(y, F.col("x.group") == F.col("y.group"))
+            .where((100 * F.least("x.size", "y.size") >= SIMILAR * F.greatest("x.size", "y.size"))
+                   & (((F.col("x.reach") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.partner")))
+                      | ((F.col("x.reach") >= F.col("y.reach")) & (F.col("x.size") <= F.col("y.partner")))))
+            .select("x", F.col("y.node").alias("y")))
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
