@@ -11,7 +11,7 @@ control string (and doubled) inside texts, so no text can open or close a messag
 the backslashes gives the text back.
 
 Defined cases: null text is empty; a null role reads back as empty; a message without ``open``
-has no role; repeated events count once each; an empty log gives no conversations.
+has no role; an event delivered again counts once; an empty log gives no conversations.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     last = F.max(F.when(replaces, F.col("seq"))).over(Window.partitionBy("conv_id", "turn"))
     piece = F.when((F.col("event") != "open") & (F.col("_last").isNull() | (F.col("seq") >= F.col("_last"))),
                    F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))
-    pieces = F.array_sort(F.collect_list(piece))
+    pieces = F.array_sort(F.collect_set(piece))
     return (events.withColumn("_last", last).groupBy("conv_id", "turn")
             .agg(F.max(F.when(F.col("event") == "open", F.col("role"))).alias("role"),
                  F.array_join(F.transform(pieces, lambda p: p["text"]), "").alias("text")))

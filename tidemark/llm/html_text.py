@@ -5,7 +5,8 @@ Everything a reader would see is then written in order: blocks on lines of their
 around paragraphs, list items with their marker and depth, tables with aligned columns.
 
 Pages are handled one at a time in a vectorized function, without shuffling.  Defined cases: null
-gives null, an empty page gives empty text; unclosed and stray tags are repaired; nesting beyond
+gives null, an empty page gives empty text; unclosed and stray tags are repaired; comments and
+declarations that never end hide the rest of the page, as in a browser; nesting beyond
 ``MAX_DEPTH`` is flattened without losing text; repeated rows are treated alike.
 """
 
@@ -47,7 +48,11 @@ IMPLIED_ENDS = {
     "body": ({"head"}, set()),
 } | {tag: ({"p"}, {"table", "td", "th", "li", "button"}) for tag in BLOCKS - {"li", "dt", "dd", "tr", "html", "body",
                                                                            "thead", "tbody", "tfoot", "caption"}}
-HIDING_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
+COMMENT_END = re.compile(r"--!?>")
+# A cell covers no more columns than this.
+MAX_SPAN = 1000
 SPACES = re.compile(r"[ \t\n\r\f]+")
 MAX_DEPTH = 200
 
@@ -56,12 +61,22 @@ MAX_DEPTH = 200
 class Element:
     tag: str
     hidden: bool = False
+    seen: bool = True
     start: int = 1
+    span: int = 1
     children: list[Element | str] = field(default_factory=list)
 
 
+def _number(text: str | None, otherwise: int = 1) -> int:
+    return int(text) if text and re.fullmatch(r"-?\d{1,9}", text, re.ASCII) else otherwise
+
+
 class TreeBuilder(HTMLParser):
-    """Builds the tree of a page; ``root`` holds what stands outside any element."""
+    """Builds the tree of a page; ``root`` holds what stands outside any element.
+
+    An element that is not displayed is ``hidden`` with all it holds.  One that is only invisible (not
+    ``seen``) loses its own text, but elements in it can be visible again.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -75,8 +90,10 @@ class TreeBuilder(HTMLParser):
             self.handle_starttag("tr", [])
         given = dict(attrs)
         hidden = tag in INVISIBLE or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
-        start = given.get("start") or ""
-        element = Element(tag, hidden, int(start) if re.fullmatch(r"-?\d{1,9}", start, re.ASCII) else 1)
+        visibility = VISIBILITY.search(given.get("style") or "")
+        seen = visibility[1].lower() == "visible" if visibility else self.open[-1].seen
+        element = Element(tag, hidden, seen, _number(given.get("start")),
+                          min(max(_number(given.get("colspan")), 1), MAX_SPAN))
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
@@ -85,7 +102,24 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else ())
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].seen:
+            self.open[-1].children.append(data)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends."""
+        for empty in ("<!-->", "<!--->"):
+            if self.rawdata.startswith(empty, i):
+                return i + len(empty)
+        end = COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Where ``<![`` ... ends: a comment up to the next ``>``, but text in drawings and formulas."""
+        if self.rawdata.startswith("<![CDATA[", i) and any(element.tag in ("svg", "math") for element in self.open):
+            end = self.rawdata.find("]]>", i)
+            self.handle_data(self.rawdata[i + 9:end if end >= 0 else None])
+            return end + 3 if end >= 0 else len(self.rawdata)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def _close(self, tags, borders) -> None:
         """Close the outermost run of open elements down to the nearest of ``tags``."""
@@ -138,13 +172,13 @@ class Layout:
 
 
 def _rows(table: Element) -> list[list[Element]]:
-    """Rows of cells of a table, also inside its sections."""
+    """Rows of cells of a table, also inside its sections.  Cells over several columns are followed by empty ones."""
     rows = []
     for child in table.children:
         if isinstance(child, Element) and not child.hidden:
             if child.tag == "tr":
-                rows.append([c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th")
-                             and not c.hidden])
+                cells = [c for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
+                rows.append([part for cell in cells for part in [cell] + [Element("td")] * (cell.span - 1)])
             elif child.tag in ("thead", "tbody", "tfoot"):
                 rows.extend(_rows(child))
     return rows
@@ -183,7 +217,7 @@ def _render(element: Element, layout: Layout, marker: str = "") -> None:
     indent = layout.indent
     if around:
         layout.need(around)
-    if marker:
+    if marker and element.seen:
         layout.write(marker)
         layout.space, layout.indent = True, indent + " " * (len(marker) + 1)
     if tag == "table":

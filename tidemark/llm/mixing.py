@@ -6,7 +6,12 @@ the document falls below the rate's fraction; reruns therefore draw the same cop
 
 Defined cases: null text has no words, is never repeated beyond its source's rate and adds
 nothing to any total; null is a source of its own; rows repeated exactly draw alike; a source
-without words has rate 0; an empty table gives an empty result.
+without words has rate 0; an empty table gives an empty result; further columns of any name stay as
+they are.
+
+Each document draws for itself, so the words taken from a source scatter around its target, with a
+standard deviation of sqrt(f (1 - f) S), where f is the rate's fraction and S the sum of its documents'
+squared sizes.  A source of few documents can be far from its target.
 """
 
 from __future__ import annotations
@@ -82,9 +87,10 @@ def with_copies(documents: DataFrame) -> DataFrame:
 
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mixed corpus: every document as often as its source's rate asks, columns unchanged."""
-    repeated = with_copies(documents).where("copies > 0")
+    whole = documents.select("doc_id", "text", "source", F.struct("*").alias("_document"))
+    repeated = with_copies(whole).where("copies > 0")
     return (repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*documents.columns))
+            .select("_document.*"))
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:

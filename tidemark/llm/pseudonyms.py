@@ -1,7 +1,7 @@
 """Replacing personal numbers and dates by pseudonyms of the same format.
 
-Card numbers, phone numbers, network addresses, mail addresses and dates are found by pattern and
-validated.  Each value is permuted within its format by a keyed Feistel network: a card number
+Card, bank account, social security and phone numbers, network addresses, mail addresses and dates are
+found by pattern and validated.  Each value is permuted within its format by a keyed Feistel network: a card number
 becomes another valid card number, a date another date.  Equal values get equal pseudonyms in all
 documents, different values different ones, and the holder of the key can take them back.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime
 import functools
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable
 
@@ -25,11 +26,18 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import read_table
 
 ROUNDS = 8
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
-RESULT = "text string, n_card long, n_phone long, n_address long, n_mail long, n_date long"
-MAILS = re.compile(r"(?P<mail>[A-Za-z0-9._%+-]{1,64})(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])")
+RESULT = ("text string, n_card long, n_phone long, n_address long, n_mail long, n_date long, n_identity long, "
+          "n_account long")
+MAILS = re.compile(r"(?P<mail>[\w.%+-]{1,64})(?=@[\w-]+\.[\w.-]*[^\W\d_])")
+# Values with letters and digits, and whatever groups follow an account number.
+MIXED = re.compile(r"(?<![^\W_])(?P<account>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,4})?)(?![^\W_])"
+                   r"|(?<![\w:.])(?P<address>[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7})(?![\w:])")
+# Addresses below this one are not given to machines in networks.
+FIRST_ADDRESS = 0x1000 << 112
+# Numbers of ten digits as dialled in North America.
+TEN_DIGITS = r"[2-9]\d\d[2-9]\d{6}"
 # Numbers lie in stretches of digits and separators, which are quick to find.
 STRETCHES = re.compile(r"[0-9+(.-][0-9+ ()./-]{7,}")
 # Phone numbers with their country's code, then as dialled within a country.
@@ -39,6 +47,7 @@ PHONES = (
     r"(?:\+|00)3[34](?:[ .-]?\(0\))?(?:[ ()./-]{0,2}\d){9}",
     r"(?:\+|00)[2-9]\d{1,2}(?:[ .-]?\(0\))?(?:[ ()./-]{0,2}\d){5,12}",
     r"(?:1[ .-])?(?:\([1-9]\d\d\) ?|[1-9]\d\d[ .-])\d{3}[ .-]\d{4}",
+    r"(?<!\d[ .-])" + TEN_DIGITS + r"(?![ .-]?\d)",
     r"0[1-9](?:[ .-]\d\d){4}",
     r"0[1-9]\d{8,9}",
     r"\(?0[1-9]\d{1,3}\)?[ -]\d{3,4}[ -]\d{3,4}",
@@ -52,6 +61,7 @@ NUMBERS = re.compile(
     r"(?P<card>(?<!\d)(?:(?!00)\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{4,5})(?!\d))"
     r"|(?P<date>(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])"
     r"|(?<!\d)(?<!\d[/.-])(?:\d{4}([/.])\d\d?\5\d\d?|\d\d?([/.-])\d\d?\6\d{4}|\d\d([/.])\d\d\7\d\d)(?![/.-]?\d))"
+    r"|(?P<identity>(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-]))"
     r"|(?P<phone>(?<![\d+])(?:" + "|".join(PHONES) + r")(?!\d))"
     r"|(?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))", re.ASCII)
 # Other runs of digits that may be cards.  Parts of a run are tried if they have few groups, as cards do.
@@ -125,11 +135,54 @@ def _phone(value: str, key: bytes, back: bool) -> str:
     return _fill(value, digits[:kept] + new)
 
 
-def _first(digits: str) -> int:
-    return (digits[0] > "0") + (digits[0] > "5")
+def _first(digits: str) -> tuple[int, bool]:
+    return (digits[0] > "0") + (digits[0] > "5"), re.fullmatch(TEN_DIGITS, digits) is not None
+
+
+def _identity(value: str, key: bytes, back: bool) -> str:
+    """A social security number; no area is 0, 666 or above 899, and no other part is 0."""
+    area, group, serial = map(int, value.split("-"))
+    number = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    number, serial = divmod(permute(number, 898 * 99 * 9999, key, back), 9999)
+    area, group = divmod(number, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+
+
+def _account_end(groups: str) -> int:
+    """Where the bank account number that opens ``groups`` ends; 0 if its check digits are wrong."""
+    while len(number := groups.replace(" ", "")) >= 15:
+        if number[2:4] == _account_check(number[:2], number[4:]):
+            return len(groups)
+        groups = groups.rpartition(" ")[0]
+    return 0
+
+
+def _account_check(country: str, own: str) -> str:
+    return f"{98 - int(''.join(str(int(c, 36)) for c in own + country + '00')) % 97:02}"
+
+
+def _account(value: str, key: bytes, back: bool) -> str | None:
+    """Keep country and form.  The groups that follow must not make the new number seem longer."""
+    end = _account_end(value)
+    if not end:
+        return None
+    own = value[4:end]
+    while True:
+        own = _characters(own, key, back)
+        new = value[:2] + _account_check(value[:2], own.replace(" ", "")) + own + value[end:]
+        if _account_end(new) == end:
+            return new
 
 
 def _address(value: str, key: bytes, back: bool) -> str | None:
+    """An address of four numbers, or a longer one, which is written in its short form."""
+    if ":" in value:
+        try:
+            number = int(ipaddress.IPv6Address(value)) - FIRST_ADDRESS
+        except ValueError:
+            return None
+        return None if number < 0 else str(ipaddress.IPv6Address(
+            FIRST_ADDRESS + permute(number, 2 ** 128 - FIRST_ADDRESS, key, back)))
     parts = [int(part) for part in value.split(".")]
     if max(parts) > 255 or value != ".".join(map(str, parts)):
         return None
@@ -179,22 +232,30 @@ def _date(value: str, key: bytes, back: bool) -> str | None:
             return mark.join(new)
 
 
-def _mail(value: str, key: bytes, back: bool) -> str:
+@functools.lru_cache(maxsize=4096)
+def _alphabet(character: str) -> str:
+    """What a character may become: digits, letters of its case nearby in the code table, or only itself."""
+    first = ord(character) // 32 * 32
+    near = "0123456789" if character in "0123456789" else "".join(
+        c for c in map(chr, range(first, first + 32)) if c.isalpha() and c.isupper() == character.isupper())
+    return near if character in near else character
+
+
+def _characters(value: str, key: bytes, back: bool) -> str:
     """Permute letters among letters and digits among digits, as one number in mixed bases."""
-    bases = [26 if c.isalpha() else 10 if c.isdigit() else 1 for c in value]
+    alphabets = [_alphabet(c) for c in value]
     number, size = 0, 1
-    for c, base in zip(value, bases, strict=True):
-        digit = LETTERS.index(c.lower()) if base == 26 else int(c) if base == 10 else 0
-        number, size = number * base + digit, size * base
+    for c, alphabet in zip(value, alphabets, strict=True):
+        number, size = number * len(alphabet) + alphabet.index(c), size * len(alphabet)
     number, out = permute(number, size, key, back), []
-    for c, base in zip(reversed(value), reversed(bases), strict=True):
-        number, digit = divmod(number, base)
-        letter = LETTERS[digit] if base == 26 else str(digit) if base == 10 else c
-        out.append(letter.upper() if c.isupper() else letter)
+    for alphabet in reversed(alphabets):
+        number, digit = divmod(number, len(alphabet))
+        out.append(alphabet[digit])
     return "".join(reversed(out))
 
 
-FORMATS = {"card": _card, "phone": _phone, "address": _address, "mail": _mail, "date": _date}
+FORMATS = {"card": _card, "phone": _phone, "address": _address, "mail": _characters, "date": _date,
+           "identity": _identity, "account": _account}
 
 
 def _other_cards(text: str, card: Callable[[str], str | None]) -> str:
@@ -240,9 +301,16 @@ def replace_values(text: str, key: bytes, back: bool = False) -> tuple[str, dict
             done = place = match.end()
         return "".join([*out, _other_cards(part[done:], functools.partial(pseudonym, "card"))])
 
-    if back:
-        return mails(STRETCHES.sub(numbers, text)), counts
-    return STRETCHES.sub(numbers, mails(text)), counts
+    def others(part: str) -> str:
+        return mails(STRETCHES.sub(numbers, part)) if back else STRETCHES.sub(numbers, mails(part))
+
+    # Account numbers and long addresses are set apart first, so that no part of them is taken for a phone number.
+    out, done = [], 0
+    for match in MIXED.finditer(text):
+        if (new := pseudonym(match.lastgroup, match[0])) is not None:
+            out += [others(text[done:match.start()]), new]
+            done = match.end()
+    return "".join([*out, others(text[done:])]), counts
 
 
 def pseudonymize(key: str, back: bool = False) -> Callable[[Column], Column]:

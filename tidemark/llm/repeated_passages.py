@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import math
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -83,6 +82,8 @@ def _locate(shard: tuple, documents: pd.DataFrame, phrases: pd.DataFrame) -> pd.
     """The windows represented by a confirmed phrase, wherever the automaton finds one."""
     if not len(phrases) or not len(documents):
         return pd.DataFrame({"window": np.zeros(0, np.int64), "place": np.zeros(0, np.int64)})
+    import ahocorasick  # only tasks need it
+
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for phrase in phrases["phrase"]:
         automaton.add_word(f" {phrase} ")
