@@ -5,8 +5,8 @@ of the join.  A table of hashed counters, of fixed size, estimates how common ea
 all sets one global order, from rare to common.
 
 Each set is looked up under the first of its shingles, its prefix.  Its estimated cost, the crowd that
-it would meet there, sets the number of matches it asks for: one more whenever the crowd doubles.  The
-prefix is longer by as many shingles, so two similar sets share at least the smaller of their two
+it would meet there, sets the number of matches it asks for: one more whenever the crowd is four times as
+large.  The prefix is longer by as many shingles, so two similar sets share at least the smaller of their two
 numbers of matches, and only pairs that do are looked at.  The smaller set of a pair needs a shorter
 prefix still, since it must share more of itself.
 
@@ -150,7 +150,7 @@ def prefix(shingles: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.nda
     crowd = crowd[order]
     common = -(-SIMILAR * count // 100)
     met = int(((1 << crowd[:count - common + MATCHES].astype(np.int64)) - 1).sum())
-    needed = min(MATCHES + met.bit_length(), common)
+    needed = min(MATCHES + met.bit_length() // 2, common)
     length = count - common + needed
     return (shingles[order[:length]], crowd[:length], count - -(-2 * SIMILAR * count // (100 + SIMILAR)) + needed,
             needed, reach(int(crowd[length - 1]), int(shingles[order[length - 1]])))
@@ -218,17 +218,19 @@ def similar_pairs(candidates: DataFrame, sketches: DataFrame, documents: DataFra
     near = materialize(
         pairs.where((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col("a.size") + F.col("b.size")))
         .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"),
-                F.col("a.document").alias("a"), F.col("b.document").alias("b")), "possible-pairs")
+                F.col("a.document").alias("a"), F.col("b.document").alias("b"))
+        .dropDuplicates(["x", "y"]), "possible-pairs")
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, sets, nodes in in_parts(batches):
             yield pd.DataFrame({"node": nodes, "shingles": sets})
-    members = near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct()
+    # Written first, so that the planner knows when they are few and leaves the texts where they are.
+    members = materialize(near.select(F.col("a").alias("doc_id")).union(near.select("b")).distinct(), "possible-members")
     sets = materialize(documents.join(members, "doc_id", "left_semi").select("text")
                        .mapInPandas(whole, "node long, shingles array<long>"), "shingle-sets")
     shared = F.size(F.array_intersect("sx", "sy"))
     return materialize(
-        near.dropDuplicates(["x", "y"]).join(sets.toDF("x", "sx"), "x").join(sets.toDF("y", "sy"), "y")
+        near.join(sets.toDF("x", "sx"), "x").join(sets.toDF("y", "sy"), "y")
         .where(100 * shared >= SIMILAR * (F.size("sx") + F.size("sy") - shared)).select("a", "b"), "similar-pairs")
 
 
