@@ -5,13 +5,16 @@ from __future__ import annotations
 
 import collections
 import datetime
+import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tidemark.operators import windows
 from tidemark.plans import approx_jobs, ingest_jobs, partition_jobs, text_jobs, window_jobs
 
-from comparing import duck
+from comparing import duck, multiset
 
 
 def test_approx_uv_within_ten_percent_or_one(spark, sf001):
@@ -181,3 +184,17 @@ def test_jdbc_statement_keeps_column_order_and_predicate():
     assert (select_statement("user_info", ["id", "name"], "id > 10 AND name IS NOT NULL")
             == "SELECT id, name FROM user_info WHERE id > 10 AND name IS NOT NULL")
     assert select_statement("t", ["id"], "   ") == "SELECT id FROM t"
+
+
+@pytest.mark.parametrize("size, slide, delay", [(10_000, 3_000, 0), (7_000, 2_000, 2_500), (5_000, 5_000, 1_000), (3_000, 4_000, 0)])
+def test_visitors_by_ranges_match_expanded_rows(spark, monkeypatch, size, slide, delay):
+    """Made-up views of few users, so that their windows overlap, in spans of few windows."""
+    monkeypatch.setattr(windows, "WINDOWS_PER_SPAN", 2)
+    rng = random.Random(size)
+    views = [(n, rng.choice(["a", "b", "c", None]), "./x", -20_000 + 300 * n - rng.choice([0, 0, 900, 20_000]))
+             for n in range(400)]
+    rows = spark.createDataFrame(views, "seq bigint, user_name string, url string, ts_ms bigint")
+    expanded = windows.counted_window_rows(rows, size, slide, delay).groupBy("start_ms", "end_ms").agg(
+        F.count_distinct("user_name").alias("uv"), F.count("*").alias("pv"))
+    for views in (rows, windows.with_seen_max(rows)):
+        assert multiset(windows.site_uv_pv(views, size, slide, delay).collect()) == multiset(expanded.collect())

@@ -23,6 +23,8 @@ from tidemark.operators.ordering import prefix_max
 WATERMARK_BASE = "seen_max_ms"
 # Slots of event time that are handled by one task when looking for the arrivals that close windows.
 SLOTS_PER_SPAN = 4096
+# Windows of one visitor that are looked at together when their visits are merged.
+WINDOWS_PER_SPAN = 4096
 
 
 def with_seen_max(df: DataFrame, order_cols="seq", ts_col: str = "ts_ms",
@@ -51,7 +53,7 @@ def assign_windows(df: DataFrame, size_ms: int, slide_ms: int | None = None,
     ts = F.col(ts_col)
     last_start = floor_to(ts, slide)
     hops = math.ceil(size_ms / slide)
-    if hops == 1:
+    if slide == size_ms:
         return df.withColumn("start_ms", last_start).withColumn("end_ms", last_start + size_ms)
     offsets = F.explode(F.array(*[F.lit(i * slide).cast("long") for i in range(hops)]))
     out = df.withColumn("_hop", offsets).withColumn("start_ms", last_start - F.col("_hop"))
@@ -101,13 +103,19 @@ def counted_window_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None
     """
     if WATERMARK_BASE in df.columns:
         return assign_windows(df, size_ms, slide_ms).where(not_late(WATERMARK_BASE, delay_ms))
+    return (with_slot_windows(df, size_ms, slide_ms or size_ms, delay_ms, order_cols)
+            .select(*df.columns, "_place", F.inline("_windows"))
+            .where(F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("_place"))).drop("closed_at", "_place"))
+
+
+def with_slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
+                      order_cols: str | Sequence[str]) -> DataFrame:
+    """Rows with their ``_place`` in arrival order and the ``_windows`` of their slot."""
     place = F.col(order_cols) if isinstance(order_cols, str) else F.struct(*order_cols)
-    slide = slide_ms or size_ms
-    step = math.gcd(size_ms, slide, delay_ms)
-    windows = slot_windows(df, size_ms, slide, delay_ms, step, place)
+    step = math.gcd(size_ms, slide_ms, delay_ms)
+    windows = slot_windows(df, size_ms, slide_ms, delay_ms, step, place)
     return (df.withColumn("_slot", floor_to(F.col("ts_ms"), step)).join(windows.hint("shuffle_hash"), "_slot")
-            .select(*df.columns, F.inline("_windows"))
-            .where(F.col("closed_at").isNull() | (F.col("closed_at") >= place)).drop("closed_at"))
+            .withColumn("_place", place))
 
 
 def url_window_counts(rows: DataFrame, size_ms: int, slide_ms: int | None = None,
@@ -120,17 +128,62 @@ def url_window_counts(rows: DataFrame, size_ms: int, slide_ms: int | None = None
                    .select("url", "pv", "start_ms", "end_ms"))
 
 
+def with_window_range(rows: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
+                      order_cols: str | Sequence[str]) -> DataFrame:
+    """Add ``first_ms`` and ``last_ms``, the starts of the first and the last window that a row counts in.
+
+    Windows close in order, so a late row is missing from the first ones only.  Rows that count in no
+    window are left out.
+    """
+    if WATERMARK_BASE in rows.columns:
+        holding = floor_to(F.col("ts_ms") - size_ms, slide_ms) + slide_ms
+        still_open = floor_to(F.col(WATERMARK_BASE) - delay_ms - size_ms, slide_ms) + slide_ms
+        first = F.greatest(holding, still_open)
+    else:
+        rows = with_slot_windows(rows, size_ms, slide_ms, delay_ms, order_cols)
+        counted = F.filter("_windows", lambda w: w["closed_at"].isNull() | (w["closed_at"] >= F.col("_place")))
+        first = F.array_min(F.transform(counted, lambda w: w["start_ms"]))
+    ranged = rows.withColumn("first_ms", first).withColumn("last_ms", floor_to(F.col("ts_ms"), slide_ms))
+    return ranged.where("first_ms <= last_ms")
+
+
+def newly_covered(ranges: DataFrame, key: str, size_ms: int, slide_ms: int) -> DataFrame:
+    """Cut ranges of windows (key, first_ms, last_ms) so that those of a key don't overlap and cover the same.
+
+    A key's ranges are taken span by span, so one that is always there isn't gathered in one task.  Ranges
+    are shorter than spans; those that reach into the next span are looked at there too.
+    """
+    span_ms = slide_ms * max(WINDOWS_PER_SPAN, -(-size_ms // slide_ms))
+    own, reached = floor_to(F.col("first_ms"), span_ms), floor_to(F.col("last_ms"), span_ms)
+    placed = ranges.withColumn("_own", own).withColumn("_span", F.explode(F.array_distinct(F.array(own, reached))))
+    earlier = (Window.partitionBy(key, "_span").orderBy("first_ms", "last_ms")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (placed.withColumn("_covered", F.max("last_ms").over(earlier)).where("_span = _own")
+            .withColumn("first_ms", F.greatest("first_ms", F.col("_covered") + slide_ms))
+            .where("first_ms <= last_ms").select(key, "first_ms", "last_ms"))
+
+
 def site_uv_pv(rows: DataFrame, size_ms: int, slide_ms: int | None = None, delay_ms: int = 0,
                order_cols: str | Sequence[str] = "seq") -> DataFrame:
     """``start_ms, end_ms, uv, pv`` per window: exact distinct users and counted rows.
 
-    ``count(DISTINCT)`` is planned as two aggregations (first by window and user, then by
-    window), both with map-side partial aggregation, so one busy window does not gather its
-    raw rows in one task.
+    Rows stand for the range of windows they count in and are expanded only once they have been
+    counted per range, so the work doesn't grow with the number of windows that hold a row.
     """
-    counted = counted_window_rows(rows, size_ms, slide_ms, delay_ms, order_cols)
-    return (counted.groupBy("start_ms", "end_ms")
-                   .agg(F.count_distinct("user_name").alias("uv"), F.count(F.lit(1)).alias("pv")))
+    slide = slide_ms or size_ms
+    ranged = with_window_range(rows, size_ms, slide, delay_ms, order_cols)
+    visits = ranged.groupBy("user_name", "first_ms", "last_ms").agg(F.count(F.lit(1)).alias("pv"))
+    visitors = visits.where(F.col("user_name").isNotNull()).select("user_name", "first_ms", "last_ms")
+    if size_ms > slide:
+        visitors = newly_covered(visitors, "user_name", size_ms, slide)
+    none = F.lit(0).cast("long")
+    counts = (visits.select("first_ms", "last_ms", none.alias("uv"), "pv")
+              .unionByName(visitors.select("first_ms", "last_ms", F.lit(1).cast("long").alias("uv"), none.alias("pv")))
+              .groupBy("first_ms", "last_ms").agg(F.sum("uv").alias("uv"), F.sum("pv").alias("pv")))
+    starts = F.sequence("first_ms", "last_ms", F.lit(slide).cast("long"))
+    return (counts.withColumn("start_ms", F.explode(starts)).groupBy("start_ms")
+            .agg(F.sum("uv").alias("uv"), F.sum("pv").alias("pv"))
+            .select("start_ms", (F.col("start_ms") + size_ms).alias("end_ms"), "uv", "pv"))
 
 
 def with_event_time(df: DataFrame, ms_col: str = "ts_ms", out: str = "ts") -> DataFrame:

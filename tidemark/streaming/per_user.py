@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidemark.operators.joins import views_with_purchases
-from tidemark.operators.windows import WATERMARK_BASE
+from tidemark.operators.windows import WATERMARK_BASE, project_pairs
 from tidemark.streaming import runner, tables
 from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, previous_m, write_m
 
@@ -37,7 +37,8 @@ def start_user_pv(stream: DataFrame, out_dir: str, checkpoint: str,
                   available_now: bool = False) -> StreamingQuery:
     """Views per user, kept by Spark's state store and emitted in update mode: every batch
     writes the users it changed with their new totals."""
-    totals = stream.groupBy("user_name").agg(F.count(F.lit(1)).alias("pv"))
+    totals = project_pairs(stream, "user_name").groupBy("user_name").agg(F.sum("one").alias("pv"))
+
     def handle(changed: DataFrame, batch_id: int) -> None:
         tables.write_batch(changed, out_dir, batch_id)
 

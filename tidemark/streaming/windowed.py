@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.ratio import float_ratio_text
 from tidemark.functions.timefmt import event_time_text
 from tidemark.operators.ranking import top_urls_per_window
-from tidemark.operators.windows import WATERMARK_BASE, counted_window_rows, with_seen_max
+from tidemark.operators.windows import WATERMARK_BASE, counted_window_rows, with_event_time, with_seen_max
 from tidemark.streaming import runner, tables
 
 M_SCHEMA = "m bigint"
@@ -218,7 +218,7 @@ def watermarked(stream: DataFrame, delay: str = "2 seconds", ms_col: str = "ts_m
     of earlier micro-batches minus ``delay``.  It advances once per micro-batch, so rows in one
     batch are not judged against each other; use the carried-watermark streams above when the
     per-row rule must hold exactly."""
-    return stream.withColumn(ts_col, F.timestamp_millis(F.col(ms_col))).withWatermark(ts_col, delay)
+    return with_event_time(stream, ms_col, ts_col).withWatermark(ts_col, delay)
 
 
 def native_url_counts(stream: DataFrame, size: str = "1 second", slide: str | None = None,
