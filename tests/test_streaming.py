@@ -4,6 +4,7 @@ micro-batches, including a stop and a restart from the checkpoint with more inpu
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.parse import parse_click_lines, parsed_only
 from tidemark.operators import lateness, running, timers, window_metrics as wm
 from tidemark.sources.tables import PAGE_VIEWS_SCHEMA, CLICK_LOG_SCHEMA
-from tidemark.streaming import ingest, late_data, per_user, runner, tables, windowed
+from tidemark.session import path_exists
+from tidemark.streaming import ingest, late_data, notices, per_user, runner, tables, windowed
 
 from arrivals import Arrivals
 from comparing import multiset
@@ -159,3 +161,26 @@ def test_counted_relay_reports_its_records(spark, sf001):
     relayed.write.format("noop").mode("overwrite").save()
     assert relayed.count() == len({(r.partition, r.offset) for r in topic_messages(spark, sf001)
                                    .where("topic = 'click-events' AND value IS NOT NULL").collect()})
+
+
+def test_notices_are_sent_when_due_and_survive_a_restart(spark):
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    views = [(n, user, "./x", 1000 + n) for n, user in enumerate(["Mary", "Bob", "Mary", "crawler"] * 5)]
+
+    def run_until(count):
+        query = notices.start_follow_up_notices(box.stream(), box.path("out"), box.path("ckpt"), after_ms=4_000)
+        deadline = time.time() + 120
+        while time.time() < deadline and query.exception() is None:
+            if count(query):
+                break
+            time.sleep(0.5)
+        query.stop()
+        assert query.exception() is None
+
+    box.add(views)
+    run_until(lambda query: any(batch.numInputRows for batch in query.recentProgress))
+    run_until(lambda query: path_exists(spark, box.path("out/_spark_metadata"))
+              and spark.read.schema(notices.NOTICE_SCHEMA).parquet(box.path("out")).count() >= len(views))
+    sent = spark.read.schema(notices.NOTICE_SCHEMA).parquet(box.path("out")).collect()
+    assert sorted((row["seq"], row["user_name"]) for row in sent) == [(n, user) for n, user, _, _ in views]
+    assert all(row["sent_ms"] >= row["due_ms"] == row["processed_ms"] + 4_000 for row in sent)

@@ -272,18 +272,3 @@ def start_join(views: DataFrame, purchases: DataFrame, path: str, checkpoint: st
     arrival order; the file sink's log keeps the output exactly once across restarts."""
     return runner.start_files(views_with_purchases(views, purchases), path, checkpoint,
                               available_now)
-
-
-# Processing-time follow-ups -------------------------------------------------------------------
-
-def start_processing_time_follow_ups(stream: DataFrame, path: str, checkpoint: str,
-                                     after_seconds: int = 10,
-                                     available_now: bool = False) -> StreamingQuery:
-    """A notice ``after_seconds`` of wall-clock time after each view is processed.  The time a
-    view is processed is the start of its micro-batch, so results depend on when the stream
-    runs; the file sink keeps each notice exactly once."""
-    processed = F.current_timestamp()
-    notices = stream.select("seq", "user_name", processed.alias("processed_at"),
-                            (processed + F.make_interval(secs=F.lit(after_seconds)))
-                            .alias("notice_at"))
-    return runner.start_files(notices, path, checkpoint, available_now)
