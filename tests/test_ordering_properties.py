@@ -106,3 +106,15 @@ def test_order_buckets_stay_balanced_with_uneven_gaps(spark):
         lo, hi = bounds.get(r._order_bucket, (r.seq, r.seq))
         bounds[r._order_bucket] = (min(lo, r.seq), max(hi, r.seq))
     assert all(bounds[a][1] < bounds[b][0] for a, b in zip(by_bucket, by_bucket[1:]))
+
+
+def test_a_large_file_is_cut_into_buckets_by_line(spark):
+    # Made-up log lines: one file holds most of them, some twice.
+    lines = [("b", n // 2) for n in range(2000)] + [(name, n) for name in ("a", "c", None) for n in range(10)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint")
+    rows = ordering.with_order_buckets(df, ["file_name", "line_no"], rows_per_bucket=100, min_buckets=2).collect()
+    ordered = sorted((row["file_name"] or "", row["line_no"], row["_order_bucket"]) for row in rows)
+    buckets = [bucket for _, _, bucket in ordered]
+    assert buckets == sorted(buckets)
+    assert len(set(buckets)) >= 20 and max(buckets.count(bucket) for bucket in set(buckets)) <= 130
+    assert len(set(ordered)) == len(set(lines))

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_click_lines, parsed_only
-from tidemark.operators import lateness, running, timers, window_metrics as wm
-from tidemark.sources.tables import PAGE_VIEWS_SCHEMA, CLICK_LOG_SCHEMA
+from tidemark.operators import joins, lateness, running, timers, window_metrics as wm
+from tidemark.sources.tables import CLICK_LOG_SCHEMA, PAGE_VIEWS_SCHEMA, PURCHASES_SCHEMA
 from tidemark.session import path_exists
 from tidemark.streaming import ingest, late_data, notices, per_user, runner, tables, windowed
 
@@ -184,3 +184,19 @@ def test_notices_are_sent_when_due_and_survive_a_restart(spark):
     sent = spark.read.schema(notices.NOTICE_SCHEMA).parquet(box.path("out")).collect()
     assert sorted((row["seq"], row["user_name"]) for row in sent) == [(n, user) for n, user, _, _ in views]
     assert all(row["sent_ms"] >= row["due_ms"] == row["processed_ms"] + 4_000 for row in sent)
+
+
+def test_joined_streams_spread_a_user_and_pair_everything_once(spark):
+    # Made-up views and purchases, one purchase delivered twice; the second run starts from the checkpoint.
+    views = [(n, "crawler" if n % 3 else "Bob", "./x", 1000 + n) for n in range(60)]
+    bought = [(1, "crawler", 5, 2.5, "EUR"), (1, "crawler", 5, 2.5, "EUR"), (2, "Bob", 9, None, "EUR"), (3, "Ann", 9, 1.0, "EUR")]
+    seen, paid = Arrivals(spark, PAGE_VIEWS_SCHEMA), Arrivals(spark, PURCHASES_SCHEMA)
+    for first in (0, 1):
+        seen.add(views[first * 30:first * 30 + 30])
+        paid.add(bought[first * 2:first * 2 + 2])
+        run(per_user.start_join(seen.stream(), paid.stream(), seen.path("out"), seen.path("ckpt"), True))
+    got = spark.read.schema(per_user.JOIN_SCHEMA).parquet(seen.path("out"))
+    want = joins.views_with_purchases(spark.createDataFrame(views, PAGE_VIEWS_SCHEMA),
+                                      spark.createDataFrame(bought, PURCHASES_SCHEMA))
+    assert got.count() == 40 * 2 + 20
+    assert multiset(got.collect()) == multiset(want.collect())

@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 
 def views_with_purchases(views: DataFrame, purchases: DataFrame,
-                         key: str = "user_name") -> DataFrame:
+                         key: str = "user_name", spread: int = 1) -> DataFrame:
     """``user_name, seq, url, view_ts_ms, purchase_id, purchase_ts_ms, amount``: one row per
     (view, purchase) pair with an equal key, whatever their times; nothing expires.
 
     A plain inner equi-join: Spark picks the strategy at run time (a broadcast only when the
     purchase side is measured small), and adaptive skew handling splits the partition of a hot
     user instead of giving all its pairs to one task.
+
+    Streams have no such handling.  There ``spread`` deals each user's views over so many places and
+    copies the user's purchases, which are far fewer, to all of them; every pair still meets once.
     """
     v = views.select(F.col(key), "seq", "url", F.col("ts_ms").alias("view_ts_ms"))
     p = purchases.select(F.col(key), "purchase_id", F.col("ts_ms").alias("purchase_ts_ms"),
                          "amount")
-    return v.join(p, key, "inner").select(key, "seq", "url", "view_ts_ms", "purchase_id",
+    keys = [key]
+    if spread > 1:
+        keys.append("_place")
+        v = v.withColumn("_place", F.pmod(F.xxhash64("seq"), F.lit(spread)).cast("int"))
+        p = p.withColumn("_place", F.explode(F.array(*map(F.lit, range(spread)))))
+    return v.join(p, keys, "inner").select(key, "seq", "url", "view_ts_ms", "purchase_id",
                                           "purchase_ts_ms", "amount")

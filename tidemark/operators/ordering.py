@@ -18,7 +18,8 @@ Two bucketings exist:
   search over the bounds, so no extra shuffle is needed;
 * any other order key (for example ``file_name, line_no``) is bucketed by its first column:
   the distinct values of that column are range-partitioned once, and the resulting value ->
-  bucket map is checkpointed and joined back.  Rows with equal keys always share a bucket.
+  bucket map is checkpointed and joined back.  A value with many rows, such as one large log file, is
+  cut further by the second column.  Rows with equal keys always share a bucket.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def with_order_buckets(df: DataFrame, order_cols: str | Sequence[str],
     field = df.schema[order[0]] if len(order) == 1 else None
     if field is not None and isinstance(field.dataType, _INTEGRAL):
         return _buckets_by_quantiles(df, order[0], rows_per_bucket, min_buckets)
-    return _buckets_by_first_key(df, order[0], rows_per_bucket, min_buckets)
+    second = order[1] if len(order) > 1 and isinstance(df.schema[order[1]].dataType, _INTEGRAL) else None
+    return _buckets_by_first_key(df, order[0], second, rows_per_bucket, min_buckets)
 
 
 def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
@@ -99,30 +101,42 @@ def _buckets_by_quantiles(df: DataFrame, col: str, rows_per_bucket: int,
     return placed.withColumn(BUCKET, F.col(BUCKET).cast("long")).drop("_bucket_value_in")
 
 
-def _buckets_by_first_key(df: DataFrame, first: str, rows_per_bucket: int,
+def _buckets_by_first_key(df: DataFrame, first: str, second: str | None, rows_per_bucket: int,
                           min_buckets: int) -> DataFrame:
-    """Buckets for a composite order key, from its first column alone.
+    """Buckets for a composite order key, from its first column and, for values with many rows, the second.
 
     The distinct values of the first column are range-partitioned and each value's partition
     index becomes its bucket.  Range bounds are sampled with a seed that differs between
     executions, so the small value -> bucket map is checkpointed (reliably, to the shared
     checkpoint folder) before use: every later read, retry included, sees the same buckets.
-    All rows sharing a first-column value share a bucket.  The map is broadcast only when it
-    is known to be small; beyond that it is joined by a shuffle.
+    A value with more than ``rows_per_bucket`` rows is cut into ranges of equal width of the second
+    column.  The map is broadcast only when it is known to be small; beyond that it is joined by a
+    shuffle.
     """
+    place = F.col(second) if second else F.lit(0)
     # One pass over the input: every distinct first-column value with its row count.  The
     # result is small (one row per value) and checkpointed, so later steps read it, not the
     # input.
-    values = reliable(df.groupBy(first).agg(F.count(F.lit(1)).alias("_rows")))
+    values = reliable(df.groupBy(first).agg(F.count(F.lit(1)).alias("_rows"), F.min(place).alias("_low"),
+                                            F.max(place).alias("_high")))
     totals = values.agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("distinct")).first()
     rows, distinct_values = int(totals["rows"] or 0), int(totals["distinct"])
     buckets = max(1, min(bucket_count(rows, rows_per_bucket, min_buckets), distinct_values))
-    mapping = reliable(values.select(first)
+    cuts = F.ceil(F.col("_rows") / rows_per_bucket) if second else F.lit(1).cast("long")
+    mapping = reliable(values.withColumn("_cuts", cuts)
                              .repartitionByRange(buckets, F.col(first).asc_nulls_first())
-                             .withColumn(BUCKET, F.spark_partition_id().cast("long")))
+                             .withColumn("_range", F.spark_partition_id().cast("long")))
+    # Values of a range share its buckets in their order; each cut starts another one.
+    earlier = (Window.partitionBy("_range").orderBy(F.col(first).asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    mapping = mapping.select(F.col(first).alias("_first"), "_cuts", "_low", (F.col("_high") - F.col("_low") + 1).alias("_width"), (
+        F.col("_range") * MAX_BUCKETS + F.coalesce(F.sum(F.col("_cuts") - 1).over(earlier), F.lit(0))).alias("_from"))
     if distinct_values <= BROADCAST_MAP_LIMIT:
         mapping = F.broadcast(mapping)
-    return df.join(mapping, df[first].eqNullSafe(mapping[first]), "inner").drop(mapping[first])
+    cut = F.floor((place - F.col("_low")) / F.col("_width") * F.col("_cuts"))
+    bucket = F.col("_from") + F.coalesce(F.least(cut, F.col("_cuts") - 1), F.lit(0))
+    joined = df.join(mapping, df[first].eqNullSafe(F.col("_first")), "inner")
+    return joined.withColumn(BUCKET, bucket.cast("long")).drop("_first", "_cuts", "_low", "_width", "_from")
 
 
 def reliable(df: DataFrame) -> DataFrame:

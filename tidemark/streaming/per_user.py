@@ -22,6 +22,8 @@ from tidemark.operators.windows import WATERMARK_BASE, project_pairs
 from tidemark.streaming import runner, tables
 from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, previous_m, write_m
 
+# Places in the join's state that the views of one user are dealt to.
+SPREAD = 8
 USER_PV_SCHEMA = "user_name string, pv bigint"
 LEADER_SCHEMA = "pv bigint, at bigint, who string"
 FOLLOW_UP_SCHEMA = "user_name string, fire_ms bigint"
@@ -269,6 +271,7 @@ def start_join(views: DataFrame, purchases: DataFrame, path: str, checkpoint: st
                available_now: bool = False) -> StreamingQuery:
     """Views and purchases joined by user as both streams arrive.  Without watermarks Spark
     keeps both sides as state for ever, so every pair is emitted exactly once whatever the
-    arrival order; the file sink's log keeps the output exactly once across restarts."""
-    return runner.start_files(views_with_purchases(views, purchases), path, checkpoint,
+    arrival order; the file sink's log keeps the output exactly once across restarts.  A user's
+    views are spread over ``SPREAD`` places of the state."""
+    return runner.start_files(views_with_purchases(views, purchases, spread=SPREAD), path, checkpoint,
                               available_now)
