@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.plans import ingest_jobs, text_jobs, user_jobs, visit_jobs, window_jobs
+from tidemark.plans import (change_history, corrections, ingest_jobs, shop_jobs, text_jobs, user_jobs, visit_jobs,
+                            window_jobs)
 
 from comparing import assert_same_rows
 
@@ -27,6 +28,11 @@ CASES = [
     (user_jobs.two_stream_join_job, user_jobs.TWO_STREAM_JOIN_SQL),
     (visit_jobs.user_sessions_job, visit_jobs.USER_SESSIONS_SQL),
     (visit_jobs.purchase_last_view_job, visit_jobs.PURCHASE_LAST_VIEW_SQL),
+    (shop_jobs.page_flow_job, shop_jobs.PAGE_FLOW_SQL),
+    (shop_jobs.purchase_funnel_job, shop_jobs.PURCHASE_FUNNEL_SQL),
+    (change_history.user_table_history_job, change_history.USER_TABLE_HISTORY_SQL),
+    (change_history.change_feed_breaks_job, change_history.CHANGE_FEED_BREAKS_SQL),
+    (corrections.url_views_backfill_job, corrections.URL_VIEWS_BACKFILL_SQL),
     (user_jobs.lateness_audit_job, user_jobs.LATENESS_AUDIT_SQL),
     (user_jobs.url_views_with_lateness_job, user_jobs.URL_VIEWS_WITH_LATENESS_SQL),
     (user_jobs.too_late_events_job, user_jobs.TOO_LATE_EVENTS_SQL),

@@ -42,7 +42,7 @@ SELECT 'testkafka' AS topic, CAST(NULL AS BLOB) AS key, encode('你好 ' || id |
 FROM user_info
 """
 
-_FEED_SQL = """
+FEED_SQL = """
 feed AS (
   SELECT 'test' AS db, 'user_info' AS tbl, 'r' AS op, CAST(0 AS BIGINT) AS pos,
          CAST(NULL AS BIGINT) AS ts_ms,
@@ -53,9 +53,9 @@ feed AS (
   SELECT db, tbl, op, pos, ts_ms, "before", "after" FROM user_changes
   WHERE db IN ('test') AND db || '.' || tbl IN ('test.user_info'))"""
 
-CDC_CHANGE_FEED_SQL = f"WITH {_FEED_SQL}\nSELECT * FROM feed\n"
+CDC_CHANGE_FEED_SQL = f"WITH {FEED_SQL}\nSELECT * FROM feed\n"
 
-CDC_CURRENT_STATE_SQL = f"""WITH {_FEED_SQL},
+CDC_CURRENT_STATE_SQL = f"""WITH {FEED_SQL},
 keyed AS (
   SELECT CASE WHEN "after" IS NULL THEN "before".id ELSE "after".id END AS k, op, "after", pos FROM feed),
 latest AS (

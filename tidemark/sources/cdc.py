@@ -71,16 +71,19 @@ def latest(events: DataFrame, *keys: str) -> DataFrame:
     return events.groupBy(*keys).agg(event.alias("_e")).select(*keys, "_e.pos", "_e.op", "_e.after")
 
 
-def latest_per_key(events: DataFrame, key: str = "id", within: Sequence[str] = ()) -> DataFrame:
-    """``within, _key, pos, op, after``: the event that decides on each row, of each table if ``within``
-    names the table's columns.
+def telling_events(events: DataFrame, key: str = "id") -> DataFrame:
+    """The events that say something about a row, with the row's ``_key``.
 
-    Events without a key, and those other than deletes without an after image, say nothing about a
-    row and are passed over.
+    Those without a key, and those other than deletes without an after image, are passed over.
     """
-    telling = events.withColumn("_key", event_key(key)).where(
+    return events.withColumn("_key", event_key(key)).where(
         F.col("_key").isNotNull() & ((F.col("op") == "d") | F.col("after").isNotNull()))
-    return latest(telling, *within, "_key")
+
+
+def latest_per_key(events: DataFrame, key: str = "id", within: Sequence[str] = ()) -> DataFrame:
+    """``within, _key, pos, op, after``: the event that decides on each row, of each table if ``within``
+    names the table's columns."""
+    return latest(telling_events(events, key), *within, "_key")
 
 
 def current_state(events: DataFrame, key: str = "id",
