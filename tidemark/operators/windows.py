@@ -78,19 +78,33 @@ def slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step
     arrival of each slot of that length tells.  Minima over all later slots are taken span by
     span, with one carried value per span.
     """
-    slots = (df.where(F.col("ts_ms").isNotNull())
-             .groupBy(floor_to(F.col("ts_ms"), step_ms).alias("_slot")).agg(F.min(place).alias("_first")))
-    windows = assign_windows(slots.select("_slot"), size_ms, slide_ms, "_slot")
-    marks = (slots.select(F.col("_slot").alias("_at"), "_first")
-             .unionByName(windows.withColumn("_at", F.col("end_ms") + delay_ms), allowMissingColumns=True)
-             .withColumn("_span", floor_to(F.col("_at"), step_ms * SLOTS_PER_SPAN)))
+    timed = df.where(F.col("ts_ms").isNotNull())
+    slots = timed.groupBy(floor_to(F.col("ts_ms"), step_ms).alias("_slot")).agg(F.min(place).alias("_first"))
+    none = F.lit(None).cast(slots.schema["_first"].dataType)
+    last = floor_to(F.col("_slot"), slide_ms)
+    starts = F.filter(F.array(*[last - hop * slide_ms for hop in range(math.ceil(size_ms / slide_ms))]),
+                      lambda start: start + size_ms > F.col("_slot"))
+    arrival = F.struct(F.col("_slot").alias("_at"), "_first", F.lit(None).cast("long").alias("start_ms"))
+    closings = F.transform(starts, lambda start: F.struct(
+        (start + size_ms + delay_ms).alias("_at"), none.alias("_first"), start.alias("start_ms")))
+    span_ms = step_ms * SLOTS_PER_SPAN
+    marks = (slots.select("_slot", F.inline(F.concat(F.array(arrival), closings)))
+             .withColumn("_span", floor_to(F.col("_at"), span_ms)))
+
+    # Closings stand in the span of their slot or in one of the next, which may be without arrivals.
+    span = floor_to(F.col("ts_ms"), span_ms).alias("_from")
+    following = F.sequence("_from", F.col("_from") + math.ceil((size_ms + delay_ms) / span_ms) * span_ms,
+                           F.lit(span_ms).cast("long"))
     later_spans = Window.orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
-    later = (marks.groupBy("_span").agg(F.min("_first").alias("_first"))
+    later = (timed.groupBy(span).agg(F.min(place).alias("_first"))
+             .select("_from", "_first", F.explode(following).alias("_span"))
+             .groupBy("_span").agg(F.min(F.when(F.col("_span") == F.col("_from"), F.col("_first"))).alias("_first"))
              .select("_span", F.min("_first").over(later_spans).alias("_later")))
     from_here_on = Window.partitionBy("_span").orderBy(F.desc("_at"))
-    return (marks.withColumn("_here", F.min("_first").over(from_here_on)).where("end_ms is not null")
+    return (marks.withColumn("_here", F.min("_first").over(from_here_on)).where("start_ms is not null")
             .join(later, "_span").groupBy("_slot").agg(F.collect_list(F.struct(
-                "start_ms", "end_ms", F.least("_here", "_later").alias("closed_at"))).alias("_windows")))
+                "start_ms", (F.col("start_ms") + size_ms).alias("end_ms"),
+                F.least("_here", "_later").alias("closed_at"))).alias("_windows")))
 
 
 def counted_window_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None,
