@@ -35,9 +35,12 @@ def strip_control(c: Column) -> Column:
 
 
 def parse_click_lines(lines: DataFrame, value_col: str = "value",
-                      keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+                      keep: tuple[str, ...] = ("file_name", "line_no"), for_windows: bool = False) -> DataFrame:
     """One row per line: the ``keep`` columns, then ``user_name, url, ts_ms, reject_reason``.
 
+    ``for_windows`` also rejects lines whose time no window can hold.  One broken clock would otherwise
+    stop a windowed job, or make all later clicks late.
+
     The work is staged in successive projections (fields, stripped fields, number, reason), so
     that each split and pattern runs once per line; nested inside conditional expressions they
     would be evaluated again for every output column.
@@ -54,6 +57,8 @@ def parse_click_lines(lines: DataFrame, value_col: str = "value",
     staged = staged.withColumn("_ts", F.when(number.rlike(_INTEGER), number.try_cast("bigint")))
     reason = (F.when(F.col("_null") | ~F.col("_enough"), F.lit(MISSING_FIELD))
                .when(F.col("_ts").isNull(), F.lit(BAD_NUMBER)))
+    if for_windows:
+        reason = reason.when(~F.col("_ts").between(-FURTHEST_TIME, FURTHEST_TIME), F.lit(TIME_OUT_OF_RANGE))
     staged = staged.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return staged.select(*keep, F.when(ok, F.col("_user")).alias("user_name"),
@@ -61,17 +66,6 @@ def parse_click_lines(lines: DataFrame, value_col: str = "value",
                          F.when(ok, F.col("_ts")).alias("ts_ms"), "reject_reason")
 
 
-def within_time_range(parsed: DataFrame) -> DataFrame:
-    """Parsed lines, of which those whose time no window can hold are rejected too.
-
-    One broken clock would otherwise stop a windowed job, or make all later clicks late.
-    """
-    far = F.col("reject_reason").isNull() & ~F.col("ts_ms").between(-FURTHEST_TIME, FURTHEST_TIME)
-    return parsed.withColumns({
-        "reject_reason": F.when(far, F.lit(TIME_OUT_OF_RANGE)).otherwise(F.col("reject_reason")),
-        **{name: F.when(~far, F.col(name)) for name in ("user_name", "url", "ts_ms")}})
-
-
 def parsed_only(parsed: DataFrame) -> DataFrame:
     """The lines that parsed."""
     return parsed.where(F.col("reject_reason").isNull())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.parse import parse_click_lines, parsed_only, within_time_range
+from tidemark.functions.parse import parse_click_lines, parsed_only
 from tidemark.operators.ranking import top_urls_per_window
 from tidemark.operators.windows import WATERMARK_BASE, url_window_counts
 from tidemark.plans.late_data import write_table
@@ -141,7 +141,7 @@ def kafka_click_top_urls_job(spark: SparkSession, tables_dir: str, n: int = 2) -
     """Top URLs per 10 s window sliding by 5 s from click lines carried in the topic.  A topic
     has no single arrival order, so no row is dropped as late."""
     values = kafka.record_values(topic_messages(spark, tables_dir), CLICK_TOPIC)
-    clicks = parsed_only(within_time_range(parse_click_lines(values, keep=("partition", "offset"))))
+    clicks = parsed_only(parse_click_lines(values, keep=("partition", "offset"), for_windows=True))
     unjudged = clicks.withColumn(WATERMARK_BASE, F.lit(None).cast("long"))
     return top_urls_per_window(url_window_counts(unjudged, 10_000, 5_000), n)
 

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only, within_time_range
+from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only
 from tidemark.operators import lateness
 from tidemark.operators.window_metrics import top_urls, window_report
 from tidemark.operators.windows import with_seen_max
@@ -40,7 +40,7 @@ def late_data_outputs(lines: DataFrame, size_ms: int = 10_000, delay_ms: int = 2
     With ``keep_statused`` the parsed, watermarked lines, which feed two outputs, are
     persisted; a lost executor's blocks are then recomputed from lineage.
     """
-    parsed = within_time_range(parse_click_lines(lines, keep=order_cols))
+    parsed = parse_click_lines(lines, keep=order_cols, for_windows=True)
     clicks = parsed_only(parsed).drop("reject_reason")
     seen = with_seen_max(clicks, list(order_cols), unique_order=False)
     statused = lateness.with_lateness(seen, size_ms, delay_ms, lateness_ms, list(order_cols))
@@ -75,7 +75,7 @@ def run_late_data_job(lines: DataFrame, out_dir: str, size_ms: int = 10_000,
 def top_urls_report(lines: DataFrame, n: int = 2, size_ms: int = 10_000,
                     slide_ms: int = 5_000) -> tuple[DataFrame, DataFrame]:
     """Plan ``(report, rejected)`` for click log lines: one readable top-URL line per window."""
-    parsed = within_time_range(parse_click_lines(lines, keep=ARRIVAL_ORDER))
+    parsed = parse_click_lines(lines, keep=ARRIVAL_ORDER, for_windows=True)
     clicks = parsed_only(parsed).drop("reject_reason")
     seen = with_seen_max(clicks, list(ARRIVAL_ORDER), unique_order=False)
     ranked = top_urls(seen, n=n, size_ms=size_ms, slide_ms=slide_ms,

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only, within_time_range
+from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only
 from tidemark.operators import lateness
 from tidemark.operators.ordering import keyed_running_count
 from tidemark.streaming import runner, tables
@@ -85,7 +85,7 @@ def late_data_handler(out_dir: str, late_dir: str, state_dir: str, order_cols="s
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
         clicks = batch
         if parse_lines:
-            parsed = within_time_range(parse_click_lines(batch, keep=tuple(order_cols)))
+            parsed = parse_click_lines(batch, keep=tuple(order_cols), for_windows=True)
             tables.write_batch(rejected_only(parsed).select(*order_cols, "reject_reason"),
                                quarantine_dir, batch_id)
             clicks = parsed_only(parsed).drop("reject_reason")
