@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +27,8 @@ CHUNK_SCHEMA = "user_name string, chunk bigint, g_in array<bigint>, g_out array<
 ENTRY_SCHEMA = "user_name string, chunk bigint, entry bigint, before bigint"
 # Users with more rows than this are followed chunk by chunk.
 HEAVY_TIMES = 200_000
+# Rows of lighter users that are replayed together, about.
+ROWS_PER_GROUP = 500_000
 # Largest heavy-user list that is broadcast; a longer one is joined by a shuffle.
 HEAVY_BROADCAST_LIMIT = 100_000
 
@@ -204,18 +208,17 @@ def periodic_user_pv(clicks: DataFrame, period_ms: int = 10_000,
     # Rows per user bound the distinct times from above and need only a tiny partial
     # aggregation of one column; either path gives the same firings, so a user counted heavy
     # by this bound is still exact.
-    heavy = (clicks.groupBy(F.col(user_col).alias("user_name"))
-                   .agg(F.count(F.lit(1)).alias("times"))
-                   .where(F.col("times") > heavy_times)
-                   .select("user_name", F.lit(True).alias("heavy")))
-    heavy_users = heavy.count()
+    users = clicks.groupBy(F.col(user_col).alias("user_name")).agg(F.count(F.lit(1)).alias("times"))
+    heavy = users.where(F.col("times") > heavy_times).select("user_name", F.lit(True).alias("heavy"))
+    rows, heavy_users = users.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > heavy_times)).first()
     if heavy_users <= HEAVY_BROADCAST_LIMIT:
         heavy = F.broadcast(heavy)
     flagged = per_time.join(heavy, "user_name", "left").withColumn("side", F.lit(0))
     light = flagged.where(F.col("heavy").isNull()).drop("heavy")
     # Light users share groups: one pandas group per user would pay Arrow's per-group cost
     # once per user.  Each group holds about (light rows / groups) rows.
-    groups = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    groups = max(int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")),
+                 math.ceil(rows / ROWS_PER_GROUP))
     slot = F.pmod(F.xxhash64("user_name"), F.lit(groups))
     result = light.groupBy(slot.alias("_slot")).applyInPandas(make_users_replay(period_ms),
                                                               PERIODIC_SCHEMA)

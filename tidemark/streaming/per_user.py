@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidemark.operators import timers
 from tidemark.operators.joins import views_with_purchases
 from tidemark.operators.windows import WATERMARK_BASE, project_pairs
+from tidemark.session import path_exists
 from tidemark.streaming import runner, tables
 from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, previous_m, write_m
 
@@ -156,49 +158,32 @@ def start_follow_ups(stream: DataFrame, out_dir: str, state_dir: str, checkpoint
 
 TIMES_SCHEMA = "user_name string, ts_ms bigint, n bigint"
 PROGRESS_SCHEMA = "user_name string, last_fire bigint, upto bigint"
-STEP_SCHEMA = "user_name string, kind string, a bigint, b bigint"
 
 
-def make_advance(period_ms: int):
-    """Per user: continue the timer chain over the pending event times from the last final
-    firing, emitting firings at or before ``limit`` (they can no longer change).
-
-    Input rows: ``user_name, ts_ms, n, last_fire, upto, limit``; output rows of ``kind``
-    ``fire`` (fire_ms, pv), ``progress`` (last_fire, upto) and ``pending`` (ts_ms, n).  Built as
-    a closure so it ships to executors by value.
-    """
-    def advance(pdf: pd.DataFrame) -> pd.DataFrame:
-        user = pdf["user_name"].iloc[0]
-        pdf = pdf.sort_values("ts_ms")
-        last = pdf["last_fire"].iloc[0]
-        last = None if pd.isna(last) else int(last)
-        upto = 0 if pd.isna(pdf["upto"].iloc[0]) else int(pdf["upto"].iloc[0])
-        limit = int(pdf["limit"].iloc[0])
-        times = pdf["ts_ms"].to_numpy().astype("int64")
-        views = pdf["n"].to_numpy().astype("int64")
-        cumulative = np.cumsum(views)
-        out = []
-        start = 0 if last is None else int(np.searchsorted(times, last, side="right"))
-        while start < len(times):
-            fire = int(times[start]) + period_ms
-            if fire > limit:
-                break
-            j = int(np.searchsorted(times, fire, side="right"))
-            out.append((user, "fire", fire, upto + int(cumulative[j - 1])))
-            last, start = fire, j
-        consumed = int(cumulative[start - 1]) if start > 0 else 0
-        out.append((user, "progress", last, upto + consumed))
-        out.extend((user, "pending", int(t), int(v))
-                   for t, v in zip(times[start:], views[start:]))
-        return pd.DataFrame(out, columns=["user_name", "kind", "a", "b"])
-    return advance
-
-
-def _advance_users(spark: SparkSession, pending: DataFrame, progress: DataFrame, limit: int,
-                   period_ms: int) -> DataFrame:
-    joined = (pending.join(progress, "user_name", "left")
-                     .withColumn("limit", F.lit(limit).cast("long")))
-    return joined.groupBy("user_name").applyInPandas(make_advance(period_ms), STEP_SCHEMA)
+def _advance(pending: DataFrame, progress: DataFrame, limit: int | None, period_ms: int, out_dir: str,
+             batch_id: int | str) -> tuple[DataFrame, DataFrame]:
+    """Continue every user's timers over the pending views from its last final firing and write the
+    firings up to ``limit`` (all without one).  Returns the new progress and pending views."""
+    met = pending.join(progress, "user_name", "left")
+    counted = F.coalesce(F.col("ts_ms") <= F.col("last_fire"), F.lit(False))
+    waiting = met.where(~counted).select("user_name", "ts_ms", "n")
+    # Views at or before the last firing set no timer; later firings count them.
+    behind = met.where(counted).select("user_name", "last_fire", F.col("n").alias("upto"))
+    reached = progress.unionByName(behind).groupBy("user_name").agg(
+        F.max("last_fire").alias("last_fire"), F.sum("upto").cast("long").alias("upto"))
+    fires = timers.periodic_user_pv(waiting, period_ms, weight_col="n")
+    if limit is not None:
+        fires = fires.where(F.col("fire_ms") <= limit)
+    fires = fires.join(reached.select("user_name", "upto"), "user_name", "left").select(
+        "user_name", "fire_ms", (F.col("pv") + F.coalesce("upto", F.lit(0))).alias("pv"))
+    tables.write_batch(fires, out_dir, batch_id)
+    written = tables.read_batch(pending.sparkSession, out_dir, batch_id, "user_name string, fire_ms bigint, pv bigint")
+    # Firings and counts only grow, so the largest are the latest.
+    progress = (reached.unionByName(written.toDF("user_name", "last_fire", "upto")).groupBy("user_name")
+                       .agg(F.max("last_fire").alias("last_fire"), F.max("upto").alias("upto")))
+    left = waiting.join(progress, "user_name", "left").where(
+        F.col("last_fire").isNull() | (F.col("ts_ms") > F.col("last_fire")))
+    return progress, left.select("user_name", "ts_ms", "n")
 
 
 def start_periodic_user_pv(stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
@@ -209,60 +194,49 @@ def start_periodic_user_pv(stream: DataFrame, out_dir: str, state_dir: str, chec
     A timer firing at ``F`` is final once no row at or before ``F`` can still arrive, i.e. once
     the largest event time seen passes ``F + allowed_lateness_ms``.  State per user is its last
     final firing with the views counted up to it, plus the event times after it (pending);
-    each batch continues every touched user's chain as far as it is final.  State therefore
+    each batch continues the users' timers as far as they are final.  State therefore
     spans the allowed lateness, not the stream's history.  Without an allowed lateness every
-    firing waits for :func:`flush_periodic_user_pv` at the end of input.
+    firing waits for :func:`flush_periodic_user_pv` at the end of input; a batch then only adds its
+    views per user and event time to the state and rewrites none of it.
     """
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = batch_df.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
+        if allowed_lateness_ms is None:
+            tables.write_batch(fresh, f"{state_dir}/arrived", batch_id)
+            return
         m_prev = previous_m(spark, state_dir, batch_id)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         pending = (tables.read_version(spark, f"{state_dir}/pending", batch_id - 1, TIMES_SCHEMA)
-                   or tables.empty(spark, TIMES_SCHEMA))
+                   or tables.empty(spark, TIMES_SCHEMA)).unionByName(fresh)
         progress = (tables.read_version(spark, f"{state_dir}/progress", batch_id - 1,
                                         PROGRESS_SCHEMA) or tables.empty(spark, PROGRESS_SCHEMA))
-        fresh = batch.groupBy("user_name", "ts_ms").agg(F.count(F.lit(1)).alias("n"))
-        pending = (pending.unionByName(fresh).groupBy("user_name", "ts_ms")
-                          .agg(F.sum("n").cast("long").alias("n")))
-        m_new = batch_max(batch, m_prev)
-        final_upto = (-(1 << 62) if allowed_lateness_ms is None or m_new is None
-                      else m_new - allowed_lateness_ms)
-        _write_steps(spark, _advance_users(spark, pending, progress, final_upto, period_ms),
-                     progress, out_dir, state_dir, batch_id)
+        m_new = batch_max(fresh, m_prev)
+        limit = -(1 << 62) if m_new is None else m_new - allowed_lateness_ms
+        progress, pending = _advance(pending, progress, limit, period_ms, out_dir, batch_id)
+        tables.write_version(progress, f"{state_dir}/progress", batch_id)
+        tables.write_version(pending, f"{state_dir}/pending", batch_id)
         write_m(spark, state_dir, batch_id, m_new)
-        batch.unpersist()
+        fresh.unpersist()
     return runner.start_foreach_batch(stream, handle, checkpoint, available_now)
 
 
-def _write_steps(spark: SparkSession, steps: DataFrame, progress: DataFrame, out_dir: str,
-                 state_dir: str, batch_id) -> None:
-    steps = steps.persist(StorageLevel.MEMORY_AND_DISK)
-    tables.write_batch(steps.where(F.col("kind") == "fire")
-                            .select("user_name", F.col("a").alias("fire_ms"), F.col("b").alias("pv")),
-                       out_dir, batch_id)
-    if isinstance(batch_id, int):
-        moved = steps.where(F.col("kind") == "progress").select(
-            "user_name", F.col("a").alias("last_fire"), F.col("b").alias("upto"))
-        kept = progress.join(moved.select("user_name"), "user_name", "left_anti")
-        tables.write_version(kept.unionByName(moved), f"{state_dir}/progress", batch_id)
-        tables.write_version(steps.where(F.col("kind") == "pending")
-                                  .select("user_name", F.col("a").alias("ts_ms"),
-                                          F.col("b").alias("n")),
-                             f"{state_dir}/pending", batch_id)
-    steps.unpersist()
-
-
 def flush_periodic_user_pv(spark: SparkSession, out_dir: str, state_dir: str,
                            period_ms: int = 10_000,
                            allowed_lateness_ms: int | None = None) -> None:
     """End of input: fire every timer still pending."""
-    version = tables.latest_version(spark, f"{state_dir}/m", M_SCHEMA)
-    if version is None:
-        return
-    pending = tables.read_version(spark, f"{state_dir}/pending", version, TIMES_SCHEMA)
-    progress = tables.read_version(spark, f"{state_dir}/progress", version, PROGRESS_SCHEMA)
-    steps = _advance_users(spark, pending, progress, (1 << 62), period_ms)
-    _write_steps(spark, steps, progress, out_dir, state_dir, tables.FINAL_BATCH)
+    if allowed_lateness_ms is None:
+        if not path_exists(spark, f"{state_dir}/arrived"):
+            return
+        pending = tables.read_batches(spark, f"{state_dir}/arrived", TIMES_SCHEMA)
+        progress = tables.empty(spark, PROGRESS_SCHEMA)
+    else:
+        version = tables.latest_version(spark, f"{state_dir}/m", M_SCHEMA)
+        if version is None:
+            return
+        pending = tables.read_version(spark, f"{state_dir}/pending", version, TIMES_SCHEMA)
+        progress = tables.read_version(spark, f"{state_dir}/progress", version, PROGRESS_SCHEMA)
+    _advance(pending, progress, None, period_ms, out_dir, tables.FINAL_BATCH)
 
 
 # Join ----------------------------------------------------------------------------------------

@@ -23,6 +23,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int | str) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int | str, schema: str) -> DataFrame:
+    """What one batch has written."""
+    return spark.read.schema(schema).parquet(f"{root}/batch={batch_id}")
+
+
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Everything written under ``root`` by all batches (the batch folder is not a column)."""
     return (spark.read.schema(schema).option("basePath", root)
