@@ -26,6 +26,8 @@ from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, p
 
 # Places in the join's state that the views of one user are dealt to.
 SPREAD = 8
+# States that the last views of all users are kept in.
+USER_GROUPS = 2048
 USER_PV_SCHEMA = "user_name string, pv bigint"
 LEADER_SCHEMA = "pv bigint, at bigint, who string"
 FOLLOW_UP_SCHEMA = "user_name string, fire_ms bigint"
@@ -96,33 +98,44 @@ def current_leader(spark: SparkSession, state_dir: str) -> DataFrame:
 # Previous view -------------------------------------------------------------------------------
 
 def make_previous_views():
-    """The per-user state function, built as a closure so that it ships to executors by value
-    and needs only pandas there.  Each view is paired with the one before it; the user's last
-    view is kept as state."""
+    """The state function for one group of users, built as a closure so that it ships to executors by
+    value and needs only pandas there.  Each view is paired with the same user's view before it; each
+    user's last view is kept as state."""
     def previous_views(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-        last_seq, last_url, last_ts = state.get if state.exists else (None, None, None)
-        prev_url = pdf["url"].shift(1).astype(object)
-        prev_ts = pdf["ts_ms"].shift(1).astype(object)
-        if len(pdf):
-            prev_url.iloc[0] = last_url if last_seq is not None else None
-            prev_ts.iloc[0] = last_ts if last_seq is not None else None
-        out = pdf.assign(prev_url=prev_url.where(pd.notna(prev_url), None),
-                         prev_ts_ms=pd.array(prev_ts.tolist(), dtype="Int64"))
-        last = pdf.iloc[-1]
-        state.update((int(last["seq"]), None if pd.isna(last["url"]) else last["url"],
-                      int(last["ts_ms"])))
+        pdf = pd.concat(list(frames), ignore_index=True)
+        codes, users = pd.factorize(pdf["user_name"], use_na_sentinel=False)
+        order = np.lexsort((pdf["seq"].to_numpy(), codes))
+        pdf, codes = pdf.iloc[order], codes[order]
+        urls, times = pdf["url"].to_numpy(dtype=object), pdf["ts_ms"].to_numpy(dtype="int64")
+        urls[pd.isna(urls)] = None
+        # Sorted by code, the first view of each user stands in the order of ``users``.
+        first = np.r_[True, codes[1:] != codes[:-1]]
+        last = np.r_[first[1:], True]
+        names = [None if pd.isna(user) else user for user in users]
+        held = {user: (url, ts) for user, url, ts in zip(*state.get)} if state.exists else {}
+        before = [held.get(user) for user in names]
+        prev_urls, prev_times = np.roll(urls, 1), np.roll(times, 1)
+        prev_urls[first] = [view and view[0] for view in before]
+        prev_times[first] = [view[1] if view else 0 for view in before]
+        missing = np.zeros(len(pdf), dtype=bool)
+        missing[first] = [view is None for view in before]
+        held.update(zip(names, zip(urls[last].tolist(), times[last].tolist())))
+        state.update((list(held), [url for url, _ in held.values()], [ts for _, ts in held.values()]))
+        out = pdf.assign(prev_url=prev_urls, prev_ts_ms=pd.arrays.IntegerArray(prev_times, missing))
         yield out[["seq", "user_name", "url", "ts_ms", "prev_url", "prev_ts_ms"]]
     return previous_views
 
 
-def previous_event_stream(stream: DataFrame) -> DataFrame:
-    """Each view with the same user's previous view, across micro-batches.  The user's last
-    view is a per-key state value; no timers are needed."""
-    return (stream.groupBy("user_name")
-                  .applyInPandasWithState(make_previous_views(), PREVIOUS_SCHEMA,
-                                          "seq bigint, url string, ts_ms bigint", "append",
-                                          GroupStateTimeout.NoTimeout))
+def previous_event_stream(stream: DataFrame, groups: int = USER_GROUPS) -> DataFrame:
+    """Each view with the same user's previous view, across micro-batches.  Users share ``groups`` states
+    by a hash of their name, since calling Python for each user takes far longer than its few views; a
+    state holds the last view of each of its users.  No timers are needed."""
+    grouped = stream.select("seq", "user_name", "url", "ts_ms",
+                            F.pmod(F.xxhash64("user_name"), F.lit(groups)).alias("user_group"))
+    return (grouped.groupBy("user_group")
+                   .applyInPandasWithState(make_previous_views(), PREVIOUS_SCHEMA,
+                                           "users array<string>, urls array<string>, times array<bigint>", "append",
+                                           GroupStateTimeout.NoTimeout))
 
 
 # Follow-up notices ---------------------------------------------------------------------------
