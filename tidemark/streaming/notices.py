@@ -20,37 +20,40 @@ from tidemark.streaming import runner
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Timers need this state store.
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Views of one user wait in so many places, so that a very active user isn't held by one task.
-SPREAD = 16
+# Views wait in so many places, whoever they are from: calling Python for each user takes far longer than
+# its few views, and a very active user isn't held by one task.
+PLACES = 512
 NOTICE_SCHEMA = "seq bigint, user_name string, processed_ms bigint, due_ms bigint, sent_ms bigint"
 
 
 class FollowUps(StatefulProcessor):
-    """Keeps the views of each batch under the time when their notices are due."""
+    """Keeps the views of each batch under the time when their notices are due, in blocks of bounded size."""
 
     def __init__(self, after_ms: int) -> None:
         self.after_ms = after_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.waiting = handle.getMapState("waiting", "due_ms bigint", "seqs array<bigint>")
+        self.waiting = handle.getMapState("waiting", "due_ms bigint, block int", "seqs array<bigint>, users array<string>")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        due = timerValues.getCurrentProcessingTimeInMs() + self.after_ms
-        seqs = [seq for frame in rows for seq in frame["seq"].tolist()]
-        if self.waiting.containsKey((due,)):
-            seqs = [*self.waiting.getValue((due,))[0], *seqs]
-        self.waiting.updateValue((due,), (seqs,))
+        due, block = timerValues.getCurrentProcessingTimeInMs() + self.after_ms, 0
+        while self.waiting.containsKey((due, block)):
+            block += 1
+        for block, frame in enumerate(rows, block):
+            self.waiting.updateValue((due, block), (frame["seq"].tolist(), frame["user_name"].tolist()))
         self.handle.registerTimer(due)
         yield pd.DataFrame()
 
     def handleExpiredTimer(self, key: tuple, timerValues: TimerValues,
                            expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs()
-        seqs = list(self.waiting.getValue((due,))[0])
-        self.waiting.removeKey((due,))
-        yield pd.DataFrame({"seq": seqs, "user_name": key[0], "processed_ms": due - self.after_ms, "due_ms": due,
-                            "sent_ms": timerValues.getCurrentProcessingTimeInMs()})
+        due, block = expiredTimerInfo.getExpiryTimeInMs(), 0
+        while self.waiting.containsKey((due, block)):
+            seqs, users = self.waiting.getValue((due, block))
+            self.waiting.removeKey((due, block))
+            yield pd.DataFrame({"seq": list(seqs), "user_name": list(users), "processed_ms": due - self.after_ms,
+                                "due_ms": due, "sent_ms": timerValues.getCurrentProcessingTimeInMs()})
+            block += 1
 
     def close(self) -> None:
         pass
@@ -58,8 +61,8 @@ class FollowUps(StatefulProcessor):
 
 def follow_up_notices(views: DataFrame, after_ms: int = 10_000) -> DataFrame:
     """``seq, user_name, processed_ms, due_ms, sent_ms``: one notice for each view (seq, user_name)."""
-    place = F.pmod(F.xxhash64("seq"), F.lit(SPREAD)).alias("place")
-    return views.select("seq", "user_name", place).groupBy("user_name", "place").transformWithStateInPandas(
+    place = F.pmod(F.xxhash64("seq"), F.lit(PLACES)).alias("place")
+    return views.select("seq", "user_name", place).groupBy("place").transformWithStateInPandas(
         FollowUps(after_ms), NOTICE_SCHEMA, "Append", "ProcessingTime")
 
 
