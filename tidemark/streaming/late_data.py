@@ -82,13 +82,13 @@ def late_data_handler(out_dir: str, late_dir: str, state_dir: str, order_cols="s
     (``file_name, line_no, value``), parsed first, rejected lines going to ``quarantine_dir``."""
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
-        clicks = batch
+        # Parsed lines are kept rather than raw ones, so that each is parsed once.
+        batch = parse_click_lines(batch_df, keep=tuple(order_cols), for_windows=True) if parse_lines else batch_df
+        batch = clicks = batch.persist(StorageLevel.MEMORY_AND_DISK)
         if parse_lines:
-            parsed = parse_click_lines(batch, keep=tuple(order_cols), for_windows=True)
-            tables.write_batch(rejected_only(parsed).select(*order_cols, "reject_reason"),
+            tables.write_batch(rejected_only(batch).select(*order_cols, "reject_reason"),
                                quarantine_dir, batch_id)
-            clicks = parsed_only(parsed).drop("reject_reason")
+            clicks = parsed_only(batch).drop("reject_reason")
         m_prev = previous_m(spark, state_dir, batch_id)
         state_prev = (tables.read_version(spark, f"{state_dir}/open", batch_id - 1, STATE_SCHEMA)
                       or tables.empty(spark, STATE_SCHEMA))
