@@ -200,3 +200,24 @@ def test_joined_streams_spread_a_user_and_pair_everything_once(spark):
                                       spark.createDataFrame(bought, PURCHASES_SCHEMA))
     assert got.count() == 40 * 2 + 20
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_users_sharing_a_state_keep_their_own_previous_views(spark, clicks):
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    box.add_chunks(clicks, 3)
+    run(runner.start_files(per_user.previous_event_stream(box.stream(), groups=2), box.path("out"), box.path("ckpt"), True))
+    got = spark.read.schema(per_user.PREVIOUS_SCHEMA).parquet(box.path("out"))
+    assert multiset(got.collect()) == multiset(running.previous_event(spark.createDataFrame(clicks, PAGE_VIEWS_SCHEMA)).collect())
+
+
+def test_periodic_counts_that_wait_for_the_end_store_each_view_once(spark, clicks):
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    for half in (clicks[:200], clicks[200:]):
+        box.add_chunks(half, 2)
+        run(per_user.start_periodic_user_pv(box.stream(), box.path("out"), box.path("state"), box.path("ckpt"), 10_000,
+                                            None, True))
+    kept = tables.read_batches(spark, box.path("state/arrived"), per_user.TIMES_SCHEMA)
+    assert kept.agg(F.sum("n")).first()[0] == len(clicks)
+    per_user.flush_periodic_user_pv(spark, box.path("out"), box.path("state"), 10_000)
+    got = tables.read_batches(spark, box.path("out"), timers.PERIODIC_SCHEMA)
+    assert multiset(got.collect()) == multiset(timers.periodic_user_pv(spark.createDataFrame(clicks, PAGE_VIEWS_SCHEMA)).collect())

@@ -241,14 +241,15 @@ def flush_periodic_user_pv(spark: SparkSession, out_dir: str, state_dir: str,
     if allowed_lateness_ms is None:
         if not path_exists(spark, f"{state_dir}/arrived"):
             return
-        pending = tables.read_batches(spark, f"{state_dir}/arrived", TIMES_SCHEMA)
-        progress = tables.empty(spark, PROGRESS_SCHEMA)
-    else:
-        version = tables.latest_version(spark, f"{state_dir}/m", M_SCHEMA)
-        if version is None:
-            return
-        pending = tables.read_version(spark, f"{state_dir}/pending", version, TIMES_SCHEMA)
-        progress = tables.read_version(spark, f"{state_dir}/progress", version, PROGRESS_SCHEMA)
+        # Nothing has fired yet, so every timer starts from the user's first view.
+        arrived = tables.read_batches(spark, f"{state_dir}/arrived", TIMES_SCHEMA)
+        tables.write_batch(timers.periodic_user_pv(arrived, period_ms, weight_col="n"), out_dir, tables.FINAL_BATCH)
+        return
+    version = tables.latest_version(spark, f"{state_dir}/m", M_SCHEMA)
+    if version is None:
+        return
+    pending = tables.read_version(spark, f"{state_dir}/pending", version, TIMES_SCHEMA)
+    progress = tables.read_version(spark, f"{state_dir}/progress", version, PROGRESS_SCHEMA)
     _advance(pending, progress, None, period_ms, out_dir, tables.FINAL_BATCH)
 
 
