@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_click_lines, parsed_only
-from tidemark.operators import joins, lateness, running, timers, window_metrics as wm
+from tidemark.operators import joins, lateness, running, timers, window_metrics as wm, windows
 from tidemark.sources.tables import CLICK_LOG_SCHEMA, PAGE_VIEWS_SCHEMA, PURCHASES_SCHEMA
 from tidemark.session import path_exists
 from tidemark.streaming import ingest, late_data, notices, per_user, runner, tables, windowed
@@ -75,6 +75,23 @@ def test_late_data_stream_matches_batch(spark, clicks):
     assert multiset(got_late.collect()) == multiset(lateness.too_late_rows(statused).collect())
 
 
+@pytest.mark.parametrize("broadcast_slots", [windows.BROADCAST_SLOTS, 0])
+def test_status_is_told_by_first_arrivals_alone(spark, monkeypatch, clicks, broadcast_slots):
+    monkeypatch.setattr(windows, "BROADCAST_SLOTS", broadcast_slots)
+    views = spark.createDataFrame(clicks, PAGE_VIEWS_SCHEMA)
+    want = lateness.with_lateness(views).select("seq", "window_end_ms", "status").collect()
+    # The second half is judged after the largest event time of the first.
+    got, halves = [], [(clicks[:200], None), (clicks[200:], max(ts for *_, ts in clicks[:200]))]
+    for part, m_before in halves:
+        rows = spark.createDataFrame(part, PAGE_VIEWS_SCHEMA)
+        slots = windows.first_arrivals(rows, lateness.slot_length(10_000, 2_000, 60_000), "seq")
+        ends = lateness.window_ends(slots, 10_000, 2_000, 60_000)
+        judged = lateness.with_status(rows, ends, m_before)
+        got += judged.select("seq", "window_end_ms", "status").collect()
+    assert {row["status"] for row in got} == {lateness.ON_TIME, lateness.LATE_UPDATE, lateness.TOO_LATE}
+    assert multiset(got) == multiset(want)
+
+
 def test_per_user_streams_match_batch(spark, clicks):
     box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
     box.add_chunks(clicks, 5)

@@ -17,11 +17,15 @@ after every row, which makes results repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.ordering import keyed_running_count
-from tidemark.operators.windows import WATERMARK_BASE, floor_to, with_seen_max
+from tidemark.operators.windows import (WATERMARK_BASE, arrival_place, floor_to, sent_or_shuffled, slot_windows,
+                                        with_seen_max)
 
 ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
@@ -42,6 +46,42 @@ def with_lateness(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_00
                 .withColumn("status", status))
 
 
+def slot_length(size_ms: int, delay_ms: int, lateness_ms: int) -> int:
+    """The longest slots of event time whose first arrivals tell every row's status."""
+    return math.gcd(size_ms, delay_ms, lateness_ms)
+
+
+def window_ends(slots: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int) -> DataFrame:
+    """``_slot, closed_at, dropped_at``: the arrivals after which rows of a slot are late and too late,
+    null while there is none.  ``slots`` are the first arrivals of slots of :func:`slot_length`."""
+    def reached(after_ms: int, out: str) -> DataFrame:
+        windows = slot_windows(slots, size_ms, size_ms, after_ms, slot_length(size_ms, delay_ms, lateness_ms))
+        return windows.select("_slot", F.col("_windows")[0]["closed_at"].alias(out))
+    return reached(delay_ms, "closed_at").join(reached(delay_ms + lateness_ms, "dropped_at"), "_slot")
+
+
+def with_status(clicks: DataFrame, ends: DataFrame, m_before: int | None, size_ms: int = 10_000,
+                delay_ms: int = 2_000, lateness_ms: int = 60_000,
+                order_cols: str | Sequence[str] = "seq") -> DataFrame:
+    """Add ``window_end_ms`` and ``status`` as :func:`with_lateness` does, without the watermark and so
+    without sorting the rows.
+
+    ``ends`` are the persisted :func:`window_ends` of the same rows and ``m_before`` is the largest event
+    time of all rows before them.  Rows without an event time are in no window and too late.
+    """
+    place, end = arrival_place(order_cols), F.col("window_end_ms")
+
+    def passed(arrival: str, after_ms: int) -> Column:
+        here = F.coalesce(place > F.col(arrival), F.lit(False))
+        return here if m_before is None else here | (end + after_ms <= F.lit(m_before))
+    status = (F.when(F.col("ts_ms").isNull() | passed("dropped_at", delay_ms + lateness_ms), F.lit(TOO_LATE))
+               .when(passed("closed_at", delay_ms), F.lit(LATE_UPDATE)).otherwise(F.lit(ON_TIME)))
+    slot = floor_to(F.col("ts_ms"), slot_length(size_ms, delay_ms, lateness_ms))
+    return (clicks.withColumn("_slot", slot).join(sent_or_shuffled(ends), "_slot", "left")
+            .withColumn("window_end_ms", floor_to(F.col("ts_ms"), size_ms) + size_ms)
+            .withColumn("status", status).drop("_slot", "closed_at", "dropped_at"))
+
+
 def lateness_audit(clicks: DataFrame, size_ms: int = 10_000, delay_ms: int = 2_000,
                    lateness_ms: int = 60_000, order_cols="seq") -> DataFrame:
     """``seq, ts_ms, window_end_ms, watermark_ms, status`` for every row, null urls included."""

@@ -23,6 +23,8 @@ from tidemark.operators.ordering import prefix_max
 WATERMARK_BASE = "seen_max_ms"
 # Slots of event time that are handled by one task when looking for the arrivals that close windows.
 SLOTS_PER_SPAN = 4096
+# Slots whose windows are sent to every task rather than shuffled with the rows, when they are at hand.
+BROADCAST_SLOTS = 1_000_000
 # Windows of one visitor that are looked at together when their visits are merged.
 WINDOWS_PER_SPAN = 4096
 
@@ -69,17 +71,26 @@ def not_late(seen_max: str, delay_ms: int = 0, end_col: str = "end_ms") -> Colum
     return m.isNull() | (m < F.col(end_col) + F.lit(delay_ms))
 
 
-def slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step_ms: int,
-                 place: Column) -> DataFrame:
+def arrival_place(order_cols: str | Sequence[str]) -> Column:
+    """A row's place in arrival order."""
+    return F.col(order_cols) if isinstance(order_cols, str) else F.struct(*order_cols)
+
+
+def first_arrivals(df: DataFrame, step_ms: int, order_cols: str | Sequence[str]) -> DataFrame:
+    """``_slot, _first, _latest``: the earliest arrival and the largest event time of each slot of event
+    time that is ``step_ms`` long."""
+    return (df.where(F.col("ts_ms").isNotNull()).groupBy(floor_to(F.col("ts_ms"), step_ms).alias("_slot"))
+            .agg(F.min(arrival_place(order_cols)).alias("_first"), F.max("ts_ms").alias("_latest")))
+
+
+def slot_windows(slots: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step_ms: int) -> DataFrame:
     """``_slot, _windows``: the windows of each slot of event time, and where each one closes.
 
     A window closes at the first arrival (``closed_at``, null while there is none) whose event
     time reaches its end plus the delay.  ``step_ms`` divides sizes and delay, so the earliest
-    arrival of each slot of that length tells.  Minima over all later slots are taken span by
+    arrival of each slot of that length (see :func:`first_arrivals`) tells.  Minima over all later slots are taken span by
     span, with one carried value per span.
     """
-    timed = df.where(F.col("ts_ms").isNotNull())
-    slots = timed.groupBy(floor_to(F.col("ts_ms"), step_ms).alias("_slot")).agg(F.min(place).alias("_first"))
     none = F.lit(None).cast(slots.schema["_first"].dataType)
     last = floor_to(F.col("_slot"), slide_ms)
     starts = F.filter(F.array(*[last - hop * slide_ms for hop in range(math.ceil(size_ms / slide_ms))]),
@@ -92,11 +103,11 @@ def slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step
              .withColumn("_span", floor_to(F.col("_at"), span_ms)))
 
     # Closings stand in the span of their slot or in one of the next, which may be without arrivals.
-    span = floor_to(F.col("ts_ms"), span_ms).alias("_from")
+    span = floor_to(F.col("_slot"), span_ms).alias("_from")
     following = F.sequence("_from", F.col("_from") + math.ceil((size_ms + delay_ms) / span_ms) * span_ms,
                            F.lit(span_ms).cast("long"))
     later_spans = Window.orderBy(F.desc("_span")).rowsBetween(Window.unboundedPreceding, -1)
-    later = (timed.groupBy(span).agg(F.min(place).alias("_first"))
+    later = (slots.groupBy(span).agg(F.min("_first").alias("_first"))
              .select("_from", "_first", F.explode(following).alias("_span"))
              .groupBy("_span").agg(F.min(F.when(F.col("_span") == F.col("_from"), F.col("_first"))).alias("_first"))
              .select("_span", F.min("_first").over(later_spans).alias("_later")))
@@ -108,28 +119,38 @@ def slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, step
 
 
 def counted_window_rows(df: DataFrame, size_ms: int, slide_ms: int | None = None,
-                        delay_ms: int = 0, order_cols: str | Sequence[str] = "seq") -> DataFrame:
+                        delay_ms: int = 0, order_cols: str | Sequence[str] = "seq",
+                        windows: DataFrame | None = None) -> DataFrame:
     """Rows expanded to their windows, keeping only (row, window) pairs that are not late.
 
     Rows that carry the watermark they met are judged by it.  Otherwise a row is late for a
     window when it arrived after the row that closed it; this takes one shuffle of the rows by
-    slot of event time and no sort.  Rows without an event time are in no window.
+    slot of event time and no sort.  Rows without an event time are in no window.  ``windows`` may
+    give the windows of all slots (see :func:`slot_windows`), persisted by the caller.
     """
     if WATERMARK_BASE in df.columns:
         return assign_windows(df, size_ms, slide_ms).where(not_late(WATERMARK_BASE, delay_ms))
-    return (with_slot_windows(df, size_ms, slide_ms or size_ms, delay_ms, order_cols)
+    return (with_slot_windows(df, size_ms, slide_ms or size_ms, delay_ms, order_cols, windows)
             .select(*df.columns, "_place", F.inline("_windows"))
             .where(F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("_place"))).drop("closed_at", "_place"))
 
 
 def with_slot_windows(df: DataFrame, size_ms: int, slide_ms: int, delay_ms: int,
-                      order_cols: str | Sequence[str]) -> DataFrame:
+                      order_cols: str | Sequence[str], windows: DataFrame | None = None) -> DataFrame:
     """Rows with their ``_place`` in arrival order and the ``_windows`` of their slot."""
-    place = F.col(order_cols) if isinstance(order_cols, str) else F.struct(*order_cols)
     step = math.gcd(size_ms, slide_ms, delay_ms)
-    windows = slot_windows(df, size_ms, slide_ms, delay_ms, step, place)
-    return (df.withColumn("_slot", floor_to(F.col("ts_ms"), step)).join(windows.hint("shuffle_hash"), "_slot")
-            .withColumn("_place", place))
+    if windows is None:
+        slots = first_arrivals(df, step, order_cols)
+        windows = slot_windows(slots, size_ms, slide_ms, delay_ms, step).hint("shuffle_hash")
+    else:
+        windows = sent_or_shuffled(windows)
+    return (df.withColumn("_slot", floor_to(F.col("ts_ms"), step)).join(windows, "_slot")
+            .withColumn("_place", arrival_place(order_cols)))
+
+
+def sent_or_shuffled(slots: DataFrame) -> DataFrame:
+    """A persisted table of slots for a join with rows, which stay where they are if it is small."""
+    return F.broadcast(slots) if slots.count() <= BROADCAST_SLOTS else slots.hint("shuffle_hash")
 
 
 def url_window_counts(rows: DataFrame, size_ms: int, slide_ms: int | None = None,

@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.parse import parse_click_lines, parsed_only, rejected_only
 from tidemark.operators import lateness
 from tidemark.operators.ordering import keyed_running_count
+from tidemark.operators.windows import first_arrivals
 from tidemark.streaming import runner, tables
-from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, previous_m, write_m
+from tidemark.streaming.windowed import M_SCHEMA, batch_max, previous_m, write_m
 
 STATE_SCHEMA = "url string, window_end_ms bigint, on_time bigint, late bigint, emitted boolean"
 REVISION_SCHEMA = "url string, start_ms bigint, end_ms bigint, revision bigint, pv bigint"
@@ -34,31 +35,34 @@ def _revision(df: DataFrame, size_ms: int, revision, pv) -> DataFrame:
 
 
 def revisions_batch(clicks: DataFrame, m_prev: int | None, state_prev: DataFrame, order_cols,
-                    unique_order: bool | None, size_ms: int, delay_ms: int,
+                    size_ms: int, delay_ms: int,
                     lateness_ms: int) -> tuple[DataFrame, DataFrame, DataFrame, int | None,
                                                list[DataFrame]]:
     """One batch: ``(revisions, too_late rows, new state, new M, persisted frames)``; the
     caller unpersists the frames once the outputs are written."""
-    seen = carried_seen_max(clicks, m_prev, order_cols, unique_order)
-    statused = lateness.with_lateness(seen, size_ms, delay_ms, lateness_ms, order_cols)
-    statused = statused.persist(StorageLevel.MEMORY_AND_DISK)
-    kept = statused.where(F.col("url").isNotNull())
-    too_late = kept.where(F.col("status") == lateness.TOO_LATE)
-    counts = kept.groupBy("url", "window_end_ms").agg(
-        F.count(F.when(F.col("status") == lateness.ON_TIME, 1)).alias("b_on"),
-        F.count(F.when(F.col("status") == lateness.LATE_UPDATE, 1)).alias("b_late"))
-    merged = (state_prev.join(counts, ["url", "window_end_ms"], "full_outer")
-              .select("url", "window_end_ms",
-                      (F.coalesce("on_time", F.lit(0)) + F.coalesce("b_on", F.lit(0))).alias("on_time"),
-                      F.coalesce("late", F.lit(0)).alias("late_before"),
-                      (F.coalesce("late", F.lit(0)) + F.coalesce("b_late", F.lit(0))).alias("late"),
-                      F.coalesce("emitted", F.lit(False)).alias("emitted")))
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    m_new = batch_max(clicks, m_prev)
+    step = lateness.slot_length(size_ms, delay_ms, lateness_ms)
+    slots = first_arrivals(clicks, step, order_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    m_new = batch_max(slots, m_prev, "_latest")
+    ends = lateness.window_ends(slots, size_ms, delay_ms, lateness_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = lateness.with_status(clicks.where(F.col("url").isNotNull()), ends, m_prev, size_ms, delay_ms,
+                                lateness_ms, order_cols)
+    behind = kept.where(F.col("status") != lateness.ON_TIME).persist(StorageLevel.MEMORY_AND_DISK)
+    too_late = behind.where(F.col("status") == lateness.TOO_LATE)
+    late = behind.where(F.col("status") == lateness.LATE_UPDATE)
+
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def counts(rows: DataFrame, on_time, late_now) -> DataFrame:
+        return rows.select("url", "window_end_ms", on_time.alias("on_time"), none.alias("late_before"),
+                           late_now.alias("late"), F.lit(False).alias("emitted"))
+    merged = (state_prev.select("url", "window_end_ms", "on_time", F.col("late").alias("late_before"), "late", "emitted")
+              .unionByName(counts(kept.where(F.col("status") == lateness.ON_TIME), one, none))
+              .unionByName(counts(late, none, one)).groupBy("url", "window_end_ms")
+              .agg(*[F.sum(c).alias(c) for c in ("on_time", "late_before", "late")], F.max("emitted").alias("emitted"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     closed = F.lit(False) if m_new is None else F.col("window_end_ms") + delay_ms <= F.lit(m_new)
     firsts = merged.where(closed & ~F.col("emitted") & (F.col("on_time") > 0))
     first_rows = _revision(firsts, size_ms, F.lit(0), F.col("on_time"))
-    late = kept.where(F.col("status") == lateness.LATE_UPDATE)
     ranked = keyed_running_count(late, ["url", "window_end_ms"], order_cols, "k")
     late_rows = ranked.join(merged.select("url", "window_end_ms", "on_time", "late_before"),
                             ["url", "window_end_ms"])
@@ -69,11 +73,11 @@ def revisions_batch(clicks: DataFrame, m_prev: int | None, state_prev: DataFrame
     state = merged.where(alive).select(
         "url", "window_end_ms", "on_time", "late",
         (F.col("emitted") | (closed & (F.col("on_time") > 0))).alias("emitted"))
-    return first_rows.unionByName(late_rows), too_late, state, m_new, [statused, merged]
+    return first_rows.unionByName(late_rows), too_late, state, m_new, [merged, behind, ends, slots]
 
 
 def late_data_handler(out_dir: str, late_dir: str, state_dir: str, order_cols="seq",
-                      unique_order: bool | None = None, size_ms: int = 10_000,
+                      size_ms: int = 10_000,
                       delay_ms: int = 2_000, lateness_ms: int = 60_000,
                       too_late_cols=("seq", "user_name", "url", "ts_ms"),
                       parse_lines: bool = False, quarantine_dir: str | None = None
@@ -82,10 +86,11 @@ def late_data_handler(out_dir: str, late_dir: str, state_dir: str, order_cols="s
     (``file_name, line_no, value``), parsed first, rejected lines going to ``quarantine_dir``."""
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        # Parsed lines are kept rather than raw ones, so that each is parsed once.
-        batch = parse_click_lines(batch_df, keep=tuple(order_cols), for_windows=True) if parse_lines else batch_df
-        batch = clicks = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Parsed lines are kept, so that each is parsed once.  Clicks are read again instead: it is faster.
+        batch = clicks = batch_df
         if parse_lines:
+            batch = parse_click_lines(batch_df, keep=tuple(order_cols), for_windows=True)
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             tables.write_batch(rejected_only(batch).select(*order_cols, "reject_reason"),
                                quarantine_dir, batch_id)
             clicks = parsed_only(batch).drop("reject_reason")
@@ -93,14 +98,15 @@ def late_data_handler(out_dir: str, late_dir: str, state_dir: str, order_cols="s
         state_prev = (tables.read_version(spark, f"{state_dir}/open", batch_id - 1, STATE_SCHEMA)
                       or tables.empty(spark, STATE_SCHEMA))
         revisions, too_late, state, m_new, cached = revisions_batch(
-            clicks, m_prev, state_prev, order_cols, unique_order, size_ms, delay_ms, lateness_ms)
+            clicks, m_prev, state_prev, order_cols, size_ms, delay_ms, lateness_ms)
         tables.write_batch(too_late.select(*too_late_cols), late_dir, batch_id)
         tables.write_batch(revisions, out_dir, batch_id)
         tables.write_version(state, f"{state_dir}/open", batch_id)
         write_m(spark, state_dir, batch_id, m_new)
         for frame in cached:
             frame.unpersist()
-        batch.unpersist()
+        if parse_lines:
+            batch.unpersist()
     return handle
 
 
