@@ -5,7 +5,8 @@ judged against each other.  These streams apply the per-row rule of
 :mod:`tidemark.operators.windows` exactly, however the input is cut into batches:
 
 * the largest event time seen so far (``M``) is carried from batch to batch as state;
-* within a batch every row gets ``greatest(carried M, largest earlier time in the batch)``;
+* a row is late for windows that the carried ``M`` or an earlier row of the batch has closed, which
+  the first arrival in each slot of event time tells without sorting the batch;
 * partial aggregates of windows that can still change are carried as state;
 * a window is final - and emitted, once - as soon as ``M >= end + delay``, because every row
   arriving after that is late for it.  Windows still open at the end of input are emitted by
@@ -19,6 +20,7 @@ by its length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.ratio import float_ratio_text
 from tidemark.functions.timefmt import event_time_text
 from tidemark.operators.ranking import top_urls_per_window
-from tidemark.operators.windows import WATERMARK_BASE, counted_window_rows, with_event_time, with_seen_max
+from tidemark.operators.windows import (WATERMARK_BASE, counted_window_rows, first_arrivals, slot_windows,
+                                        with_event_time, with_seen_max)
 from tidemark.streaming import runner, tables
 
 M_SCHEMA = "m bigint"
@@ -38,7 +41,7 @@ M_SCHEMA = "m bigint"
 
 @dataclass(frozen=True)
 class WindowMetric:
-    """How one window metric is aggregated partially, merged and finalized."""
+    """How one window metric counts a single row (``partial``), merges such counts and finalizes them."""
     size_ms: int
     slide_ms: int | None
     delay_ms: int
@@ -51,7 +54,7 @@ class WindowMetric:
 
 
 def _url_partial(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("start_ms", "end_ms", "url").agg(F.count(F.lit(1)).alias("pv"))
+    return counted.select("start_ms", "end_ms", "url", F.lit(1).cast("long").alias("pv"))
 
 
 def _url_merge(parts: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def _url_merge(parts: DataFrame) -> DataFrame:
 
 
 def _user_partial(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("start_ms", "end_ms", "user_name").agg(F.count(F.lit(1)).alias("c"))
+    return counted.select("start_ms", "end_ms", "user_name", F.lit(1).cast("long").alias("c"))
 
 
 def _user_merge(parts: DataFrame) -> DataFrame:
@@ -72,8 +75,8 @@ def _uv_pv(closed: DataFrame) -> DataFrame:
 
 
 def _mean_partial(counted: DataFrame) -> DataFrame:
-    return counted.groupBy("user_name", "start_ms", "end_ms").agg(
-        F.sum(F.col("ts_ms").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n"))
+    return counted.select("user_name", "start_ms", "end_ms", F.col("ts_ms").cast("decimal(38,0)").alias("s"),
+                          F.lit(1).cast("long").alias("n"))
 
 
 def _mean_merge(parts: DataFrame) -> DataFrame:
@@ -164,30 +167,34 @@ def batch_max(batch: DataFrame, m_prev: int | None, ts_col: str = "ts_ms") -> in
 
 def window_batch_handler(metric: WindowMetric, out_dir: str, state_dir: str,
                          order_cols="seq") -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of a window stream."""
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        spark = batch_df.sparkSession
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+    """The ``foreachBatch`` function of a window stream.
+
+    A batch is read again for each step instead of being kept: that is faster, as no step needs it sorted
+    or shuffled.
+    """
+    size, slide, delay = metric.size_ms, metric.slide_ms or metric.size_ms, metric.delay_ms
+    step = math.gcd(size, slide, delay)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         m_prev = previous_m(spark, state_dir, batch_id)
         open_prev = (tables.read_version(spark, f"{state_dir}/open", batch_id - 1,
                                          metric.state_schema)
                      or tables.empty(spark, metric.state_schema))
-        rows = carried_seen_max(batch, m_prev, order_cols)
-        if metric.needs_url:
-            rows = rows.where(F.col("url").isNotNull())
-        counted = counted_window_rows(rows, metric.size_ms, metric.slide_ms, metric.delay_ms)
-        merged = metric.merge(open_prev.unionByName(metric.partial(counted)))
-        merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-        m_new = batch_max(batch, m_prev)
-        if m_new is None:
-            closes = F.lit(False)
-        else:
-            closes = F.col("end_ms") + metric.delay_ms <= F.lit(m_new)
-        tables.write_batch(metric.finalize(merged.where(closes)), out_dir, batch_id)
-        tables.write_version(merged.where(~closes), f"{state_dir}/open", batch_id)
+        slots = first_arrivals(batch, step, order_cols).persist(StorageLevel.MEMORY_AND_DISK)
+        m_new = batch_max(slots, m_prev, "_latest")
+        windows = slot_windows(slots, size, slide, delay, step).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch.where(F.col("url").isNotNull()) if metric.needs_url else batch
+        counted = counted_window_rows(rows, size, slide, delay, order_cols, windows)
+        if m_prev is not None:
+            counted = counted.where(F.col("end_ms") + delay > F.lit(m_prev))
+        parts = open_prev.unionByName(metric.partial(counted))
+        closes = F.lit(False) if m_new is None else F.col("end_ms") + delay <= F.lit(m_new)
+        tables.write_batch(metric.finalize(metric.merge(parts.where(closes))), out_dir, batch_id)
+        tables.write_version(metric.merge(parts.where(~closes)), f"{state_dir}/open", batch_id)
         write_m(spark, state_dir, batch_id, m_new)
-        merged.unpersist()
-        batch.unpersist()
+        windows.unpersist()
+        slots.unpersist()
     return handle
 
 
