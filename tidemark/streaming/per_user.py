@@ -147,7 +147,7 @@ def start_follow_ups(stream: DataFrame, out_dir: str, state_dir: str, checkpoint
     latest notice time; the users already notified at that time are the only state."""
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
-        batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch_df.select("seq", "user_name", "ts_ms")
         m_prev = previous_m(spark, state_dir, batch_id)
         last = (tables.read_version(spark, f"{state_dir}/last", batch_id - 1, FOLLOW_UP_SCHEMA)
                 or tables.empty(spark, FOLLOW_UP_SCHEMA))
@@ -155,15 +155,13 @@ def start_follow_ups(stream: DataFrame, out_dir: str, state_dir: str, checkpoint
         pairs = (seen.where(F.col(WATERMARK_BASE).isNotNull())
                      .select("user_name", (F.col(WATERMARK_BASE) - 1 + after_ms).alias("fire_ms"))
                      .distinct())
-        fresh = pairs.join(last, ["user_name", "fire_ms"], "left_anti").persist()
-        tables.write_batch(fresh, out_dir, batch_id)
+        tables.write_batch(pairs.join(last, ["user_name", "fire_ms"], "left_anti"), out_dir, batch_id)
+        fresh = tables.read_batch(spark, out_dir, batch_id, FOLLOW_UP_SCHEMA)
         m_new = batch_max(batch, m_prev)
         top = None if m_new is None else m_new - 1 + after_ms
         latest = fresh.unionByName(last).where(F.col("fire_ms") == F.lit(top)).distinct()
         tables.write_version(latest, f"{state_dir}/last", batch_id)
         write_m(spark, state_dir, batch_id, m_new)
-        fresh.unpersist()
-        batch.unpersist()
     return runner.start_foreach_batch(stream, handle, checkpoint, available_now)
 
 
