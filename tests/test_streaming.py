@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,6 +220,27 @@ def test_joined_streams_spread_a_user_and_pair_everything_once(spark):
     assert multiset(got.collect()) == multiset(want.collect())
 
 
+def test_joined_streams_keep_the_views_of_a_user_together(spark):
+    # Made-up views without any purchase, so that the state holds nothing but views.
+    seen, paid = Arrivals(spark, PAGE_VIEWS_SCHEMA), Arrivals(spark, PURCHASES_SCHEMA)
+    seen.add([(n, "Mary" if n % 2 else None, "./x", 1000 + n) for n in range(200)])
+    paid.add([])
+    query = per_user.start_join(seen.stream(), paid.stream(), seen.path("out"), seen.path("ckpt"), True)
+    run(query)
+    kept = [op["numRowsTotal"] for batch in query.recentProgress for op in batch["stateOperators"]]
+    assert kept and max(kept) < 10
+
+
+def test_packed_views_hold_every_view_once_in_short_lists():
+    # Made-up views; both bounds cut a user's views into several lists.
+    views = [(["Mary", "Bob"][n % 3 == 0], n, None if n % 5 == 0 else f"./{n}") for n in range(100)]
+    rows = pa.table(dict(zip(("user_name", "seq", "url"), zip(*views)))).to_batches(max_chunksize=20)
+    packed = [row for batch in joins.make_packer("user_name", 2 * rows[0].nbytes, 7)(iter(rows)) for row in batch.to_pylist()]
+    assert len(packed) < 40 and max(len(row["views"]) for row in packed) == 7
+    assert sorted((row["user_name"], v["seq"], v["url"] or "") for row in packed for v in row["views"]) == sorted(
+        (user, seq, url or "") for user, seq, url in views)
+
+
 def test_users_sharing_a_state_keep_their_own_previous_views(spark, clicks):
     box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
     box.add_chunks(clicks, 3)

@@ -24,7 +24,7 @@ from tidemark.session import path_exists
 from tidemark.streaming import runner, tables
 from tidemark.streaming.windowed import M_SCHEMA, batch_max, carried_seen_max, previous_m, write_m
 
-# Places in the join's state that the views of one user are dealt to.
+# Places in the join's state that the lists of one user's views are dealt to.
 SPREAD = 8
 # States that the last views of all users are kept in.
 USER_GROUPS = 2048
@@ -257,7 +257,7 @@ def start_join(views: DataFrame, purchases: DataFrame, path: str, checkpoint: st
                available_now: bool = False) -> StreamingQuery:
     """Views and purchases joined by user as both streams arrive.  Without watermarks Spark
     keeps both sides as state for ever, so every pair is emitted exactly once whatever the
-    arrival order; the file sink's log keeps the output exactly once across restarts.  A user's
-    views are spread over ``SPREAD`` places of the state."""
+    arrival order; the file sink's log keeps the output exactly once across restarts.  The views that
+    a user has in one batch are kept as a few lists, spread over ``SPREAD`` places of the state."""
     return runner.start_files(views_with_purchases(views, purchases, spread=SPREAD), path, checkpoint,
                               available_now)
