@@ -204,6 +204,27 @@ def test_notices_are_sent_when_due_and_survive_a_restart(spark):
     assert all(row["sent_ms"] >= row["due_ms"] == row["processed_ms"] + 4_000 for row in sent)
 
 
+def test_notices_come_due_after_a_stop_between_batches(spark):
+    # Made-up views; none arrives after the restart.
+    box = Arrivals(spark, PAGE_VIEWS_SCHEMA)
+    box.add([(0, "Mary", "./x", 1000), (1, "Bob", "./y", 2000)])
+
+    def run_until(done):
+        query = notices.start_follow_up_notices(box.stream(), box.path("out"), box.path("ckpt"), after_ms=12_000)
+        deadline = time.time() + 60
+        while time.time() < deadline and query.exception() is None and not done(query):
+            time.sleep(0.2)
+        query.stop()
+        assert query.exception() is None
+
+    def sent():
+        return spark.read.schema(notices.NOTICE_SCHEMA).parquet(box.path("out"))
+
+    run_until(lambda query: query.recentProgress and not query.status["isTriggerActive"])
+    run_until(lambda query: sent().count() == 2)
+    assert sorted((row["seq"], row["user_name"]) for row in sent().collect()) == [(0, "Mary"), (1, "Bob")]
+
+
 def test_joined_streams_spread_a_user_and_pair_everything_once(spark):
     # Made-up views and purchases, one purchase delivered twice; the second run starts from the checkpoint.
     views = [(n, "crawler" if n % 3 else "Bob", "./x", 1000 + n) for n in range(60)]

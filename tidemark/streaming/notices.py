@@ -60,9 +60,16 @@ class FollowUps(StatefulProcessor):
 
 
 def follow_up_notices(views: DataFrame, after_ms: int = 10_000) -> DataFrame:
-    """``seq, user_name, processed_ms, due_ms, sent_ms``: one notice for each view (seq, user_name)."""
+    """``seq, user_name, processed_ms, due_ms, sent_ms``: one notice for each view (seq, user_name).
+
+    Timers fire only while batches run, and after a restart none runs before new input comes.  A clock
+    that adds no views is therefore read along with them.
+    """
     place = F.pmod(F.xxhash64("seq"), F.lit(PLACES)).alias("place")
-    return views.select("seq", "user_name", place).groupBy("place").transformWithStateInPandas(
+    clock = views.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    no_views = clock.where("value < 0").select(F.col("value").alias("seq"), F.lit("").alias("user_name"))
+    waiting = views.select("seq", "user_name").unionByName(no_views)
+    return waiting.select("seq", "user_name", place).groupBy("place").transformWithStateInPandas(
         FollowUps(after_ms), NOTICE_SCHEMA, "Append", "ProcessingTime")
 
 
